@@ -68,7 +68,7 @@ def fact_measurements_recent(fact: DataFrame, as_of: dt.datetime | str,
     failing = F.when(F.col("latest") >= limit, F.lit(0)).otherwise(F.lit(1))
     details = F.concat(
         F.lit(f"latest measurement must be at most {max_age_hours} hours old. Latest: "),
-        F.coalesce(F.date_format("latest", "yyyy-MM-dd HH:mm:ssXXX"), F.lit("missing")),
+        F.coalesce(F.concat(F.date_format("latest", "yyyy-MM-dd HH:mm:ss"), F.lit(" UTC")), F.lit("missing")),
     )
     return latest.select(*_result("fact_measurements_recent", F.lit(1), failing, details))
 
