@@ -20,9 +20,12 @@ from aerocast.operators.fact import (
     merge_candidates,
     stored_candidates,
 )
-from aerocast.schemas import FACT, FACT_COLUMNS
+from pyspark.sql.types import DateType, StructField, StructType
+
+from aerocast.schemas import FACT, FACT_COLUMNS, STAGED_FORECASTS, STAGED_MEASUREMENTS
 
 FACT_PARTITION = "ts_date"
+STORED_FACT = StructType(FACT.fields + [StructField(FACT_PARTITION, DateType())])
 
 
 class Warehouse:
@@ -41,8 +44,13 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(self.path(name))
         return p.getFileSystem(conf).exists(p)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A stored table; with `schema`, an empty or missing table reads as no rows."""
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        if not self.exists(name):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         writer = df.write.mode("overwrite")
@@ -68,12 +76,14 @@ class Warehouse:
         self.replace_partitions(staged, name, ["run_id"])
 
     def staged(self, name: str) -> DataFrame:
-        df = self.read(name)
-        return df.select(F.col("run_id").cast("bigint").alias("run_id"), *[c for c in df.columns if c != "run_id"])
+        """A staging table, run_id first."""
+        schema = STAGED_FORECASTS if "forecast" in name else STAGED_MEASUREMENTS
+        df = self.read(name, schema)
+        return df.select("run_id", *[c for c in df.columns if c != "run_id"])
 
     # Fact --------------------------------------------------------------------------------
     def fact(self) -> DataFrame:
-        return self.read("fact").select(FACT_COLUMNS)
+        return self.read("fact", STORED_FACT).select(FACT_COLUMNS)
 
     def write_fact(self, fact: DataFrame) -> DataFrame:
         """Replace the whole fact (after de-duplicating it to one row per key)."""
@@ -96,7 +106,7 @@ class Warehouse:
             incoming = incoming.unionByName(p)
         incoming = incoming.withColumn(FACT_PARTITION, F.to_date("ts_hour"))
         touched = incoming.select(FACT_PARTITION).distinct()
-        stored = self.read("fact").join(touched, FACT_PARTITION, "left_semi").select(FACT_COLUMNS)
+        stored = self.read("fact", STORED_FACT).join(touched, FACT_PARTITION, "left_semi").select(FACT_COLUMNS)
         merged = merge_candidates(stored_candidates(stored), incoming.drop(FACT_PARTITION)) \
             .withColumn(FACT_PARTITION, F.to_date("ts_hour"))
         scratch = self.path(f"_scratch/fact-{uuid.uuid4().hex[:12]}")

@@ -161,3 +161,28 @@ INDICATOR_DIM = StructType(
 
 STAGED_MEASUREMENT_COLUMNS = ["run_id", "station_id", "indicator_id", "measured_at", "value", "item_id"]
 STAGED_FORECAST_COLUMNS = ["run_id", "station_id", "indicator_code", "forecast_at", "value"]
+
+# Staging tables as stored (partitioned by run_id); response_id and position order readings.
+STAGED_MEASUREMENTS = StructType(
+    [
+        StructField("station_id", LongType()),
+        StructField("indicator_id", LongType()),
+        StructField("measured_at", TimestampType()),
+        StructField("value", DoubleType()),
+        StructField("item_id", LongType()),
+        StructField("response_id", LongType()),
+        StructField("position", IntegerType()),
+        StructField("run_id", LongType()),
+    ]
+)
+STAGED_FORECASTS = StructType(
+    [
+        StructField("station_id", LongType()),
+        StructField("indicator_code", StringType()),
+        StructField("forecast_at", TimestampType()),
+        StructField("value", DoubleType()),
+        StructField("response_id", LongType()),
+        StructField("position", IntegerType()),
+        StructField("run_id", LongType()),
+    ]
+)

@@ -30,20 +30,32 @@ class Landing:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        if self._is_folder(self.path(name)):
+            return self.spark.read.option("recursiveFileLookup", "true").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
     def schema(self, name: str) -> StructType:
         return self.table(name).schema
 
+    def _is_folder(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The table's files as a streaming source, new files picked up as they land."""
-        reader = (
-            self.spark.readStream.schema(self.schema(name))
-            .option("pathGlobFilter", f"{name}.parquet")
-        )
+        """The table as a streaming source, new files picked up as they land.
+
+        A table stored as a folder streams its files (in any sub-folder); a table stored as one
+        file streams that file from the landing folder.
+        """
+        reader = self.spark.readStream.schema(self.schema(name))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.folder)
+        if self._is_folder(self.path(name)):
+            return reader.option("recursiveFileLookup", "true").parquet(self.path(name))
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.folder)
 
     # Shorthands for the landed tables.
     def run_events(self) -> DataFrame:
