@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,16 +19,22 @@ STAGED_FORECAST_INTERNAL = [
 ]
 
 
-def measurement_staging(responses: DataFrame, ledger: DataFrame, tz: str = LOCAL_TZ
-                        ) -> tuple[DataFrame, DataFrame]:
+Materialize = Callable[[DataFrame], DataFrame]
+
+
+def measurement_staging(responses: DataFrame, ledger: DataFrame, tz: str = LOCAL_TZ,
+                        materialize: Materialize | None = None) -> tuple[DataFrame, DataFrame]:
     """(staged, quarantined) monitoring readings of successful runs.
 
     Within one run, readings with equal (station, indicator, measured_at) keep the first by
     (response_id, position); across runs all are kept. Staged rows carry response_id and
-    position, which later decide between readings of one hour.
+    position, which later decide between readings of one hour. A caller that writes both
+    outputs passes `materialize` (a written table), so the bodies are parsed only once.
     """
     runs = successful_runs(ledger, MONITORING)
     candidates = measurement_candidates(only_runs(responses, runs), tz)
+    if materialize is not None:
+        candidates = materialize(candidates)
     quarantined = candidates.filter(F.col("reject").isNotNull())
     good = candidates.filter(F.col("reject").isNull()).select(STAGED_MEASUREMENT_INTERNAL)
     staged = within_run_first(good, ["run_id", "station_id", "indicator_id", "measured_at"],
@@ -34,7 +42,8 @@ def measurement_staging(responses: DataFrame, ledger: DataFrame, tz: str = LOCAL
     return staged.select(STAGED_MEASUREMENT_INTERNAL), quarantined
 
 
-def forecast_staging(responses: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+def forecast_staging(responses: DataFrame, ledger: DataFrame,
+                     materialize: Materialize | None = None) -> tuple[DataFrame, DataFrame]:
     """(staged, quarantined) long forecast rows of successful runs.
 
     Within one run, rows with equal (station, code, forecast_at) keep the first by
@@ -42,6 +51,8 @@ def forecast_staging(responses: DataFrame, ledger: DataFrame) -> tuple[DataFrame
     """
     runs = successful_runs(ledger, FORECAST)
     rows = forecast_long_rows(only_runs(responses, runs))
+    if materialize is not None:
+        rows = materialize(rows)
     quarantined = rows.filter(F.col("reject").isNotNull())
     good = rows.filter(F.col("reject").isNull()).select(STAGED_FORECAST_INTERNAL)
     staged = within_run_first(good, ["run_id", "station_id", "indicator_code", "forecast_at"],

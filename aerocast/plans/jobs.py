@@ -160,7 +160,7 @@ def run_ledger(spark: SparkSession, landing_dir: str) -> DataFrame:
 def measurement_staging_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     landing = _landing(spark, landing_dir)
     wh = _warehouse(spark, "measurement_staging_load")
-    staged, bad = pipeline.staged_measurements(landing)
+    staged, bad = pipeline.staged_measurements(landing, materialize=wh.materialize)
     wh.stage(staged, refresh.STAGED_MEASUREMENTS)
     wh.append(bad, refresh.QUARANTINE_MEASUREMENTS)
     return wh.staged(refresh.STAGED_MEASUREMENTS).select(schemas.STAGED_MEASUREMENT_COLUMNS)
@@ -169,7 +169,7 @@ def measurement_staging_load(spark: SparkSession, landing_dir: str) -> DataFrame
 def forecast_staging_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     landing = _landing(spark, landing_dir)
     wh = _warehouse(spark, "forecast_staging_load")
-    staged, bad = pipeline.staged_forecasts(landing)
+    staged, bad = pipeline.staged_forecasts(landing, materialize=wh.materialize)
     wh.stage(staged, refresh.STAGED_FORECASTS)
     wh.append(bad, refresh.QUARANTINE_FORECASTS)
     return wh.staged(refresh.STAGED_FORECASTS).select(schemas.STAGED_FORECAST_COLUMNS)

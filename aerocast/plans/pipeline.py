@@ -36,14 +36,18 @@ def ledger_with_counts(landing: Landing) -> DataFrame:
     return run_ledger(landing.run_events(), offered_rows(landing))
 
 
-def staged_measurements(landing: Landing, ledger: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def staged_measurements(landing: Landing, ledger: DataFrame | None = None,
+                        materialize=None) -> tuple[DataFrame, DataFrame]:
     return measurement_staging(landing.measurement_responses(),
-                               ledger if ledger is not None else ledger_status(landing))
+                               ledger if ledger is not None else ledger_status(landing),
+                               materialize=materialize)
 
 
-def staged_forecasts(landing: Landing, ledger: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def staged_forecasts(landing: Landing, ledger: DataFrame | None = None,
+                     materialize=None) -> tuple[DataFrame, DataFrame]:
     return forecast_staging(landing.forecast_responses(),
-                            ledger if ledger is not None else ledger_status(landing))
+                            ledger if ledger is not None else ledger_status(landing),
+                            materialize=materialize)
 
 
 def fact_frame(landing: Landing) -> DataFrame:

@@ -26,8 +26,8 @@ VIEW_NAMES = ("comparison", "pollutant_index", "overall_index", "accuracy_metric
 
 def stage_all(landing: Landing, wh: Warehouse, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stage every successful run of both feeds, quarantining what cannot be parsed."""
-    m, m_bad = pipeline.staged_measurements(landing, ledger)
-    f, f_bad = pipeline.staged_forecasts(landing, ledger)
+    m, m_bad = pipeline.staged_measurements(landing, ledger, wh.materialize)
+    f, f_bad = pipeline.staged_forecasts(landing, ledger, wh.materialize)
     wh.stage(m, STAGED_MEASUREMENTS)
     wh.stage(f, STAGED_FORECASTS)
     wh.append(m_bad, QUARANTINE_MEASUREMENTS)
@@ -92,8 +92,8 @@ def fact_refresh(spark: SparkSession, landing: Landing, wh: Warehouse, as_of: dt
     wh.overwrite(landing.run_events(), "run_events")
     ledger = pipeline.ledger_status(landing)
     newest = newest_successful_runs(ledger).withColumn("status", F.lit("success"))
-    m, m_bad = pipeline.staged_measurements(landing, newest)
-    f, f_bad = pipeline.staged_forecasts(landing, newest)
+    m, m_bad = pipeline.staged_measurements(landing, newest, wh.materialize)
+    f, f_bad = pipeline.staged_forecasts(landing, newest, wh.materialize)
     wh.stage(m, STAGED_MEASUREMENTS)
     wh.stage(f, STAGED_FORECASTS)
     wh.append(m_bad, QUARANTINE_MEASUREMENTS)

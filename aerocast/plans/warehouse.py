@@ -52,8 +52,15 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    @staticmethod
+    def _clustered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+        """Cluster rows by the table's partition columns before a partitioned write, so each
+        partition gets few files; adaptive execution still splits a partition that is too
+        large and merges small ones."""
+        return df.hint("rebalance", *partition_by) if partition_by else df
+
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        writer = df.write.mode("overwrite")
+        writer = self._clustered(df, partition_by).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -61,15 +68,22 @@ class Warehouse:
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
         """Overwrite only the partitions present in `df`; others are untouched."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (self._clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("append")
+        writer = self._clustered(df, partition_by).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Write `df` to a new scratch table and read it back, cutting its lineage; later jobs
+        over it read columnar files instead of recomputing the plan."""
+        path = self.path(f"_scratch/m-{uuid.uuid4().hex[:12]}")
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     # Staging -----------------------------------------------------------------------------
     def stage(self, staged: DataFrame, name: str) -> None:
         """Replace the staged partitions of the runs present in `staged`."""
@@ -88,8 +102,7 @@ class Warehouse:
     def write_fact(self, fact: DataFrame) -> DataFrame:
         """Replace the whole fact (after de-duplicating it to one row per key)."""
         merged = merge_candidates(stored_candidates(fact.select(FACT_COLUMNS)))
-        merged.withColumn(FACT_PARTITION, F.to_date("ts_hour")) \
-            .write.mode("overwrite").partitionBy(FACT_PARTITION).parquet(self.path("fact"))
+        self.overwrite(merged.withColumn(FACT_PARTITION, F.to_date("ts_hour")), "fact", [FACT_PARTITION])
         return self.fact()
 
     def upsert_fact(self, staged_measured: DataFrame | None, staged_forecast: DataFrame | None) -> DataFrame:
@@ -110,8 +123,8 @@ class Warehouse:
         merged = merge_candidates(stored_candidates(stored), incoming.drop(FACT_PARTITION)) \
             .withColumn(FACT_PARTITION, F.to_date("ts_hour"))
         scratch = self.path(f"_scratch/fact-{uuid.uuid4().hex[:12]}")
-        merged.write.mode("overwrite").partitionBy(FACT_PARTITION).parquet(scratch)
-        self.replace_partitions(self.spark.read.parquet(scratch), "fact", [FACT_PARTITION])
+        self._clustered(merged, [FACT_PARTITION]).write.mode("overwrite").partitionBy(FACT_PARTITION).parquet(scratch)
+        self.replace_partitions(self.spark.read.schema(STORED_FACT).parquet(scratch), "fact", [FACT_PARTITION])
         return self.fact()
 
     def empty_fact(self) -> DataFrame:

@@ -34,6 +34,18 @@ class Landing:
             return self.spark.read.option("recursiveFileLookup", "true").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
+    def spread(self, df: DataFrame) -> DataFrame:
+        """Round-robin the rows over the cores when the scan yields fewer tasks than cores.
+
+        Parsing JSON bodies is CPU-bound per row. A large landing split into many files already
+        gives many tasks and is left alone; a small table stored as one row group would
+        otherwise be parsed by a single task.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+        return df
+
     def schema(self, name: str) -> StructType:
         return self.table(name).schema
 
@@ -62,10 +74,10 @@ class Landing:
         return self.table("run_events")
 
     def measurement_responses(self) -> DataFrame:
-        return self.table("measurement_responses")
+        return self.spread(self.table("measurement_responses"))
 
     def forecast_responses(self) -> DataFrame:
-        return self.table("forecast_responses")
+        return self.spread(self.table("forecast_responses"))
 
     def station_docs(self) -> DataFrame:
         return self.table("station_docs")

@@ -17,54 +17,49 @@ def ok_responses(responses: DataFrame) -> DataFrame:
 
 
 def measurement_candidates(responses: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
-    """One row per array item of each HTTP-200 monitoring response.
+    """One row per array item of each HTTP-200 monitoring response, parsed in one pass.
 
     Station and indicator come from the request row, never from the item. `reject` names why a
-    row cannot be staged ('body', 'measured' or 'value'), else it is NULL. Copies of a response
-    give identical candidates, which the within-run de-duplication collapses.
+    row cannot be staged ('body' for a body that does not parse, 'measured' or 'value'), else
+    it is NULL. Copies of a response give identical candidates, which the within-run
+    de-duplication collapses.
     """
+    items = F.from_json("body", schemas.MEASUREMENT_ITEMS)
+    one_null_item = F.array(F.lit(None).cast(schemas.MEASUREMENT_ITEMS.elementType))
     parsed = ok_responses(responses).select(
-        "response_id", "run_id", "station_id", "indicator_id", "body",
-        F.from_json("body", schemas.MEASUREMENT_ITEMS).alias("items"),
+        "response_id", "run_id", "station_id", "indicator_id", items.alias("items"),
     )
-    bad_body = (
-        parsed.filter(F.col("items").isNull())
-        .select(
-            "response_id", "run_id", "station_id", "indicator_id",
-            F.lit(None).cast("int").alias("position"),
-            F.lit(None).cast("bigint").alias("item_id"),
-            F.lit(None).cast("string").alias("measured_text"),
-            F.lit(None).cast("string").alias("value_text"),
-            F.lit(None).cast("timestamp").alias("measured_at"),
-            F.lit(None).cast("double").alias("value"),
-            F.lit("body").alias("reject"),
-        )
-    )
-    items = parsed.select(
+    exploded = parsed.select(
         "response_id", "run_id", "station_id", "indicator_id",
-        F.posexplode("items").alias("position", "item"),
-    ).select(
+        F.col("items").isNull().alias("_bad_body"),
+        F.posexplode(F.coalesce(F.col("items"), one_null_item)).alias("position", "item"),
+    )
+    measured_at = local_to_utc(F.col("item.measured"), tz)
+    value = F.expr("try_cast(item.value as double)")
+    return exploded.select(
         "response_id", "run_id", "station_id", "indicator_id",
-        F.col("position").cast("int").alias("position"),
+        F.when(~F.col("_bad_body"), F.col("position").cast("int")).alias("position"),
         F.col("item.id").alias("item_id"),
         F.col("item.measured").alias("measured_text"),
         F.col("item.value").alias("value_text"),
-        local_to_utc(F.col("item.measured"), tz).alias("measured_at"),
-        F.expr("try_cast(item.value as double)").alias("value"),
-    ).withColumn(
-        "reject",
-        F.when(F.col("measured_at").isNull(), F.lit("measured"))
-        .when(F.col("value_text").isNotNull() & F.col("value").isNull(), F.lit("value")),
+        measured_at.alias("measured_at"),
+        value.alias("value"),
+        F.when(F.col("_bad_body"), F.lit("body"))
+        .when(measured_at.isNull(), F.lit("measured"))
+        .when(F.col("item.value").isNotNull() & value.isNull(), F.lit("value"))
+        .alias("reject"),
     )
-    return items.unionByName(bad_body)
 
 
 def offered_measurement_rows(responses: DataFrame) -> DataFrame:
-    """(run_id, source, n_offered): array items of each run's HTTP-200 responses, copies once."""
+    """(run_id, source, n_offered): array items of each run's HTTP-200 responses, copies once.
+
+    Items are counted with `json_array_length`, without building rows; the de-duplication of
+    copies shuffles only (run, response, count) triples.
+    """
     per_response = (
         ok_responses(responses)
-        .select("run_id", "response_id",
-                F.coalesce(F.size(F.from_json("body", schemas.MEASUREMENT_ITEMS)), F.lit(0)).alias("n"))
+        .select("run_id", "response_id", F.coalesce(F.json_array_length("body"), F.lit(0)).alias("n"))
         .groupBy("run_id", "response_id").agg(F.max("n").alias("n"))
     )
     return per_response.groupBy("run_id").agg(F.sum("n").alias("n_offered")) \
@@ -76,11 +71,11 @@ def requested_codes(hourly: str = "hourly") -> F.Column:
 
 
 def forecast_long_rows(responses: DataFrame) -> DataFrame:
-    """Unpivot each HTTP-200 forecast document into (code, time, value) rows.
+    """Unpivot each HTTP-200 forecast document into (code, time, value) rows, in one pass.
 
     For every requested code, `hourly.time` is paired position by position with `hourly[code]`,
     up to the shorter array; NULL values are kept. Unrequested codes are ignored. A document that
-    lacks a requested code (or does not parse) is marked with `reject` as a whole.
+    lacks a requested code (or does not parse) gives one row whose `reject` says why.
     """
     parsed = ok_responses(responses).select(
         "response_id", "run_id", "station_id",
@@ -91,46 +86,48 @@ def forecast_long_rows(responses: DataFrame) -> DataFrame:
         F.when(F.col("h").isNull() | ~F.map_contains_key(F.col("h"), F.lit("time")), F.lit("body"))
         .when(~F.forall("codes", lambda c: F.map_contains_key(F.col("h"), c)), F.lit("missing_code")),
     )
-    rejected = parsed.filter(F.col("reject").isNotNull()).select(
-        "response_id", "run_id", "station_id",
-        F.lit(None).cast("string").alias("indicator_code"),
-        F.lit(None).cast("int").alias("position"),
-        F.lit(None).cast("string").alias("time_text"),
-        F.lit(None).cast("timestamp").alias("forecast_at"),
-        F.lit(None).cast("double").alias("value"),
-        "reject",
+    ok = F.col("reject").isNull()
+    per_code = parsed.select(
+        "response_id", "run_id", "station_id", "reject", "h",
+        F.explode(F.when(ok, F.col("codes")).otherwise(F.array(F.lit(None).cast("string")))).alias("indicator_code"),
     )
-    per_code = parsed.filter(F.col("reject").isNull()).select(
-        "response_id", "run_id", "station_id",
-        F.explode("codes").alias("indicator_code"), "h",
+    times = F.col("h")["time"]
+    values = F.col("h")[F.col("indicator_code")]
+    zipped = F.arrays_zip(times.alias("t"), values.alias("v"))
+    pairs = F.when(ok, F.slice(zipped, 1, F.least(F.size(times), F.size(values)))).otherwise(
+        F.array(F.lit(None).cast("struct<t:string,v:string>")))
+    rows = per_code.select(
+        "response_id", "run_id", "station_id", "indicator_code", "reject",
+        F.posexplode(pairs).alias("position", "pair"),
     )
-    pairs = per_code.select(
-        "response_id", "run_id", "station_id", "indicator_code",
-        F.posexplode(
-            F.slice(
-                F.arrays_zip(F.col("h")["time"].alias("t"), F.col("h")[F.col("indicator_code")].alias("v")),
-                1,
-                F.least(F.size(F.col("h")["time"]), F.size(F.col("h")[F.col("indicator_code")])),
-            )
-        ).alias("position", "pair"),
-    ).select(
-        "response_id", "run_id", "station_id", "indicator_code",
-        F.col("position").cast("int").alias("position"),
+    forecast_at = utc_text_to_instant(F.col("pair.t"))
+    return rows.select(
+        "response_id", "run_id", "station_id",
+        F.when(ok, F.col("indicator_code")).alias("indicator_code"),
+        F.when(ok, F.col("position").cast("int")).alias("position"),
         F.col("pair.t").alias("time_text"),
-        utc_text_to_instant(F.col("pair.t")).alias("forecast_at"),
+        forecast_at.alias("forecast_at"),
         F.expr("try_cast(pair.v as double)").alias("value"),
-    ).withColumn("reject", F.when(F.col("forecast_at").isNull(), F.lit("time")))
-    return pairs.unionByName(rejected)
+        F.coalesce(F.col("reject"), F.when(forecast_at.isNull(), F.lit("time"))).alias("reject"),
+    )
 
 
 def offered_forecast_rows(responses: DataFrame) -> DataFrame:
-    """(run_id, source, n_offered): long forecast rows of each run before de-duplication."""
-    rows = forecast_long_rows(responses).filter(F.col("reject").isNull() | (F.col("reject") == "time"))
-    per_response = (
-        rows.groupBy("run_id", "response_id", "indicator_code", "position").agg(F.lit(1).alias("one"))
-        .groupBy("run_id").agg(F.count("*").alias("n_offered"))
-    )
-    return per_response.withColumn("source", F.lit("forecast"))
+    """(run_id, source, n_offered): long forecast rows of each run before de-duplication.
+
+    Each document contributes, per requested code, the shorter of its time and value arrays;
+    documents lacking a requested code contribute nothing. Counted per document without
+    exploding, then copies collapse on (run, response).
+    """
+    h = F.from_json("body", schemas.FORECAST_BODY)["hourly"]
+    per_doc = ok_responses(responses).select("run_id", "response_id", requested_codes().alias("codes"), h.alias("h"))
+    complete = F.col("h").isNotNull() & F.map_contains_key(F.col("h"), F.lit("time")) & F.forall(
+        "codes", lambda c: F.map_contains_key(F.col("h"), c))
+    n = F.aggregate("codes", F.lit(0).cast("bigint"),
+                    lambda acc, c: acc + F.least(F.size(F.col("h")["time"]), F.size(F.col("h")[c])))
+    per_response = per_doc.select("run_id", "response_id", F.when(complete, n).otherwise(F.lit(0)).alias("n")) \
+        .groupBy("run_id", "response_id").agg(F.max("n").alias("n"))
+    return per_response.groupBy("run_id").agg(F.sum("n").alias("n_offered")).withColumn("source", F.lit("forecast"))
 
 
 def swept_readings(responses: DataFrame, stations: DataFrame) -> DataFrame:

@@ -32,8 +32,10 @@ def _apply_batch(landing: Landing, wh: Warehouse, indicators: DataFrame, as_of,
     runs = wh.overwrite(finished.withColumn("status", F.lit("success")), f"_scratch/batch-runs-{batch_id}")
     if runs.isEmpty():
         return
-    m, m_bad = measurement_staging(landing.measurement_responses(), runs.filter(F.col("source") == MONITORING))
-    f, f_bad = forecast_staging(landing.forecast_responses(), runs.filter(F.col("source") == FORECAST))
+    m, m_bad = measurement_staging(landing.measurement_responses(), runs.filter(F.col("source") == MONITORING),
+                                   materialize=wh.materialize)
+    f, f_bad = forecast_staging(landing.forecast_responses(), runs.filter(F.col("source") == FORECAST),
+                                materialize=wh.materialize)
     wh.stage(m, STAGED_MEASUREMENTS)
     wh.stage(f, STAGED_FORECASTS)
     wh.append(m_bad, "quarantine_measurements")
