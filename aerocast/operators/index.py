@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aerocast.functions.levels import level_color, level_from_boundaries, level_label, level_name, level_on_scale
 from aerocast.functions.timefn import epoch_micros
-from aerocast.scale import FORECAST_TYPE, MEASURED
+from aerocast.scale import FORECAST_TYPE, LOCAL_TZ, MEASURED
 
 SERIES = ["station_id", "indicator_id"]
 # Offset of the two points placed on either side of a boundary crossing.
@@ -58,6 +58,14 @@ def index_kpis(stations: DataFrame, overall: DataFrame, matches: DataFrame) -> D
             .select("station_id", "latest_index", "mean_index", "match_pct"))
 
 
+def index_kpis_period(stations: DataFrame, overall: DataFrame, start, end, tz: str = LOCAL_TZ) -> DataFrame:
+    """`index_kpis` over the hours whose local date lies in [start, end], as a dashboard period
+    filter applies it; the range becomes a UTC bound on ts_hour, so it reaches the scan."""
+    from aerocast.operators.compare import local_date_range
+    in_period = local_date_range(overall, start, end, tz).drop("ts_local")
+    return index_kpis(stations, in_period, index_match(in_period))
+
+
 def level_labels(overall: DataFrame) -> DataFrame:
     lvl = F.col("overall_index")
     return overall.select(

@@ -34,6 +34,8 @@ AS_OF = "2026-04-06 00:00:00"
 FRESHNESS_AS_OF = "2025-10-22 06:00:00"
 RANGE_START = dt.date(2025, 10, 25)
 RANGE_END = dt.date(2025, 11, 1)
+KPI_START = dt.date(2026, 3, 30)
+KPI_END = dt.date(2026, 4, 5)
 SLICE_STATION = 5
 SLICE_INDICATOR = 23
 SNAPSHOT_STATION = "ST05"
@@ -107,6 +109,13 @@ def index_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
     return index.index_kpis(pipeline.stations(landing), overall, index.index_match(overall))
 
 
+def index_kpis_period(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Index KPIs per station over the default local date range."""
+    landing = _landing(spark, landing_dir)
+    overall = index.overall_index(index.pollutant_index(pipeline.fact_frame(landing)))
+    return index.index_kpis_period(pipeline.stations(landing), overall, KPI_START, KPI_END)
+
+
 def level_labels(spark: SparkSession, landing_dir: str) -> DataFrame:
     return index.level_labels(overall_index(spark, landing_dir))
 

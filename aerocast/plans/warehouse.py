@@ -64,7 +64,9 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return self.read(name)
+        parts = partition_by or []
+        fields = [f for f in df.schema.fields if f.name not in parts] + [df.schema[c] for c in parts]
+        return self.read(name, StructType(fields))
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
         """Overwrite only the partitions present in `df`; others are untouched."""
