@@ -1,7 +1,5 @@
 """The index scale: every boundary from both sides, NULLs, NaN and monotonicity."""
 
-import math
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -55,4 +53,3 @@ def test_verdict_edges(spark):
                                          bias_verdict(F.col("b")).alias("v")).collect()]
     assert got == [("medium", "overestimates"), ("weak", "underestimates"), ("very good", "none"),
                    ("not computable", None)]
-    assert not math.isnan(0.0)
