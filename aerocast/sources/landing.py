@@ -30,8 +30,8 @@ class Landing:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        if self._is_folder(self.path(name)):
-            return self.spark.read.option("recursiveFileLookup", "true").parquet(self.path(name))
+        """The landed table: one Parquet file, or a folder of files (possibly partitioned, for
+        example by run_id, in which case per-run filters and semi-joins prune partitions)."""
         return self.spark.read.parquet(self.path(name))
 
     def spread(self, df: DataFrame) -> DataFrame:
@@ -59,14 +59,14 @@ class Landing:
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """The table as a streaming source, new files picked up as they land.
 
-        A table stored as a folder streams its files (in any sub-folder); a table stored as one
-        file streams that file from the landing folder.
+        A table stored as a folder streams its files (partition folders included); a table
+        stored as one file streams that file from the landing folder.
         """
         reader = self.spark.readStream.schema(self.schema(name))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         if self._is_folder(self.path(name)):
-            return reader.option("recursiveFileLookup", "true").parquet(self.path(name))
+            return reader.parquet(self.path(name))
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.folder)
 
     # Shorthands for the landed tables.
