@@ -107,3 +107,30 @@ def test_request_plans(spark, scratch):
     fc = {r.station_id: r for r in jobs.forecast_request_plan(spark, landing_dir).collect()}
     assert fc[1].codes == "sulphur_dioxide,nitrogen_dioxide,ozone,pm10,pm2_5"
     assert (fc[1].start_date, fc[1].end_date, fc[1].lat, fc[1].lon) == ("2026-03-30", "2026-04-06", 59.0, 24.0)
+
+
+def test_raw_archive_keeps_documents_unchanged(spark, scratch):
+    docs = [station_doc(1, dt.datetime(2026, 1, 1), [feature(1, "Ülem \"küla\"", "ST01", (24.0, 59.0))]),
+            indicator_doc(2, dt.datetime(2026, 1, 2), FIVE_INDICATORS)]
+    df = spark.createDataFrame(docs, "doc_id bigint, fetched_at timestamp, body string")
+    path = files.raw_json_archive(df, f"{scratch}/raw")
+    assert sorted(r.value for r in spark.read.text(path).collect()) == sorted(d[2] for d in docs)
+
+
+def test_json_flatten_dotted_columns(spark, scratch):
+    from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
+
+    from aerocast.sources.catalogue import json_flatten
+    element = StructType([
+        StructField("id", LongType()),
+        StructField("geometry", StructType([StructField("coordinates", ArrayType(DoubleType()))])),
+        StructField("properties", StructType([StructField("name", StringType())])),
+    ])
+    docs = spark.createDataFrame([station_doc(1, dt.datetime(2026, 1, 1), [feature(1, "One", "ST01", (24.0, 59.0)),
+                                                                           feature(2, "Two", "ST02", (25.0,))])],
+                                 "doc_id bigint, fetched_at timestamp, body string")
+    flat = json_flatten(docs, element, list_key="features")
+    assert flat.columns == ["id", "geometry.coordinates", "properties.name"]
+    rows = sorted(tuple(r) for r in flat.collect())
+    assert rows == [(1, [24.0, 59.0], "One"), (2, [25.0], "Two")]
+    assert files.csv_export(flat, f"{scratch}/flat") == flat.columns
