@@ -160,7 +160,7 @@ def run_ledger(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The ledger folded from an append-only copy of the events, registered as a view."""
     landing = _landing(spark, landing_dir)
     wh = _warehouse(spark, "run_ledger")
-    wh.append(landing.run_events(), "run_events")
+    refresh.append_new_events(wh, landing.run_events())
     ledger = fold_run_ledger(wh.read("run_events"), pipeline.offered_rows(landing))
     ledger.createOrReplaceTempView("run_ledger")
     return ledger

@@ -71,7 +71,7 @@ def append_checks(wh: Warehouse, landed_history: DataFrame, results: DataFrame,
     history they are numbered against is read in the same job.
     """
     base = landed_history.dropDuplicates(["test_id"])
-    rounds = f"{wh.path('check_history')}"
+    rounds = wh.path("check_history")
     if wh.exists("check_history"):
         base = base.unionByName(
             wh.spark.read.parquet(rounds).filter(F.col("round") != F.lit(round_name)).drop("round")
@@ -84,12 +84,19 @@ def append_checks(wh: Warehouse, landed_history: DataFrame, results: DataFrame,
     return history
 
 
+def append_new_events(wh: Warehouse, events: DataFrame) -> None:
+    """Append to the stored ledger events only those it does not hold yet (by event_id)."""
+    if wh.exists("run_events"):
+        events = events.join(wh.read("run_events").select("event_id"), "event_id", "left_anti")
+    wh.append(events.dropDuplicates(["event_id"]), "run_events")
+
+
 def fact_refresh(spark: SparkSession, landing: Landing, wh: Warehouse, as_of: dt.datetime | str) -> DataFrame:
     """The hourly job: dimensions, staging of the newest successful run of each feed, fact upsert,
     views and the four checks appended to the history."""
     wh.overwrite(pipeline.stations(landing), "dim_station")
     indicators = wh.overwrite(pipeline.indicators(landing), "dim_indicator")
-    wh.overwrite(landing.run_events(), "run_events")
+    append_new_events(wh, landing.run_events())
     ledger = pipeline.ledger_status(landing)
     newest = newest_successful_runs(ledger).withColumn("status", F.lit("success"))
     m, m_bad = pipeline.staged_measurements(landing, newest, wh.materialize)

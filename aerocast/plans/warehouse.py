@@ -12,16 +12,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from aerocast.operators.fact import (
-    FACT_DISTRIBUTION,
     forecast_candidates,
     measured_candidates,
     merge_candidates,
     stored_candidates,
 )
-from pyspark.sql.types import DateType, StructField, StructType
-
 from aerocast.schemas import FACT, FACT_COLUMNS, STAGED_FORECASTS, STAGED_MEASUREMENTS
 
 FACT_PARTITION = "ts_date"
@@ -133,4 +131,4 @@ class Warehouse:
         return self.spark.createDataFrame([], FACT)
 
 
-__all__ = ["Warehouse", "FACT_PARTITION", "FACT_DISTRIBUTION"]
+__all__ = ["Warehouse", "FACT_PARTITION", "STORED_FACT"]
