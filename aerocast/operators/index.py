@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aerocast.functions.levels import level_color, level_from_boundaries, level_label, level_name, level_on_scale
 from aerocast.functions.timefn import epoch_micros
+from aerocast.operators.compare import metric
 from aerocast.scale import FORECAST_TYPE, LOCAL_TZ, MEASURED
 
 SERIES = ["station_id", "indicator_id"]
@@ -47,10 +48,10 @@ def index_kpis(stations: DataFrame, overall: DataFrame, matches: DataFrame) -> D
     """
     measured = overall.filter(F.col("observation_type") == F.lit(MEASURED)).groupBy("station_id").agg(
         F.max_by("overall_index", "ts_hour").cast("int").alias("latest_index"),
-        F.avg("overall_index").alias("mean_index"),
+        metric(F.avg("overall_index")).alias("mean_index"),
     )
     agreement = matches.groupBy("station_id").agg(
-        F.try_divide(F.lit(100.0) * F.count_if("levels_match"), F.count("*")).alias("match_pct")
+        metric(F.try_divide(F.lit(100.0) * F.count_if("levels_match"), F.count("*"))).alias("match_pct")
     )
     return (stations.select("station_id")
             .join(measured, "station_id", "left")

@@ -86,6 +86,12 @@ def station_scorecard(spark: SparkSession, landing_dir: str) -> DataFrame:
     return compare.station_scorecard(comparison(spark, landing_dir))
 
 
+def station_scorecard_period(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The scorecard over pairs whose local date lies in the default week."""
+    pairs = comparison(spark, landing_dir)
+    return compare.station_scorecard(compare.local_date_range(pairs, KPI_START, KPI_END).drop("ts_local"))
+
+
 def local_date_range(spark: SparkSession, landing_dir: str) -> DataFrame:
     fact = pipeline.fact_frame(_landing(spark, landing_dir))
     return compare.local_date_range(fact, RANGE_START, RANGE_END)
