@@ -38,7 +38,9 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.memo: dict[str, bytes] = {}
-        self.special = re.compile("|".join(re.escape(x["content"]) for x in json.loads(source)["added_tokens"]) or r"(?!)", re.I)
+        # U+0130 is the one letter that lower-cases to a letter and a mark.
+        special = [re.escape(x["content"]) for x in json.loads(source)["added_tokens"]]
+        self.special = re.compile("|".join([*special, "(?-i:\u0130)"]), re.I)
         self.word_end = json.loads(source)["model"].get("end_of_word_suffix")
         self.unit = re.compile(_WORD if self.word_end else rf"[{_SPACE}]*(?:{_WORD})|[{_SPACE}]+")
         vocabulary = self.tokenizer.get_vocab()
