@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SIGN = r"!-/:-@\[-`{-~"
 _WORD = rf"[^\W_]+(?=[{_SIGN}{_SPACE}]|\Z)|[^{_SPACE}]+"
-MEMO_UNITS = 600_000
+MEMO_UNITS = 1_000_000
 MEMO_CHARS = 64
 
 
@@ -76,18 +76,20 @@ class Encoder:
         if self.word_end:
             texts = [t.encode().lower().decode() for t in texts]
         split = [[] if i in whole else self.unit.findall(t) for i, t in enumerate(texts)]
-        units = set(chain.from_iterable(split))
-        memo = self.memo
-        new = [u for u in units if u not in memo]
-        if len(memo) + len(new) > MEMO_UNITS:
-            memo.clear()
-            new = list(units)
-        if new:
-            memo.update(self._learn(new))
-        out = [whole[i] if i in whole else b"".join(map(memo.__getitem__, u)) for i, u in enumerate(split)]
-        for u in new:
-            if len(u) > MEMO_CHARS:
-                del memo[u]
+        units = list(chain.from_iterable(split))
+        found = list(map(self.memo.get, units))
+        if None in found:
+            gaps = [i for i, ids in enumerate(found) if ids is None]
+            new = self._learn(list({units[i] for i in gaps}))
+            for i in gaps:
+                found[i] = new[units[i]]
+            if len(self.memo) + len(new) > MEMO_UNITS:
+                self.memo.clear()
+            self.memo.update((u, ids) for u, ids in new.items() if len(u) <= MEMO_CHARS)
+        out, at = [], 0
+        for i, own in enumerate(split):
+            out.append(whole[i] if i in whole else b"".join(found[at : at + len(own)]))
+            at += len(own)
         return out
 
 
