@@ -20,6 +20,7 @@ WIDTHS = 60 // COUNTS
 #: An id that needs more than 20 bits is stored as this value, and in full in the escape list.
 ESCAPE = (1 << 20) - 1
 BLOCK_IDS = 1 << 16
+_BITS = np.frexp(np.arange(ESCAPE + 1, dtype=np.float64))[1].astype(np.uint8)  # bits that a value needs
 
 BLOCK_SCHEMA = "part int, block int, doc_ids array<bigint>, lengths array<int>, words binary, escapes binary"
 
@@ -32,14 +33,14 @@ def pack(ids: np.ndarray) -> tuple[bytes, bytes]:
     # Zeros behind the last id fill the last word; the reader cuts them off.
     ids = np.append(np.minimum(ids, ESCAPE), np.zeros(longest, dtype=np.uint64))
     # Bits of the widest id in any span of 1, 2, 4, ... ids: two spans cover any other length.
-    widest = {1: np.frexp(ids.astype(np.float64))[1]}
+    widest = {1: _BITS[ids]}
     span = 1
     while 2 * span <= longest:
         wide = widest[span].copy()
         np.maximum(wide[:-span], widest[span][span:], out=wide[:-span])
         span *= 2
         widest[span] = wide
-    selector = np.full(n, len(COUNTS) - 1)
+    selector = np.full(n, len(COUNTS) - 1, dtype=np.uint8)
     for code in range(len(COUNTS) - 1, -1, -1):
         count = int(COUNTS[code])
         span = 1 << (count.bit_length() - 1)
@@ -49,7 +50,7 @@ def pack(ids: np.ndarray) -> tuple[bytes, bytes]:
         starts.append(at)
         at += steps[at]
     starts = np.array(starts, dtype=np.int64)
-    codes = selector[starts]
+    codes = selector[starts].astype(np.int64)
     words = codes.astype(np.uint64) << np.uint64(60)
     for code in np.unique(codes).tolist():
         own = np.flatnonzero(codes == code)
