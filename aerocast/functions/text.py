@@ -6,6 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INT_TOKEN = r"^[+-]?[0-9]+$"
+_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def decimal_value(text: Column) -> Column:
+    """The number a text spells, else NULL. A bare cast would also read '12d' as 12."""
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def _strip_brackets(t: Column) -> Column:
@@ -27,11 +33,11 @@ def indicator_list_tokens(text: Column) -> Column:
 
 
 def tokens_are_integers(tokens: Column) -> Column:
-    return F.forall(tokens, lambda x: x.rlike(_INT_TOKEN))
+    return F.forall(tokens, lambda x: x.rlike(_INT_TOKEN) & x.try_cast("bigint").isNotNull())
 
 
 def tokens_to_ids(tokens: Column) -> Column:
-    return F.transform(tokens, lambda x: x.cast("bigint"))
+    return F.transform(tokens, lambda x: x.try_cast("bigint"))
 
 
 def coordinate_pair(text: Column) -> tuple[Column, Column]:

@@ -14,16 +14,6 @@ from aerocast.scale import FORECAST_TYPE, LOCAL_TZ, MEASURED
 SERIES = ["station_id", "indicator_id"]
 PAIR_KEY = ["station_id", "indicator_id", "ts_hour"]
 
-# Derived metrics are reported to this many decimal places. Means of readings with one or two
-# decimals often land exactly on a shorter decimal; rounding keeps the reported value the same
-# whatever the summation order, far below any measurement precision.
-METRIC_DECIMALS = 9
-
-
-def metric(c: Column) -> Column:
-    return F.round(c, METRIC_DECIMALS)
-
-
 def comparison(fact: DataFrame) -> DataFrame:
     """Measured and forecast rows of the same station, indicator and hour, side by side.
 
@@ -61,17 +51,22 @@ def _metric_aggs(only_complete: bool = True) -> list[Column]:
     """Count, MAE, bias and population Pearson r over complete pairs.
 
     r = covar_pop / (stddev_pop * stddev_pop), NULL when a side is constant or there is one
-    pair; `try_divide` keeps a zero denominator from raising under ANSI mode.
+    pair. Constancy is told by the extremes: merged partial deviations of equal values can leave
+    a tiny remainder instead of zero.
     """
+    def varies(c: Column) -> Column:
+        return F.min(c) < F.max(c)
+
     ok = _complete()
     m = F.when(ok, F.col("measured_value"))
     f = F.when(ok, F.col("forecast_value"))
     d = f - m
     return [
         F.count_if(ok).alias("n_observations"),
-        metric(F.avg(F.abs(d))).alias("mae"),
-        metric(F.avg(d)).alias("bias"),
-        metric(F.try_divide(F.covar_pop(m, f), F.stddev_pop(m) * F.stddev_pop(f))).alias("correlation"),
+        F.avg(F.abs(d)).alias("mae"),
+        F.avg(d).alias("bias"),
+        F.when(varies(m) & varies(f), F.try_divide(F.covar_pop(m, f), F.stddev_pop(m) * F.stddev_pop(f)))
+        .alias("correlation"),
     ]
 
 
@@ -92,7 +87,7 @@ def hourly_error(pairs: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     return pairs.filter(_complete()).groupBy(
         *SERIES, local_hour(F.col("ts_hour"), tz).alias("hour_local")
     ).agg(
-        metric(F.avg(F.col("forecast_value") - F.col("measured_value"))).alias("avg_error"),
+        F.avg(F.col("forecast_value") - F.col("measured_value")).alias("avg_error"),
         F.count("*").alias("n"),
     )
 

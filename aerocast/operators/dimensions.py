@@ -42,14 +42,19 @@ def station_dimension(docs: DataFrame, current: DataFrame | None = None,
     """Station dimension from every GeoJSON snapshot, applied oldest first.
 
     Features lacking two coordinates are skipped (see `station_quarantine`). Within one snapshot
-    a repeated feature's later occurrence wins. Every row is active.
+    a repeated feature's later occurrence wins. New stations are active; an update leaves the
+    stored flag as it is.
     """
     valid = station_features(docs).filter("valid")
     if station_codes is not None:
         valid = valid.filter(F.col("airviro_code").isin(list(station_codes)))
     dim = dimension_upsert(current, valid, "station_id", STATION_ATTRS, ["fetched_at", "doc_id", "position"])
+    active = F.lit(True)
+    if current is not None:
+        dim = dim.join(current.select("station_id", F.col("is_active").alias("_active")), "station_id", "left")
+        active = F.coalesce(F.col("_active"), active)
     return dim.select("station_id", "station_name", "airviro_code", "station_type", "lat", "lon",
-                      F.lit(True).alias("is_active"), "updated_at")
+                      active.alias("is_active"), "updated_at")
 
 
 def station_quarantine(docs: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from aerocast.functions.levels import level_color, level_from_boundaries, level_label, level_name, level_on_scale
 from aerocast.functions.timefn import epoch_micros
-from aerocast.operators.compare import metric
 from aerocast.scale import FORECAST_TYPE, LOCAL_TZ, MEASURED
 
 SERIES = ["station_id", "indicator_id"]
@@ -48,10 +47,10 @@ def index_kpis(stations: DataFrame, overall: DataFrame, matches: DataFrame) -> D
     """
     measured = overall.filter(F.col("observation_type") == F.lit(MEASURED)).groupBy("station_id").agg(
         F.max_by("overall_index", "ts_hour").cast("int").alias("latest_index"),
-        metric(F.avg("overall_index")).alias("mean_index"),
+        F.avg("overall_index").alias("mean_index"),
     )
     agreement = matches.groupBy("station_id").agg(
-        metric(F.try_divide(F.lit(100.0) * F.count_if("levels_match"), F.count("*"))).alias("match_pct")
+        F.try_divide(F.lit(100.0) * F.count_if("levels_match"), F.count("*")).alias("match_pct")
     )
     return (stations.select("station_id")
             .join(measured, "station_id", "left")
@@ -90,8 +89,12 @@ def observed_boundaries(bounds: DataFrame) -> DataFrame:
 
 
 def with_boundaries(rows: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Attach each pollutant's boundary list; a pollutant without one gets an empty list."""
-    return rows.join(boundaries.select("indicator_id", "boundaries"), "indicator_id", "left") \
+    """Attach each pollutant's boundary list; a pollutant without one gets an empty list.
+
+    There is one short list per pollutant on the index scale, so the lists go to every task and
+    the rows are not shuffled onto a handful of pollutants.
+    """
+    return rows.join(F.broadcast(boundaries.select("indicator_id", "boundaries")), "indicator_id", "left") \
         .withColumn("boundaries", F.coalesce(F.col("boundaries"), F.array().cast("array<double>")))
 
 

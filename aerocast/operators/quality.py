@@ -33,7 +33,7 @@ def fact_no_negative_values(fact: DataFrame) -> DataFrame:
     """Non-NULL values of both types are checked; any value below 0 fails."""
     agg = fact.agg(F.count("value").alias("c"), F.count_if(F.col("value") < F.lit(0.0)).alias("f"))
     return agg.select(*_result("fact_no_negative_values", F.col("c"), F.col("f"),
-                               F.lit("measured and forecast values must be >= 0")))
+                               F.concat(F.col("f").cast("string"), F.lit(" values below zero"))))
 
 
 def fact_pk_unique(fact: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def fact_pk_unique(fact: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("f"),
     )
     return agg.select(*_result("fact_pk_unique", F.col("c"), F.col("f"),
-                               F.lit("logical key (station_id, indicator_id, ts_hour, observation_type)")))
+                               F.concat(F.col("f").cast("string"), F.lit(" rows share their key with others"))))
 
 
 def fact_indicators_have_dim(fact: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def fact_indicators_have_dim(fact: DataFrame, indicators: DataFrame) -> DataFram
         F.count("*").alias("c"), F.count_if(F.col("_known").isNull()).alias("f"),
     )
     return agg.select(*_result("fact_indicators_have_dim", F.col("c"), F.col("f"),
-                               F.lit("every indicator_id must exist in the indicator dimension")))
+                               F.concat(F.col("f").cast("string"), F.lit(" rows of unknown indicators"))))
 
 
 def fact_measurements_recent(fact: DataFrame, as_of: dt.datetime | str,
@@ -67,7 +67,7 @@ def fact_measurements_recent(fact: DataFrame, as_of: dt.datetime | str,
     limit = instant(as_of) - F.make_dt_interval(hours=F.lit(max_age_hours))
     failing = F.when(F.col("latest") >= limit, F.lit(0)).otherwise(F.lit(1))
     details = F.concat(
-        F.lit(f"latest measurement must be at most {max_age_hours} hours old. Latest: "),
+        F.lit("newest measured hour: "),
         F.coalesce(F.concat(F.date_format("latest", "yyyy-MM-dd HH:mm:ss"), F.lit(" UTC")), F.lit("missing")),
     )
     return latest.select(*_result("fact_measurements_recent", F.lit(1), failing, details))

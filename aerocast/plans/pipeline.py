@@ -62,12 +62,12 @@ def pairs_frame(landing: Landing) -> DataFrame:
     return comparison(fact_frame(landing))
 
 
-def stations(landing: Landing) -> DataFrame:
-    return station_dimension(landing.station_docs())
+def stations(landing: Landing, current: DataFrame | None = None) -> DataFrame:
+    return station_dimension(landing.station_docs(), current)
 
 
-def indicators(landing: Landing) -> DataFrame:
-    return indicator_dimension(landing.indicator_docs())
+def indicators(landing: Landing, current: DataFrame | None = None) -> DataFrame:
+    return indicator_dimension(landing.indicator_docs(), current)
 
 
 def staged_output(staged: DataFrame, columns: list[str]) -> DataFrame:

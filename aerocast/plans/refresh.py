@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,8 @@ def stage_all(landing: Landing, wh: Warehouse, ledger: DataFrame) -> tuple[DataF
     f, f_bad = pipeline.staged_forecasts(landing, ledger, wh.materialize)
     wh.stage(m, STAGED_MEASUREMENTS)
     wh.stage(f, STAGED_FORECASTS)
-    wh.append(m_bad, QUARANTINE_MEASUREMENTS)
-    wh.append(f_bad, QUARANTINE_FORECASTS)
+    wh.replace_partitions(m_bad, QUARANTINE_MEASUREMENTS, ["run_id"])
+    wh.replace_partitions(f_bad, QUARANTINE_FORECASTS, ["run_id"])
     return wh.staged(STAGED_MEASUREMENTS), wh.staged(STAGED_FORECASTS)
 
 
@@ -67,15 +68,16 @@ def append_checks(wh: Warehouse, landed_history: DataFrame, results: DataFrame,
     """Append one check round to the history and return the whole history.
 
     Each round is its own folder under `check_history`, so repeating a round (a retried batch)
-    replaces it instead of adding it twice. New rows are written to scratch first, because the
-    history they are numbered against is read in the same job.
+    replaces it under its own test ids instead of adding it twice. New rows are written to
+    scratch first, because the history they are numbered against is read in the same job.
     """
     base = landed_history.dropDuplicates(["test_id"])
     rounds = wh.path("check_history")
     if wh.exists("check_history"):
-        base = base.unionByName(
-            wh.spark.read.parquet(rounds).filter(F.col("round") != F.lit(round_name)).drop("round")
-        )
+        stored = wh.spark.read.parquet(rounds)
+        repeated = stored.filter(F.col("round") == F.lit(round_name)).agg(F.min("test_id")).first()[0]
+        later = F.lit(repeated is None) | (F.col("test_id") < F.lit(repeated))
+        base = base.unionByName(stored.filter(F.col("round") != F.lit(round_name)).drop("round")).filter(later)
     scratch = wh.path(f"_scratch/checks-{uuid.uuid4().hex[:12]}")
     quality.new_check_rows(base, results, as_of).write.mode("overwrite").parquet(scratch)
     wh.spark.read.parquet(scratch).write.mode("overwrite").parquet(f"{rounds}/round={round_name}")
@@ -84,6 +86,12 @@ def append_checks(wh: Warehouse, landed_history: DataFrame, results: DataFrame,
     return history
 
 
+def upsert_dimension(wh: Warehouse, name: str, upsert) -> DataFrame:
+    """Apply `upsert` to the stored dimension (None the first time) and store the result."""
+    current = wh.read(name) if wh.exists(name) else None
+    return wh.overwrite(wh.materialize(upsert(current)), name)
+
+
 def append_new_events(wh: Warehouse, events: DataFrame) -> None:
     """Append to the stored ledger events only those it does not hold yet (by event_id)."""
     if wh.exists("run_events"):
@@ -94,8 +102,8 @@ def append_new_events(wh: Warehouse, events: DataFrame) -> None:
 def fact_refresh(spark: SparkSession, landing: Landing, wh: Warehouse, as_of: dt.datetime | str) -> DataFrame:
     """The hourly job: dimensions, staging of the newest successful run of each feed, fact upsert,
     views and the four checks appended to the history."""
-    wh.overwrite(pipeline.stations(landing), "dim_station")
-    indicators = wh.overwrite(pipeline.indicators(landing), "dim_indicator")
+    upsert_dimension(wh, "dim_station", lambda current: pipeline.stations(landing, current))
+    indicators = upsert_dimension(wh, "dim_indicator", lambda current: pipeline.indicators(landing, current))
     append_new_events(wh, landing.run_events())
     ledger = pipeline.ledger_status(landing)
     newest = newest_successful_runs(ledger).withColumn("status", F.lit("success"))
@@ -103,8 +111,8 @@ def fact_refresh(spark: SparkSession, landing: Landing, wh: Warehouse, as_of: dt
     f, f_bad = pipeline.staged_forecasts(landing, newest, wh.materialize)
     wh.stage(m, STAGED_MEASUREMENTS)
     wh.stage(f, STAGED_FORECASTS)
-    wh.append(m_bad, QUARANTINE_MEASUREMENTS)
-    wh.append(f_bad, QUARANTINE_FORECASTS)
+    wh.replace_partitions(m_bad, QUARANTINE_MEASUREMENTS, ["run_id"])
+    wh.replace_partitions(f_bad, QUARANTINE_FORECASTS, ["run_id"])
     runs = newest.select("run_id")
     sm = only_runs(wh.staged(STAGED_MEASUREMENTS), runs)
     sf = only_runs(wh.staged(STAGED_FORECASTS), runs)
@@ -113,5 +121,5 @@ def fact_refresh(spark: SparkSession, landing: Landing, wh: Warehouse, as_of: dt
     fact = wh.upsert_fact(sm, sf)
     register_views(spark, fact)
     results = quality.check_round(fact, indicators, as_of)
-    append_checks(wh, landing.check_history(), results, as_of, "refresh")
+    append_checks(wh, landing.check_history(), results, as_of, f"refresh-{re.sub('[^0-9]', '', str(as_of))}")
     return fact

@@ -119,7 +119,10 @@ class Warehouse:
             incoming = incoming.unionByName(p)
         incoming = incoming.withColumn(FACT_PARTITION, F.to_date("ts_hour"))
         touched = incoming.select(FACT_PARTITION).distinct()
-        stored = self.read("fact", STORED_FACT).join(touched, FACT_PARTITION, "left_semi").select(FACT_COLUMNS)
+        # The first and last touched date bound the partitions that are read at all.
+        first, last = (touched.agg(end(FACT_PARTITION)).scalar() for end in (F.min, F.max))
+        stored = self.read("fact", STORED_FACT).filter(F.col(FACT_PARTITION).between(first, last)) \
+            .join(touched, FACT_PARTITION, "left_semi").select(FACT_COLUMNS)
         merged = merge_candidates(stored_candidates(stored), incoming.drop(FACT_PARTITION)) \
             .withColumn(FACT_PARTITION, F.to_date("ts_hour"))
         scratch = self.path(f"_scratch/fact-{uuid.uuid4().hex[:12]}")

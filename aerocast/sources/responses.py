@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerocast import schemas
+from aerocast.functions.text import decimal_value
 from aerocast.functions.timefn import local_to_utc, utc_text_to_instant
 from aerocast.scale import LOCAL_TZ
 
@@ -35,7 +36,7 @@ def measurement_candidates(responses: DataFrame, tz: str = LOCAL_TZ) -> DataFram
         F.posexplode(F.coalesce(F.col("items"), one_null_item)).alias("position", "item"),
     )
     measured_at = local_to_utc(F.col("item.measured"), tz)
-    value = F.expr("try_cast(item.value as double)")
+    value = decimal_value(F.col("item.value"))
     return exploded.select(
         "response_id", "run_id", "station_id", "indicator_id",
         F.when(~F.col("_bad_body"), F.col("position").cast("int")).alias("position"),
@@ -138,29 +139,19 @@ def swept_readings(responses: DataFrame, stations: DataFrame) -> DataFrame:
     row with `has_error` true. `stations` supplies (station_id, station_name, airviro_code).
     Copies of a response are collapsed after the explode, so only parsed columns are shuffled.
     """
-    ok = F.col("http_status") == F.lit(200)
-    items = responses.filter(ok).select(
-        "response_id", "station_id", "indicator_id",
-        F.posexplode(F.from_json("body", schemas.MEASUREMENT_ITEMS)).alias("position", "item"),
+    failed = ~F.coalesce(F.col("http_status") == F.lit(200), F.lit(False))
+    # Bare numbers are quoted first: parsed as numbers, 1.50 would come back as 1.5.
+    body = F.regexp_replace("body", r'("value"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+    marker = F.array(F.lit(None).cast(schemas.MEASUREMENT_ITEMS.elementType))
+    rows = responses.select(
+        "response_id", "station_id", "indicator_id", "http_status", failed.alias("has_error"),
+        F.posexplode(F.when(failed, marker).otherwise(F.from_json(body, schemas.MEASUREMENT_ITEMS))).alias("position", "item"),
     ).select(
-        "response_id",
-        F.col("position").cast("int").alias("position"),
+        "response_id", F.when(~F.col("has_error"), F.col("position")).cast("int").alias("position"),
         "station_id", "indicator_id",
-        F.col("item.measured").alias("measured_text"),
-        F.col("item.value").alias("value_text"),
-        F.lit(False).alias("has_error"),
-        F.lit(None).cast("int").alias("error_status"),
-    )
-    errors = responses.filter(~ok | F.col("http_status").isNull()).select(
-        "response_id",
-        F.lit(None).cast("int").alias("position"),
-        "station_id", "indicator_id",
-        F.lit(None).cast("string").alias("measured_text"),
-        F.lit(None).cast("string").alias("value_text"),
-        F.lit(True).alias("has_error"),
-        F.col("http_status").cast("int").alias("error_status"),
-    )
-    rows = items.unionByName(errors).dropDuplicates(["response_id", "position"])
+        F.col("item.measured").alias("measured_text"), F.col("item.value").alias("value_text"),
+        "has_error", F.when(F.col("has_error"), F.col("http_status")).cast("int").alias("error_status"),
+    ).dropDuplicates(["response_id", "position"])
     return rows.join(stations, "station_id", "left").select(
         "response_id", "position", "station_id", "indicator_id", "station_name", "airviro_code",
         "measured_text", "value_text", "has_error", "error_status",
@@ -173,7 +164,7 @@ def lenient_coerce(readings: DataFrame) -> DataFrame:
         "response_id", "position", "station_id", "indicator_id",
         F.try_to_timestamp(F.col("measured_text"), F.lit("yyyy-MM-dd HH:mm:ss"))
         .cast("timestamp_ntz").alias("measured_local"),
-        F.expr("try_cast(value_text as double)").alias("value"),
+        decimal_value(F.col("value_text")).alias("value"),
     )
 
 

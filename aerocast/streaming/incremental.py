@@ -38,9 +38,10 @@ def _apply_batch(landing: Landing, wh: Warehouse, indicators: DataFrame, as_of,
                                 materialize=wh.materialize)
     wh.stage(m, STAGED_MEASUREMENTS)
     wh.stage(f, STAGED_FORECASTS)
-    wh.append(m_bad, "quarantine_measurements")
-    wh.append(f_bad, "quarantine_forecasts")
-    ids = runs.select("run_id")
+    wh.replace_partitions(m_bad, "quarantine_measurements", ["run_id"])
+    wh.replace_partitions(f_bad, "quarantine_forecasts", ["run_id"])
+    # The filter on status lets Spark prune the staging partitions of other runs.
+    ids = runs.filter(F.col("status") == F.lit("success")).select("run_id")
     sm = wh.staged(STAGED_MEASUREMENTS).join(ids, "run_id", "left_semi") if wh.exists(STAGED_MEASUREMENTS) else None
     sf = wh.staged(STAGED_FORECASTS).join(ids, "run_id", "left_semi") if wh.exists(STAGED_FORECASTS) else None
     fact = wh.upsert_fact(sm, sf)
