@@ -398,3 +398,18 @@ def station_latest_snapshot(spark: SparkSession, landing_dir: str) -> DataFrame:
     latest = catalog.latest_hour_rows(clean_series(spark, landing_dir))
     return catalog.station_latest_snapshot(latest, _catalog_stations(landing), pipeline.indicators(landing),
                                            SNAPSHOT_STATION)
+
+
+def fact_partition_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per UTC date and observation type, the rebuilt fact's rows by the run that last wrote them.
+
+    Shows what each refresh rewrote. Rows without a run id form a group of their own; the finish
+    time is null for runs that the ledger does not hold.
+    """
+    landing = _landing(spark, landing_dir)
+    counts = pipeline.fact_frame(landing).groupBy(
+        F.to_date("ts_hour").alias("ts_date"), "observation_type", "source_run_id").agg(F.count("*").alias("n_rows"))
+    finished = pipeline.ledger_status(landing).select(
+        F.col("run_id").alias("source_run_id"), F.col("finished_at").alias("run_finished_at"))
+    return counts.join(finished, "source_run_id", "left").select(
+        "ts_date", "observation_type", "source_run_id", "n_rows", "run_finished_at")
