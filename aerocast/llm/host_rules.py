@@ -16,6 +16,8 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 MAX_HOST_RATE = 0.8
+#: The documents of a host meet its verdict in so many shares, so that a very large host is no single task.
+HOST_SHARES = 64
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -111,8 +113,10 @@ def judge(docs: DataFrame, host_col: str = "source", max_rate: float = MAX_HOST_
     Rows that repeat a doc_id are judged one by one. No rows give no rows.
     """
     measured = measure(docs, host_col)
-    failed = host_verdicts(measured, max_rate).where("host_failed").select("host", "host_failed")
-    return measured.join(failed, "host", "left").select(
+    failed = host_verdicts(measured, max_rate).where("host_failed").select(
+        "host", "host_failed", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))).alias("share"))
+    shared = measured.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(HOST_SHARES)).cast("int"))
+    return shared.join(failed, ["host", "share"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.col("host_failed").isNull()).alias("kept"))
 
