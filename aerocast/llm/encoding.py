@@ -58,7 +58,7 @@ class Encoder:
             plain = [u for u in units if u.isalpha()]
         else:
             plain = [u for u in units if u[0] == " " and u[1:].isalpha()]
-        ids = np.array(self.tokenizer.encode((" " if self.word_end else "").join(plain), add_special_tokens=False).ids, dtype="<u4")
+        ids = np.frombuffer(self._whole([(" " if self.word_end else "").join(plain)])[0], dtype="<u4")
         cuts = np.flatnonzero(self.edge[ids])
         if len(cuts) == len(plain):
             cuts = np.append(0, cuts + 1) if self.word_end else np.append(cuts, len(ids))
