@@ -29,63 +29,93 @@ def _result(name: str, checked: Column, failing: Column, details: Column) -> lis
     ]
 
 
+def _no_negative_values(checked: Column, failing: Column) -> list[Column]:
+    return _result("fact_no_negative_values", checked, failing,
+                   F.concat(failing.cast("string"), F.lit(" values below zero")))
+
+
+def _pk_unique(checked: Column, failing: Column) -> list[Column]:
+    return _result("fact_pk_unique", checked, failing,
+                   F.concat(failing.cast("string"), F.lit(" rows share their key with others")))
+
+
+def _indicators_have_dim(checked: Column, failing: Column) -> list[Column]:
+    return _result("fact_indicators_have_dim", checked, failing,
+                   F.concat(failing.cast("string"), F.lit(" rows of unknown indicators")))
+
+
+def _measurements_recent(latest: Column, as_of: dt.datetime | str, max_age_hours: int) -> list[Column]:
+    limit = instant(as_of) - F.make_dt_interval(hours=F.lit(max_age_hours))
+    details = F.concat(
+        F.lit("newest measured hour: "),
+        F.coalesce(F.concat(F.date_format(latest, "yyyy-MM-dd HH:mm:ss"), F.lit(" UTC")), F.lit("missing")),
+    )
+    return _result("fact_measurements_recent", F.lit(1), F.when(latest >= limit, F.lit(0)).otherwise(F.lit(1)), details)
+
+
+def _total(count: Column) -> Column:
+    return F.coalesce(F.sum(count), F.lit(0))
+
+
+def _newest_measured() -> Column:
+    return F.max(F.when(F.col("observation_type") == F.lit(MEASURED), F.col("ts_hour")))
+
+
 def fact_no_negative_values(fact: DataFrame) -> DataFrame:
     """Non-NULL values of both types are checked; any value below 0 fails."""
     agg = fact.agg(F.count("value").alias("c"), F.count_if(F.col("value") < F.lit(0.0)).alias("f"))
-    return agg.select(*_result("fact_no_negative_values", F.col("c"), F.col("f"),
-                               F.concat(F.col("f").cast("string"), F.lit(" values below zero"))))
+    return agg.select(*_no_negative_values(F.col("c"), F.col("f")))
 
 
 def fact_pk_unique(fact: DataFrame) -> DataFrame:
     """Every row of a key held more than once fails, not only the surplus copies."""
     per_key = fact.groupBy(*FACT_KEY).agg(F.count("*").alias("n"))
-    agg = per_key.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("c"),
-        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("f"),
-    )
-    return agg.select(*_result("fact_pk_unique", F.col("c"), F.col("f"),
-                               F.concat(F.col("f").cast("string"), F.lit(" rows share their key with others"))))
+    agg = per_key.agg(_total(F.col("n")).alias("c"), _total(F.when(F.col("n") > 1, F.col("n"))).alias("f"))
+    return agg.select(*_pk_unique(F.col("c"), F.col("f")))
+
+
+def _known_indicators(indicators: DataFrame) -> DataFrame:
+    return indicators.select("indicator_id").distinct().withColumn("_known", F.lit(True))
 
 
 def fact_indicators_have_dim(fact: DataFrame, indicators: DataFrame) -> DataFrame:
     """Rows whose indicator has no dimension row fail; stations are not checked."""
-    dim = indicators.select("indicator_id").distinct().withColumn("_known", F.lit(True))
-    agg = fact.select("indicator_id").join(dim, "indicator_id", "left").agg(
+    agg = fact.select("indicator_id").join(_known_indicators(indicators), "indicator_id", "left").agg(
         F.count("*").alias("c"), F.count_if(F.col("_known").isNull()).alias("f"),
     )
-    return agg.select(*_result("fact_indicators_have_dim", F.col("c"), F.col("f"),
-                               F.concat(F.col("f").cast("string"), F.lit(" rows of unknown indicators"))))
+    return agg.select(*_indicators_have_dim(F.col("c"), F.col("f")))
 
 
 def fact_measurements_recent(fact: DataFrame, as_of: dt.datetime | str,
                              max_age_hours: int = FRESHNESS_HOURS) -> DataFrame:
     """Passes when the newest measured hour (NULL values included, all stations together) is at
     or after as_of minus max_age; fails when there is none."""
-    latest = fact.agg(
-        F.max(F.when(F.col("observation_type") == F.lit(MEASURED), F.col("ts_hour"))).alias("latest")
-    )
-    limit = instant(as_of) - F.make_dt_interval(hours=F.lit(max_age_hours))
-    failing = F.when(F.col("latest") >= limit, F.lit(0)).otherwise(F.lit(1))
-    details = F.concat(
-        F.lit("newest measured hour: "),
-        F.coalesce(F.concat(F.date_format("latest", "yyyy-MM-dd HH:mm:ss"), F.lit(" UTC")), F.lit("missing")),
-    )
-    return latest.select(*_result("fact_measurements_recent", F.lit(1), failing, details))
+    latest = fact.agg(_newest_measured().alias("latest"))
+    return latest.select(*_measurements_recent(F.col("latest"), as_of, max_age_hours))
 
 
 def check_round(fact: DataFrame, indicators: DataFrame, as_of: dt.datetime | str) -> DataFrame:
-    """The four checks, in their fixed order, with `ordinal` 1 to 4."""
-    parts = [
-        fact_no_negative_values(fact),
-        fact_pk_unique(fact),
-        fact_indicators_have_dim(fact, indicators),
-        fact_measurements_recent(fact, as_of),
+    """The four checks, in their fixed order, with `ordinal` 1 to 4.
+
+    The fact is read once: counts per key are enough for all four.
+    """
+    per_key = fact.groupBy(*FACT_KEY).agg(
+        F.count("*").alias("n"), F.count("value").alias("n_values"),
+        F.count_if(F.col("value") < F.lit(0.0)).alias("n_negative"))
+    totals = per_key.join(_known_indicators(indicators), "indicator_id", "left").agg(
+        _total(F.col("n")).alias("rows"), _total(F.col("n_values")).alias("n_values"),
+        _total(F.col("n_negative")).alias("n_negative"),
+        _total(F.when(F.col("n") > 1, F.col("n"))).alias("repeated"),
+        _total(F.when(F.col("_known").isNull(), F.col("n"))).alias("unknown"),
+        _newest_measured().alias("latest"))
+    results = [
+        _no_negative_values(F.col("n_values"), F.col("n_negative")),
+        _pk_unique(F.col("rows"), F.col("repeated")),
+        _indicators_have_dim(F.col("rows"), F.col("unknown")),
+        _measurements_recent(F.col("latest"), as_of, FRESHNESS_HOURS),
     ]
-    out = None
-    for i, part in enumerate(parts, start=1):
-        part = part.withColumn("ordinal", F.lit(i))
-        out = part if out is None else out.unionByName(part)
-    return out
+    rows = F.array(*[F.struct(*r, F.lit(i).alias("ordinal")) for i, r in enumerate(results, start=1)])
+    return totals.select(F.explode(rows).alias("r")).select("r.*")
 
 
 def new_check_rows(history: DataFrame, results: DataFrame, as_of: dt.datetime | str) -> DataFrame:

@@ -13,16 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast import schemas
-from aerocast.operators import catalog, compare, index, quality
+from aerocast.operators import catalog, compare, coverage, index, quality
 from aerocast.operators.dimensions import station_quarantine
-from aerocast.operators.ledger import latest_successful_run, only_runs
+from aerocast.operators.ledger import latest_successful_run, only_runs, successful_runs
 from aerocast.operators.ledger import run_ledger as fold_run_ledger
 from aerocast.plans import pipeline, refresh
 from aerocast.plans.warehouse import Warehouse
+from aerocast.scale import FORECAST, MONITORING
 from aerocast.session import configure, job_folder
 from aerocast.sources import files
 from aerocast.sources.catalogue import indicator_records, latest_document
 from aerocast.sources.landing import Landing
+from aerocast.sources.rejects import REJECT_COLUMNS, rejected_forecasts, rejected_measurements
 from aerocast.sources.requests import forecast_requests, monitoring_requests
 from aerocast.sources.responses import lenient_coerce as coerce_readings
 from aerocast.sources.responses import swept_readings
@@ -86,15 +88,15 @@ def station_scorecard(spark: SparkSession, landing_dir: str) -> DataFrame:
     return compare.station_scorecard(comparison(spark, landing_dir))
 
 
-def station_scorecard_period(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The scorecard over pairs whose local date lies in the default week."""
+def station_scorecard_period(spark: SparkSession, landing_dir: str, start: dt.date = KPI_START, end: dt.date = KPI_END) -> DataFrame:
+    """The scorecard over pairs whose local date lies in the range (by default the last week)."""
     pairs = comparison(spark, landing_dir)
-    return compare.station_scorecard(compare.local_date_range(pairs, KPI_START, KPI_END).drop("ts_local"))
+    return compare.station_scorecard(compare.local_date_range(pairs, start, end).drop("ts_local"))
 
 
-def local_date_range(spark: SparkSession, landing_dir: str) -> DataFrame:
+def local_date_range(spark: SparkSession, landing_dir: str, start: dt.date = RANGE_START, end: dt.date = RANGE_END) -> DataFrame:
     fact = pipeline.fact_frame(_landing(spark, landing_dir))
-    return compare.local_date_range(fact, RANGE_START, RANGE_END)
+    return compare.local_date_range(fact, start, end)
 
 
 def pollutant_index(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -115,11 +117,19 @@ def index_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
     return index.index_kpis(pipeline.stations(landing), overall, index.index_match(overall))
 
 
-def index_kpis_period(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Index KPIs per station over the default local date range."""
+def index_kpis_period(spark: SparkSession, landing_dir: str, start: dt.date = KPI_START, end: dt.date = KPI_END) -> DataFrame:
+    """Index KPIs per station over a local date range."""
     landing = _landing(spark, landing_dir)
     overall = index.overall_index(index.pollutant_index(pipeline.fact_frame(landing)))
-    return index.index_kpis_period(pipeline.stations(landing), overall, KPI_START, KPI_END)
+    return index.index_kpis_period(pipeline.stations(landing), overall, start, end)
+
+
+def hour_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return coverage.hour_coverage(pipeline.fact_frame(_landing(spark, landing_dir)))
+
+
+def poor_air_episodes(spark: SparkSession, landing_dir: str, min_level: int = coverage.POOR_LEVEL) -> DataFrame:
+    return coverage.poor_air_episodes(overall_index(spark, landing_dir), min_level)
 
 
 def level_labels(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -156,8 +166,9 @@ def level_segments(spark: SparkSession, landing_dir: str) -> DataFrame:
     return index.level_segments(pairs, bounds)
 
 
-def serving_slice(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return catalog.serving_slice(comparison_with_levels(spark, landing_dir), SLICE_STATION, SLICE_INDICATOR)
+def serving_slice(spark: SparkSession, landing_dir: str, station_id: int = SLICE_STATION,
+                  indicator_id: int = SLICE_INDICATOR) -> DataFrame:
+    return catalog.serving_slice(comparison_with_levels(spark, landing_dir), station_id, indicator_id)
 
 
 # Loading ---------------------------------------------------------------------------------
@@ -190,6 +201,26 @@ def forecast_staging_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     return wh.staged(refresh.STAGED_FORECASTS).select(schemas.STAGED_FORECAST_COLUMNS)
 
 
+def load_quarantine(landing: Landing, wh: Warehouse) -> DataFrame:
+    """Stores the rejects of every successful run, replacing those of an earlier load of the run."""
+    ledger = pipeline.ledger_status(landing)
+    rejects = None
+    for source, find, tables in (
+        (MONITORING, rejected_measurements, ("measurement_responses", "measurement_resends")),
+        (FORECAST, rejected_forecasts, ("forecast_responses", "forecast_resends")),
+    ):
+        for name in tables:
+            found = find(only_runs(landing.table(name), successful_runs(ledger, source)), name)
+            rejects = found if rejects is None else rejects.unionByName(found)
+    wh.stage(rejects, "staging_quarantine")
+    return wh.read("staging_quarantine", rejects.schema).select(REJECT_COLUMNS)
+
+
+def staging_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The items and documents that the staging loads rejected, repeated requests included."""
+    return load_quarantine(_landing(spark, landing_dir), _warehouse(spark, "staging_quarantine"))
+
+
 def latest_successful_batch(spark: SparkSession, landing_dir: str) -> DataFrame:
     landing = _landing(spark, landing_dir)
     ledger = pipeline.ledger_status(landing)
@@ -204,15 +235,15 @@ def fact_rebuild(spark: SparkSession, landing_dir: str) -> DataFrame:
     return refresh.fact_rebuild(spark, landing, _warehouse(spark, "fact_rebuild"))
 
 
-def fact_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+def fact_refresh(spark: SparkSession, landing_dir: str, as_of: str = AS_OF) -> DataFrame:
     landing = _landing(spark, landing_dir)
-    return refresh.fact_refresh(spark, landing, _warehouse(spark, "fact_refresh"), AS_OF)
+    return refresh.fact_refresh(spark, landing, _warehouse(spark, "fact_refresh"), as_of)
 
 
-def incremental_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+def incremental_refresh(spark: SparkSession, landing_dir: str, as_of: str = AS_OF) -> DataFrame:
     landing = _landing(spark, landing_dir)
     wh = _warehouse(spark, "incremental_refresh")
-    query = start_incremental_refresh(spark, landing, wh, pipeline.indicators(landing), AS_OF)
+    query = start_incremental_refresh(spark, landing, wh, pipeline.indicators(landing), as_of)
     query.awaitTermination()
     return wh.fact()
 
@@ -241,14 +272,16 @@ def indicator_dimension_refresh(spark: SparkSession, landing_dir: str) -> DataFr
     return _warehouse(spark, "indicator_dimension_refresh").overwrite(pipeline.indicators(landing), "dim_indicator")
 
 
-def monitoring_request_plan(spark: SparkSession, landing_dir: str) -> DataFrame:
+def monitoring_request_plan(spark: SparkSession, landing_dir: str, as_of: str = AS_OF,
+                            days: int = REQUEST_DAYS) -> DataFrame:
     landing = _landing(spark, landing_dir)
-    return monitoring_requests(pipeline.stations(landing), AS_OF, REQUEST_DAYS)
+    return monitoring_requests(pipeline.stations(landing), as_of, days)
 
 
-def forecast_request_plan(spark: SparkSession, landing_dir: str) -> DataFrame:
+def forecast_request_plan(spark: SparkSession, landing_dir: str, as_of: str = AS_OF,
+                          days: int = REQUEST_DAYS) -> DataFrame:
     landing = _landing(spark, landing_dir)
-    return forecast_requests(pipeline.stations(landing), pipeline.indicators(landing), AS_OF, REQUEST_DAYS)
+    return forecast_requests(pipeline.stations(landing), pipeline.indicators(landing), as_of, days)
 
 
 # Quality ---------------------------------------------------------------------------------
@@ -266,27 +299,27 @@ def fact_indicators_have_dim(spark: SparkSession, landing_dir: str) -> DataFrame
     return quality.fact_indicators_have_dim(landing.prior_fact(), pipeline.indicators(landing))
 
 
-def fact_measurements_recent(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return quality.fact_measurements_recent(_landing(spark, landing_dir).prior_fact(), FRESHNESS_AS_OF)
+def fact_measurements_recent(spark: SparkSession, landing_dir: str, as_of: str = FRESHNESS_AS_OF) -> DataFrame:
+    return quality.fact_measurements_recent(_landing(spark, landing_dir).prior_fact(), as_of)
 
 
-def quality_check_round(spark: SparkSession, landing_dir: str) -> DataFrame:
+def quality_check_round(spark: SparkSession, landing_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The four checks on the rebuilt fact, appended to the history; returns the four rows."""
     landing = _landing(spark, landing_dir)
     wh = _warehouse(spark, "quality_check_round")
     fact = refresh.fact_rebuild(spark, landing, wh)
-    results = quality.check_round(fact, pipeline.indicators(landing), AS_OF)
+    results = quality.check_round(fact, pipeline.indicators(landing), as_of)
     results = wh.overwrite(results, "_scratch/check_round")
-    refresh.append_checks(wh, landing.check_history(), results, AS_OF, "check_round")
+    refresh.append_checks(wh, landing.check_history(), results, as_of, "check_round")
     return results.drop("ordinal")
 
 
-def check_history_append(spark: SparkSession, landing_dir: str) -> DataFrame:
+def check_history_append(spark: SparkSession, landing_dir: str, as_of: str = AS_OF) -> DataFrame:
     landing = _landing(spark, landing_dir)
     wh = _warehouse(spark, "check_history_append")
     fact = pipeline.fact_frame(landing)
-    results = wh.overwrite(quality.check_round(fact, pipeline.indicators(landing), AS_OF), "_scratch/check_round")
-    return refresh.append_checks(wh, landing.check_history(), results, AS_OF, "append")
+    results = wh.overwrite(quality.check_round(fact, pipeline.indicators(landing), as_of), "_scratch/check_round")
+    return refresh.append_checks(wh, landing.check_history(), results, as_of, "append")
 
 
 def latest_quality_results(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -365,8 +398,8 @@ def dimension_labels(spark: SparkSession, landing_dir: str) -> DataFrame:
     return catalog.dimension_labels(pipeline.stations(landing), pipeline.indicators(landing))
 
 
-def preview(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return catalog.preview(pipeline.stations(_landing(spark, landing_dir)), PREVIEW_ROWS, "station_id")
+def preview(spark: SparkSession, landing_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
+    return catalog.preview(pipeline.stations(_landing(spark, landing_dir)), n, "station_id")
 
 
 def _catalog_stations(landing: Landing) -> DataFrame:
@@ -393,11 +426,11 @@ def latest_hour_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     return catalog.latest_hour_rows(clean_series(spark, landing_dir))
 
 
-def station_latest_snapshot(spark: SparkSession, landing_dir: str) -> DataFrame:
+def station_latest_snapshot(spark: SparkSession, landing_dir: str, airviro_code: str = SNAPSHOT_STATION) -> DataFrame:
     landing = _landing(spark, landing_dir)
     latest = catalog.latest_hour_rows(clean_series(spark, landing_dir))
     return catalog.station_latest_snapshot(latest, _catalog_stations(landing), pipeline.indicators(landing),
-                                           SNAPSHOT_STATION)
+                                           airviro_code)
 
 
 def fact_partition_audit(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ SCHEMAS = {
                   "value double, source_run_id bigint",
 }
 
+SCHEMAS |= {f"{feed}_resends": SCHEMAS[f"{feed}_responses"] for feed in ("measurement", "forecast")}
+
 T0 = dt.datetime(2026, 5, 31, 20, 0, 0)
 
 
