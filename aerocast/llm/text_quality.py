@@ -1,72 +1,76 @@
-"""Quality classifier: perplexity under a Kneser-Ney model of trusted text, judged per language."""
+"""Quality classifier: perplexity under a Kneser-Ney model of the words of trusted text, judged per language."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.llm.frames import table, texts, written
-from aerocast.llm.wordhash import Block, text_blocks
+from aerocast.llm.wordhash import Block, mix, text_blocks
 
-ORDER = 4
+ORDER = 2
 #: Trusted documents between these quantiles of their language set the range that is kept ...
 QUANTILES = (0.005, 0.995)
 #: ... widened on both sides by this share, and more for short texts, whose perplexity varies more.
 MARGIN = 0.15
 SHORT_MARGIN = 4.0
-
-
-def _symbols() -> np.ndarray:
-    """64 classes of bytes: letters by case, digits, white space, kinds of signs, other scripts."""
-    kind = np.full(256, 58, dtype=np.int64)
-    kind[97:123], kind[65:91], kind[48:58] = np.arange(26), np.arange(26, 52), 52
-    kind[:33], kind[10] = 53, 54
-    for code, signs in ((55, b".,"), (56, b"!?"), (57, b"#*$%&|<>")):
-        kind[list(signs)] = code
-    kind[128:192], kind[192:] = 59 + np.arange(64) % 4, 63
-    return kind
-
-
-_SYMBOL = _symbols()
-
-
-def _grams(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """24-bit codes of all runs of four symbols within a row, and the range of runs of each row."""
-    s = _SYMBOL[block.data]
-    if len(s) < ORDER:
-        return s[:0], np.zeros(block.rows + 1, dtype=np.int64)
-    codes = (s[:-3] << 18) | (s[1:-2] << 12) | (s[2:-1] << 6) | s[3:]
-    inside = np.ones(len(codes) + 3, dtype=bool)
-    for back in range(1, ORDER):
-        inside[np.maximum(block.offsets[1:] - back, 0)] = False
-    inside = inside[: len(codes)]
-    # Rows shorter than a run have none: their few places are marked by their own end or the next.
-    before = np.concatenate([[0], np.cumsum(inside)])
-    return codes[inside], before[np.minimum(block.offsets, len(codes))]
+#: Grams are looked up in this many shares, each of which fits a worker's memory.
+SHARE_BITS = 12
+#: Grams of more than one in so many documents are looked up where the text is read.
+COMMON = 256
+SAMPLE = 16
+FLUSH_GRAMS = 1 << 22
+
+_START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: The empty gram of each of the two models.
+_ROOTS = mix(np.array([11, 12], dtype=np.uint64))
+#: Tells a gram as the history of a word from the same gram with its last word judged.
+_HISTORY = np.uint64(0x2545F4914F6CDD1D)
+
+
+def _grams(block: Block, model: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Row and place of each symbol, and hashes of the grams of 0 to ORDER words that end there.
+
+    A text is ORDER - 1 start signs, its words and an end sign. A gram's hash comes from that of
+    the gram before its last word, and from the model of its row. Texts without words are left out.
+    """
+    n = np.diff(block.bounds)
+    sizes = np.where(n > 0, n + ORDER, 0)
+    ends = np.cumsum(sizes)
+    row = np.repeat(np.arange(block.rows), sizes)
+    place = np.arange(len(row)) - (ends - sizes)[row]
+    symbols = np.full(len(row), _START)
+    symbols[(place >= ORDER - 1) & (place < sizes[row] - 1)] = block.hashes()
+    symbols[ends[n > 0] - 1] = _END
+    grams = [_ROOTS[model][row]]
+    for _ in range(ORDER):
+        grams.append(mix(np.roll(grams[-1], 1) * _STEP + symbols))
+    return row, place, grams
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << 24, dtype=np.int64)
-    held, size = [], 0
+    """Longest grams with their count, the grams they end with (g) and those before the last word (h)."""
+    names = [f"g{k}" for k in range(ORDER, 0, -1)] + [f"h{k}" for k in range(ORDER)]
     for batch in batches:
-        for block in text_blocks(batch.column(0)):
-            codes = _grams(block)[0]
-            held.append(codes)
-            size += len(codes)
-            if size > 1 << 22:
-                total += np.bincount(np.concatenate(held), minlength=1 << 24)
-                held, size = [], 0
-    if held:
-        total += np.bincount(np.concatenate(held), minlength=1 << 24)
-    seen = np.flatnonzero(total)
-    for first in range(0, len(seen), 1 << 16):
-        own = seen[first : first + (1 << 16)]
-        yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), pa.array(total[own])], names=["gram", "n"])
+        first = 0
+        for block in text_blocks(batch.column(0), 1 << 22):
+            # Each text trains the model that judges the texts of the other half.
+            side = batch.column(1).slice(first, block.rows).to_numpy(zero_copy_only=False)
+            first += block.rows
+            _, place, grams = _grams(block, 1 - side)
+            at = np.flatnonzero(place >= ORDER - 1)
+            _, where, n = np.unique(grams[ORDER][at], return_index=True, return_counts=True)
+            at = at[where]
+            columns = [grams[k][at] for k in range(ORDER, 0, -1)] + [grams[0][at]] + [grams[k][at - 1] for k in range(1, ORDER)]
+            for begin in range(0, len(at), 1 << 16):
+                own = slice(begin, begin + (1 << 16))
+                yield pa.RecordBatch.from_arrays([*(pa.array(c[own].view(np.int64)) for c in columns), pa.array(n[own])], names=[*names, "n"])
 
 
 def _discount(grams: DataFrame) -> Column:
@@ -78,115 +82,216 @@ def _discount(grams: DataFrame) -> Column:
 
 
 def fit(trusted: DataFrame) -> DataFrame:
-    """Interpolated modified Kneser-Ney model of the trusted texts: order, gram, p, weight.
+    """Two interpolated modified Kneser-Ney models, each of one half of the trusted texts: gram, bits.
 
-    p is the chance of a gram's last symbol after the others; weight is what a history of that
-    order leaves to shorter ones (on rows that stand for histories, p is null). Counts of each
-    order are joined with the sums of their histories and with the chances of the next shorter
-    order, all dealt out by gram. There are at most 64 ** 4 grams, whatever the size of the corpus.
+    trusted has text and side (0 or 1); texts of side 0 train the model for side 1, and the other
+    way round, so no text is judged by a model that has seen it. The surprise of a word is the sum
+    of the bits of the grams of every order that end with it, and of their histories; grams without
+    a row add nothing. A gram's bits are what knowing it changes against shorter grams, and those
+    of a history what it leaves to shorter ones.
     """
-    counts = [written(texts(trusted).select("text").mapInArrow(_count, "gram int, n bigint").groupBy("gram").agg(F.sum("n").alias("n")), "grams")]
-    for order in range(ORDER - 1, 0, -1):  # shorter grams count the symbols seen before them
-        counts.insert(0, counts[0].groupBy(F.col("gram").bitwiseAND((1 << 6 * order) - 1).alias("gram")).agg(F.count("*").alias("n")))
-    shorter, model = None, None
-    for order, grams in enumerate(counts, 1):
-        cut = grams.withColumn("cut", _discount(grams)).withColumn("history", F.shiftright("gram", 6))
-        sums = cut.groupBy("history").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("weight"))
-        found = cut.join(sums, "history").withColumn("suffix", F.col("gram").bitwiseAND((1 << 6 * (order - 1)) - 1))
-        rest = F.lit(1 / 64)
-        if shorter is not None:
-            found, rest = found.join(shorter, "suffix"), F.col("rest")
-        found = found.select("gram", ((F.col("n") - F.col("cut")) / F.col("total") + F.col("weight") * rest).alias("p"))
-        rows = found.select(F.lit(order).alias("order"), "gram", "p", F.lit(None).cast("double").alias("weight")).union(
-            sums.select(F.lit(order), "history", F.lit(None).cast("double"), "weight"))
-        model = rows if model is None else model.union(rows)
+    longs = [f"g{k}" for k in range(ORDER, 0, -1)] + [f"h{k}" for k in range(ORDER)]
+    counted = trusted.select("text", "side").mapInArrow(_count, ", ".join(f"{c} bigint" for c in [*longs, "n"]))
+    rest_of = lambda k: [F.first(c).alias(c) for c in longs if c != f"g{k}" and int(c[1:]) < k + (c[0] == "g")]
+    counts = [written(counted.groupBy(f"g{ORDER}").agg(*rest_of(ORDER), F.sum("n").alias("n")), "grams")]
+    for k in range(ORDER - 1, 0, -1):  # shorter grams count the words seen before them
+        counts.insert(0, written(counts[0].groupBy(f"g{k}").agg(*rest_of(k), F.count("*").alias("n")), "grams"))
+    # A word that neither model knows has an equal share with all known words.
+    shorter = counts[0].groupBy(F.col("h0").alias("suffix")).agg((1 / (F.count("*") + 1)).alias("rest"))
+    model = shorter.select(F.col("suffix").alias("gram"), (-F.log2("rest")).alias("bits"))
+    for k, grams in enumerate(counts, 1):
+        cut = grams.withColumn("cut", _discount(grams)).withColumn("suffix", F.col(f"g{k - 1}" if k > 1 else "h0"))
+        sums = cut.groupBy(f"h{k - 1}").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("weight"))
+        found = cut.join(sums, f"h{k - 1}").join(shorter, "suffix").select(
+            F.col(f"g{k}").alias("gram"), (F.col("weight") * F.col("rest")).alias("unseen"),
+            ((F.col("n") - F.col("cut")) / F.col("total") + F.col("weight") * F.col("rest")).alias("p"))
+        model = model.union(found.select("gram", F.log2(F.col("unseen") / F.col("p")))).union(
+            sums.select(F.col(f"h{k - 1}").bitwiseXOR(F.lit(int(_HISTORY))), -F.log2("weight")))
         shorter = found.select(F.col("gram").alias("suffix"), F.col("p").alias("rest"))
     return model
 
 
-def _dense(rows: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Bits of surprise of every possible gram."""
-    p = np.full(1, 1 / 64)
-    for order, (grams, chances, histories, weights) in enumerate(rows, 1):
-        left = np.ones(1 << 6 * (order - 1))
-        left[histories] = weights
-        # An unseen gram has the chance of its suffix times what its history leaves over.
-        p = (left.reshape(-1, max(1, len(p) >> 6))[:, :, None] * p.reshape(-1, 64 if order > 1 else 1)[None]).reshape(-1)
-        p = np.repeat(p, 64) if order == 1 else p
-        p[grams] = chances
-    return -np.log2(p).astype(np.float32)
+def _asked(block: Block, side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of all grams that the surprise of the block's texts depends on.
 
+    Each of a text's longest grams counts once, however often the text repeats it.
+    """
+    row, place, grams = _grams(block, side)
+    at = np.flatnonzero(place >= ORDER - 1)
+    at = at[np.unique(grams[ORDER][at] ^ _row_code(row[at]), return_index=True)[1]]
+    return np.tile(row[at], 2 * ORDER + 1), np.concatenate(
+        [*(g[at] for g in grams), grams[0][at] ^ _HISTORY, *(g[at - 1] ^ _HISTORY for g in grams[1:ORDER])])
 
-def _score(model):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = _table(model)
-        for batch in batches:
-            for block in text_blocks(batch.column(1)):
-                codes, bounds = _grams(block)
-                total = np.concatenate([[0], np.cumsum(bits[codes], dtype=np.float64)])
-                n = np.diff(bounds)
-                mean = np.diff(total[bounds]) / np.maximum(n, 1)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(block.first, block.rows), batch.column(2).slice(block.first, block.rows),
-                    pa.array(n), pa.array(np.exp2(mean), mask=n == 0)], names=["doc_id", "lang", "n_grams", "perplexity"])
-    return score
 
+def _row_code(row: np.ndarray) -> np.ndarray:
+    return mix(row.astype(np.uint64) + _STEP)
 
-class _Key:
-    def __init__(self, model) -> None:
-        self.model = model
 
-    def __eq__(self, other: object) -> bool:
-        return isinstance(other, _Key) and self.model.value is other.model.value
+def _per_text(row: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct grams of each row with their counts."""
+    _, at, n = np.unique(gram ^ _row_code(row), return_index=True, return_counts=True)
+    return row[at], gram[at], n
 
-    def __hash__(self) -> int:
-        return id(self.model.value)
 
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Grams and the number of texts that hold them, for those that several texts of a batch hold."""
+    for batch in batches:
+        first, held = 0, []
+        for block in text_blocks(batch.column(0)):
+            side = batch.column(1).slice(first, block.rows).to_numpy(zero_copy_only=False)
+            first += block.rows
+            held.append(_per_text(*_asked(block, side))[1])
+        gram, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+        often = n > max(1, batch.num_rows // (2 * COMMON))
+        yield pa.RecordBatch.from_arrays([pa.array(gram[often].view(np.int64)), pa.array(n[often])], names=["gram", "n"])
 
-@lru_cache(maxsize=1)
-def _dense_of(key: _Key) -> np.ndarray:
-    return _dense(key.model.value)
 
+def _common(docs: DataFrame, model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted grams of more than one in COMMON documents, by a sample, and their bits.
 
-def _table(model) -> np.ndarray:
-    return _dense_of(_Key(model))
+    There are at most COMMON times as many as a document has grams. The sample only decides where
+    a gram is looked up, not what it counts.
+    """
+    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)
+    spread = some.select("text", "side").mapInArrow(_spread, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    often = written(spread.where(F.col("n") > some.count() / COMMON).select("gram").union(
+        docs.sparkSession.createDataFrame([(int(r),) for r in np.concatenate([_ROOTS, _ROOTS ^ _HISTORY]).view(np.int64)], "gram bigint")).distinct(), "common-grams")
+    rows = often.join(model, "gram", "left").groupBy("gram").agg(F.coalesce(F.sum("bits"), F.lit(0.0)).alias("bits")).toPandas()
+    grams, bits = rows["gram"].to_numpy(np.int64).view(np.uint64), rows["bits"].to_numpy(np.float64)
+    order = np.argsort(grams)
+    return grams[order], bits[order]
+
+
+_ASKED = "share int, slot bigint, rows binary, grams binary, times binary, ids binary, langs binary, words binary, runs binary, bits binary"
+
+
+def _pieces(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    values = np.ascontiguousarray(values)
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _ask(common):
+    """Counts of the rarer grams of each text, packed by share; and for each text what is known already."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, known_bits = common.value
+        names = [c.split()[0] for c in _ASKED.split(", ")]
+        slot, held, size, total = TaskContext.get().partitionId() << 40, [], 0, 0
+
+        def packed() -> pa.RecordBatch:
+            row, gram, n, ids, langs, words, runs, bits = (np.concatenate(x) for x in zip(*held, strict=True))
+            share = (gram >> np.uint64(64 - SHARE_BITS)).astype(np.uint16)
+            order = np.argsort(share, kind="stable")
+            seen, starts = np.unique(share[order], return_index=True)
+            # The last row has the texts themselves, in any share.
+            bounds = np.append(starts, [len(order), len(order)])
+            texts_at = np.append(np.zeros(len(seen) + 1, np.int64), len(ids))
+            shares = np.append(seen.astype(np.int32), (slot * 31 + len(order)) % (1 << SHARE_BITS)).astype(np.int32)
+            return pa.RecordBatch.from_arrays([
+                pa.array(shares), pa.array(np.full(len(shares), slot)), _pieces(row[order].astype(np.uint32), bounds),
+                _pieces(gram[order], bounds), _pieces(n[order].astype(np.uint32), bounds),
+                *(_pieces(x, texts_at) for x in (ids, langs, words, runs, bits))], names=names)
+
+        for batch in batches:
+            ids, langs, sides = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 2, 3))
+            first = 0
+            for block in text_blocks(batch.column(1)):
+                own = slice(first, first + block.rows)
+                first += block.rows
+                row, gram = _asked(block, sides[own])
+                runs = np.bincount(row, minlength=block.rows) // (2 * ORDER + 1)
+                at = np.minimum(np.searchsorted(known, gram), len(known) - 1)
+                here = known[at] == gram
+                bits = np.bincount(row[here], weights=known_bits[at[here]], minlength=block.rows)
+                row, gram, n = _per_text(row[~here], gram[~here])
+                words = np.diff(block.bounds)
+                held.append((row + total, gram, n, ids[own], langs[own], words + (words > 0), runs, bits))
+                size, total = size + len(gram), total + block.rows
+                if size > FLUSH_GRAMS:
+                    yield packed()
+                    slot, held, size, total = slot + total, [], 0, 0
+        if held:
+            yield packed()
+    return ask
+
+
+def _answer(model: pa.Table, asked: pa.Table) -> pa.Table:
+    """What a share of the grams adds to the bits of each text."""
+    def joined(name: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
+        parts = asked[name].to_pylist()
+        return np.frombuffer(b"".join(parts), kind), np.array([len(p) // np.dtype(kind).itemsize for p in parts], np.int64)
+
+    first = asked["slot"].to_numpy()
+    row, sizes = joined("rows", np.uint32)
+    slots, gram, n = np.repeat(first, sizes) + row, joined("grams", np.int64)[0], joined("times", np.uint32)[0]
+    known, where = np.unique(model["gram"].to_numpy(), return_inverse=True)
+    values = np.bincount(where, weights=model["bits"].to_numpy(), minlength=len(known))
+    if len(known):
+        at = np.minimum(np.searchsorted(known, gram), len(known) - 1)
+        found = known[at] == gram
+        slots, bits = slots[found], values[at[found]] * n[found]
+    else:
+        slots, bits = slots[:0], np.zeros(0)
+    ids, sizes = joined("ids", np.int64)
+    own = np.repeat(first, sizes) + np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    none = pa.nulls(len(slots), pa.int64())
+    return pa.table({
+        "slot": np.concatenate([slots, own]), "bits": np.concatenate([bits, joined("bits", np.float64)[0]]),
+        **{name: pa.chunked_array([none, pa.array(x)]) for name, x in (
+            ("doc_id", ids), ("code", joined("langs", np.int64)[0]), ("n_words", joined("words", np.int64)[0]),
+            ("n_runs", joined("runs", np.int64)[0]))}})
 
 
 def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """doc_id, lang, n_grams and the perplexity per symbol of each whole text; null below four symbols.
+    """doc_id, lang, n_words, perplexity and fresh of each whole text; the last two are null without words.
 
-    The model has a fixed number of possible rows, so a copy goes to every worker.
+    n_words counts the end of a text as a word. A run of ORDER words that a text repeats adds to its
+    perplexity once; fresh is the share of its runs that are no repeats. Model and texts meet by gram, dealt out in shares;
+    each text sends its distinct grams with their counts.
     """
-    rows = model.toPandas()
-    parts = []
-    for order in range(1, ORDER + 1):
-        own = rows[rows["order"] == order]
-        seen, left = own[own["p"].notna()], own[own["weight"].notna()]
-        parts.append((seen["gram"].to_numpy(), seen["p"].to_numpy(), left["gram"].to_numpy(), left["weight"].to_numpy()))
-    shared = docs.sparkSession.sparkContext.broadcast(parts)
-    return texts(docs, F.col("lang").cast("string").alias("lang")).mapInArrow(
-        _score(shared), "doc_id bigint, lang string, n_grams bigint, perplexity double")
+    read = halves(docs)
+    common = docs.sparkSession.sparkContext.broadcast(_common(read, model))
+    code = F.xxhash64("lang")
+    asked = read.select("doc_id", "text", code.alias("code"), "side").mapInArrow(_ask(common), _ASKED)
+    dealt = model.withColumn("share", F.shiftrightunsigned("gram", 64 - SHARE_BITS).cast("int"))
+    answers = dealt.groupBy("share").cogroup(asked.groupBy("share")).applyInArrow(
+        _answer, "slot bigint, bits double, doc_id bigint, code bigint, n_words bigint, n_runs bigint")
+    sums = answers.groupBy("slot").agg(F.sum("bits").alias("bits"), *[F.max(c).alias(c) for c in ("doc_id", "code", "n_words", "n_runs")])
+    langs = read.select("lang", code.alias("code")).distinct()
+    return sums.join(langs, "code").select(
+        "doc_id", "lang", "n_words", F.when(F.col("n_words") > 0, F.pow(F.lit(2.0), F.col("bits") / F.col("n_runs"))).alias("perplexity"),
+        F.when(F.col("n_words") > 0, F.col("n_runs") / F.col("n_words")).alias("fresh"))
+
+
+def halves(docs: DataFrame) -> DataFrame:
+    """doc_id, text, lang, and the half (side 0 or 1) that a text and all its copies belong to."""
+    return texts(docs, F.col("lang").cast("string").alias("lang")).withColumn("side", F.xxhash64("text").bitwiseAND(1))
 
 
 def classify(docs: DataFrame, labels: DataFrame, quantiles: tuple[float, float] = QUANTILES, margin: float = MARGIN) -> DataFrame:
     """Whether each document reads like trusted text of its language.
 
-    Returns doc_id, lang, perplexity, low, high, kept. Trusted documents are those labelled good
-    and not toxic; all of them train the model. low and high are the quantiles of their perplexity
-    in each language, widened by margin and by 4 / sqrt(n) for texts of n runs of four symbols.
-    Documents between them are kept.
+    Returns doc_id, lang, perplexity, low, high, fresh, least_fresh, kept. Trusted documents are those labelled good
+    and not toxic. Each half of them trains the model that judges the other half. low and high are
+    the quantiles of their perplexity in each language, widened by margin and by 4 / sqrt(n) for
+    texts of n words; least_fresh is the lower quantile of fresh, widened likewise. Documents between
+    low and high are kept, unless they repeat themselves more than least_fresh allows.
 
-    Documents of under four symbols (null or empty texts too), or of a language without trusted
-    documents, can't be judged and are kept. Rows that repeat a doc_id are judged one by one.
+    Documents without words (null or empty texts too), or of a language without trusted documents,
+    can't be judged and are kept. Rows that repeat a doc_id are judged one by one.
     """
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    scored = written(perplexities(docs, written(fit(docs.join(trusted, "doc_id", "left_semi")), "language-model")), "perplexities")
+    model = written(fit(halves(docs.join(trusted, "doc_id", "left_semi"))), "language-model")
+    scored = written(perplexities(docs, model), "perplexities")
     usual = scored.join(trusted, "doc_id", "left_semi").groupBy("lang").agg(
-        F.percentile_approx("perplexity", list(quantiles), 10_000).alias("q"))
-    room = 1 + margin + SHORT_MARGIN / F.sqrt(F.greatest("n_grams", F.lit(1)))
+        F.percentile_approx("perplexity", list(quantiles), 10_000).alias("q"),
+        F.percentile_approx("fresh", quantiles[0], 10_000).alias("least"))
+    room = 1 + margin + SHORT_MARGIN / F.sqrt(F.greatest("n_words", F.lit(1)))
     judged = scored.join(usual, "lang", "left").select(
-        "doc_id", "lang", "perplexity", (F.col("q")[0] / room).alias("low"), (F.col("q")[1] * room).alias("high"))
-    kept = F.coalesce(F.col("perplexity").between(F.col("low"), F.col("high")), F.lit(True))
+        "doc_id", "lang", "perplexity", (F.col("q")[0] / room).alias("low"), (F.col("q")[1] * room).alias("high"),
+        "fresh", (F.col("least") / room).alias("least_fresh"))
+    usual_text = F.col("perplexity").between(F.col("low"), F.col("high")) & (F.col("fresh") >= F.col("least_fresh"))
+    kept = F.coalesce(usual_text, F.lit(True))
     return judged.withColumn("kept", kept)
 
 

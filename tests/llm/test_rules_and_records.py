@@ -32,6 +32,16 @@ def test_text_model_tells_junk_from_prose(spark, documents):
     assert all(got[i] for i in range(1, 200, 2)) and not any(got[i] for i in range(300, 320)) and got[900]
 
 
+def test_text_model_rejects_loops_of_known_words(spark, documents):
+    rng = np.random.default_rng(4)
+    words = [f"{a}{b}" for a in ("sto", "ri", "wa", "lea", "mo") for b in ("ne", "ver", "ter", "ves", "on", "rning")]
+    rows = [(i, " ".join(rng.choice(words, 80))) for i in range(200)]
+    loops = [(300, "river " * 80), (301, "stone moon " * 40), (302, "leaves water stone\n" * 27)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(0, 200, 2)], "doc_id bigint, quality int, toxic int")
+    got = {r.doc_id: r.kept for r in classify(documents([*rows, *loops]), labels).collect()}
+    assert all(got[i] for i in range(200)) and not any(got[i] for i, _ in loops)
+
+
 def test_archives_round_trip_in_small_ranges(spark, scratch):
     rows = [(i, f"http://h/{i}", f"{i}" * 900) for i in range(30)] + [(50, None, "s" * 1500), (51, "u", "s" * 1500), (52, "u", None), (53, "u", "")]
     write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(2), f"{scratch}/warc")
