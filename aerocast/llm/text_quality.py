@@ -277,17 +277,21 @@ def classify(docs: DataFrame, labels: DataFrame, quantiles: tuple[float, float]
     texts of n words; least_fresh is the lower quantile of fresh, widened likewise. Documents between
     low and high are kept, unless they repeat themselves more than least_fresh allows.
 
-    Documents without words (null or empty texts too), or of a language without trusted documents,
-    can't be judged and are kept. Rows that repeat a doc_id are judged one by one.
+    Documents without a language are a group like any other. A group without trusted documents is
+    judged by the quantiles of all trusted documents. Documents without words (null or empty texts
+    too) can't be judged and are kept, as are all if none is trusted. Rows that repeat a doc_id are judged one by one.
     """
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
     model = written(fit(halves(docs.join(trusted, "doc_id", "left_semi"))), "language-model")
     scored = written(perplexities(docs, model), "perplexities")
-    usual = scored.join(trusted, "doc_id", "left_semi").groupBy("lang").agg(
-        F.percentile_approx("perplexity", list(quantiles), 10_000).alias("q"),
-        F.percentile_approx("fresh", quantiles[0], 10_000).alias("least"))
+    usual = scored.join(trusted, "doc_id", "left_semi")
+    ranges = [F.percentile_approx("perplexity", list(quantiles), 10_000), F.percentile_approx("fresh", quantiles[0], 10_000)]
+    own = usual.groupBy(F.col("lang").alias("own")).agg(ranges[0].alias("own_q"), ranges[1].alias("own_least"))
+    everywhere = usual.agg(ranges[0].alias("all_q"), ranges[1].alias("all_least"))
     room = 1 + margin + SHORT_MARGIN / F.sqrt(F.greatest("n_words", F.lit(1)))
-    judged = scored.join(usual, "lang", "left").select(
+    found = scored.join(own, F.col("lang").eqNullSafe(F.col("own")), "left").crossJoin(everywhere).withColumns(
+        {"q": F.coalesce("own_q", "all_q"), "least": F.coalesce("own_least", "all_least")})
+    judged = found.select(
         "doc_id", "lang", "perplexity", (F.col("q")[0] / room).alias("low"), (F.col("q")[1] * room).alias("high"),
         "fresh", (F.col("least") / room).alias("least_fresh"))
     usual_text = F.col("perplexity").between(F.col("low"), F.col("high")) & (F.col("fresh") >= F.col("least_fresh"))

@@ -3,6 +3,7 @@
 import json
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from aerocast.llm.host_rules import judge
 from aerocast.llm.text_quality import classify
@@ -42,6 +43,16 @@ def test_text_model_rejects_loops_of_known_words(spark, documents):
     assert all(got[i] for i in range(200)) and not any(got[i] for i, _ in loops)
 
 
+def test_text_model_judges_texts_without_known_language(spark, documents):
+    rng = np.random.default_rng(5)
+    words = ["the", "river", "runs", "under", "old", "stones", "and", "light", "falls", "on", "water"]
+    rows = documents([(i, " ".join(rng.choice(words, 60))) for i in range(120)] + [(i, "#$% XQZ |&* 9k7 " * 15) for i in range(300, 303)])
+    lang = F.when(F.col("doc_id") % 3 == 0, "en").when(F.col("doc_id") % 3 == 1, "xx")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(120) if i % 3 != 1], "doc_id bigint, quality int, toxic int")
+    got = {r.doc_id: r.kept for r in classify(rows.withColumn("lang", lang), labels).collect()}
+    assert all(got[i] for i in range(120)) and not any(got[i] for i in range(300, 303))
+
+
 def test_archives_round_trip_in_small_ranges(spark, scratch):
     rows = [(i, f"http://h/{i}", f"{i}" * 900) for i in range(30)] + [(50, None, "s" * 1500), (51, "u", "s" * 1500), (52, "u", None), (53, "u", "")]
     write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(2), f"{scratch}/warc")
