@@ -6,8 +6,10 @@ import gzip
 import hashlib
 import zlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from aerocast.session import job_folder
 #: Equal payloads of at least this many bytes are stored once; the other records revisit it.
 MIN_REVISIT_BYTES = 1000
 RANGE_BYTES = 4 << 20
+RANGES_PER_TASK = 4
 #: Bytes read behind a range to see whether a member that starts at its end is real.
 PEEK_BYTES = 1 << 10
 MAGIC = b"\x1f\x8b\x08"
@@ -102,11 +105,35 @@ _RECORD_TYPE = pa.struct([
     ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())])
 
 
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark gives it, and the path there."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(path, safe=":/@"))
+
+
+def _seekable(path: str) -> bool:
+    try:
+        store, inside = _store(path)
+        return store.get_file_info(inside).type == fs.FileType.File
+    except (OSError, ValueError, NotImplementedError):
+        return False
+
+
+def _read(path: str, at: int, size: int) -> bytes:
+    store, inside = _store(path)
+    with store.open_input_file(inside) as file:
+        file.seek(at)
+        return file.read(size)
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Records that lie within a range, and the ends of the range that others must complete."""
     for batch in batches:
         for row in batch.to_pylist():
             data, stop = row["data"], row["size"]
+            if data is None:
+                data = _read(row["path"], row["at"], stop + PEEK_BYTES)
             starts = list(_starts(data, stop))
             out = [("head", data[: starts[0] if starts else stop], None)]
             out += [("record", None, _parse(data[a:b])) for a, b in zip(starts[:-1], starts[1:], strict=True)]
@@ -129,19 +156,26 @@ def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """The records of all archives in a folder, of up to 2 GB each.
+    """The records of all archives in a folder.
 
     Returns page_id, url, payload_bytes, payload_digest, record_type, refers_to and payload (null
     for a revisit). Each file is dealt out in byte ranges. A task finds the gzip members that start
     in its range, checks that they open a WARC record, and reads those that end there. The last one
     may reach over the end: its bytes meet those at the head of the next ranges.
+
+    Each task reads its own ranges only. Where the folder is in a store that Spark alone can open,
+    Spark loads each file whole first, which it does up to 2 GB.
     """
     files = spark.read.format("binaryFile").load(folder)
-    at = F.col("piece") * range_bytes
-    ranges = files.select("path", "content", F.explode(F.expr(f"sequence(0, int(greatest(length - 1, 0) div {range_bytes}))")).alias("piece")).select(
-        "path", "piece", F.least(F.lit(range_bytes), F.length("content") - at).alias("size"),
-        F.substring("content", at + 1, F.lit(range_bytes + PEEK_BYTES)).alias("data"))
-    scanned = ranges.repartition("path", "piece").mapInArrow(_scan, _PARTS)
+    last = F.expr(f"int(greatest(length - 1, 0) div {range_bytes})")
+    any_path, pieces = files.agg(F.max("path"), F.sum(last + 1)).first()
+    at = F.col("piece").cast("bigint") * range_bytes
+    seekable = any_path is None or _seekable(any_path)
+    data = F.lit(None).cast("binary") if seekable else F.substring("content", (at + 1).cast("int"), F.lit(range_bytes + PEEK_BYTES))
+    ranges = files.select("path", "length", *([] if seekable else ["content"]), F.explode(F.sequence(F.lit(0), last)).alias("piece")).select(
+        "path", "piece", at.alias("at"), F.least(F.lit(range_bytes), F.col("length") - at).alias("size"), data.alias("data"))
+    # Ranges without their bytes are small rows, which would all be put into one task if not counted.
+    scanned = ranges.repartition(-(-(pieces or 1) // RANGES_PER_TASK)).mapInArrow(_scan, _PARTS)
     ends = scanned.where("kind <> 'record'")
     # A tail belongs with the heads after it, up to the next range that has a tail of its own.
     order = Window.partitionBy("path").orderBy("piece", "kind")

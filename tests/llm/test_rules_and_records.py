@@ -63,6 +63,16 @@ def test_archives_round_trip_in_small_ranges(spark, scratch):
         assert (got[50].record_type, got[50].refers_to, got[50].payload_bytes, got[50].payload) == ("revisit", 51, 1500, None)
 
 
+def test_large_archives_are_read_by_range(spark, scratch):
+    write_archives(spark.createDataFrame([(i, "u", f"{i}" * 900) for i in range(40)], "page_id bigint, url string, html string").coalesce(1), f"{scratch}/warc")
+    limit = "spark.sql.sources.binaryFile.maxLength"  # stands in for files too large to load whole
+    spark.conf.set(limit, 1000)
+    try:
+        assert read_archives(spark, f"{scratch}/warc", 700).count() == 40
+    finally:
+        spark.conf.unset(limit)
+
+
 def test_tool_calls(spark):
     ref = lambda c: json.dumps({"q": {"$ref": c}})
     calls = spark.createDataFrame([
