@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,35 +16,109 @@ from aerocast.llm.frames import written
 _TYPES = {
     "string": str, "boolean": bool, "object": dict, "array": list, "null": type(None), "integer": int, "number": (int, float),
 }
+_KEYWORDS = {
+    "type", "enum", "const", "minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "multipleOf", "minLength", "maxLength",
+    "pattern", "required", "properties", "additionalProperties", "minProperties", "maxProperties", "items", "minItems", "maxItems",
+    "uniqueItems", "allOf", "anyOf", "oneOf", "not",
+}
+#: Keywords that describe a value and rule nothing out.
+_NOTES = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly", "format"}
 _ID = ["conv_id", "call_id"]
 _REFERENCE = r'"\$ref"\s*:\s*"([^"\\]*)"'
 
 
-def problems(value: object, schema: dict, path: str = "$") -> list[str]:
-    """What keeps a value from matching a JSON schema (type, enum, required, properties,
-    additionalProperties, items, minimum, maximum). {"$ref": call_id} stands for another call's
-    result and matches anything."""
-    if isinstance(value, dict) and set(value) == {"$ref"}:
+def check_schema(schema: dict | bool) -> None:
+    """Raises a ValueError for a schema with a keyword or type that problems() does not know."""
+    if isinstance(schema, bool):
+        return
+    unknown = set(schema) - _KEYWORDS - _NOTES
+    kinds = schema.get("type", [])
+    unknown |= set([kinds] if isinstance(kinds, str) else kinds) - set(_TYPES)
+    if unknown or not isinstance(schema.get("items", {}), (dict, bool)):
+        raise ValueError(f"schema has unsupported parts: {', '.join(sorted(unknown)) or 'items as a list'}")
+    re.compile(schema.get("pattern", ""))
+    for inner in (*schema.get("properties", {}).values(), *(x for k in ("anyOf", "oneOf", "allOf") for x in schema.get(k, [])),
+                  *(schema[k] for k in ("items", "additionalProperties", "not") if k in schema)):
+        check_schema(inner)
+
+
+def _is(value: object, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, _TYPES[kind]) or kind == "integer" and isinstance(value, float) and value.is_integer()
+
+
+def _plain(value: object) -> object:
+    """Equal for equal JSON values only: 1 is 1.0, but not true."""
+    if isinstance(value, dict):
+        return "object", frozenset((k, _plain(v)) for k, v in value.items())
+    if isinstance(value, list):
+        return "array", tuple(_plain(v) for v in value)
+    return isinstance(value, bool), value
+
+
+def _open(value: object) -> bool:
+    """Whether a value holds another call's result, so that it is not known yet."""
+    inner = value.values() if isinstance(value, dict) else value if isinstance(value, list) else ()
+    return isinstance(value, dict) and set(value) == {"$ref"} or any(_open(v) for v in inner)
+
+
+def _outside(size: float, schema: dict, least: str, most: str) -> bool:
+    return size < schema.get(least, size) or size > schema.get(most, size)
+
+
+def problems(value: object, schema: dict | bool, path: str = "$") -> list[str]:
+    """What keeps a value from matching a JSON schema of the keywords in _KEYWORDS. {"$ref": call_id}
+    stands for another call's result and matches anything."""
+    if isinstance(value, dict) and set(value) == {"$ref"} or schema is True:
         return []
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return [f"{path} is no {kind}"]
+    if schema is False:
+        return [f"{path} is not allowed"]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is(value, kind) for kind in kinds):
+        return [f"{path} is no {' or '.join(kinds)}"]
     found = []
-    if "enum" in schema and value not in schema["enum"]:
+    known_value = not _open(value)
+    if known_value and "enum" in schema and _plain(value) not in map(_plain, schema["enum"]):
         found.append(f"{path} is none of the allowed values")
+    if known_value and "const" in schema and _plain(value) != _plain(schema["const"]):
+        found.append(f"{path} is not the allowed value")
     if isinstance(value, (int, float)) and not isinstance(value, bool):
-        if value < schema.get("minimum", value) or value > schema.get("maximum", value):
+        if (_outside(value, schema, "minimum", "maximum") or "exclusiveMinimum" in schema and value <= schema["exclusiveMinimum"]
+                or "exclusiveMaximum" in schema and value >= schema["exclusiveMaximum"]):
             found.append(f"{path} is out of range")
+        if "multipleOf" in schema and Decimal(str(value)) % Decimal(str(schema["multipleOf"])):
+            found.append(f"{path} is no multiple of {schema['multipleOf']}")
+    if isinstance(value, str):
+        if _outside(len(value), schema, "minLength", "maxLength"):
+            found.append(f"{path} has a wrong length")
+        if "pattern" in schema and not re.search(schema["pattern"], value):
+            found.append(f"{path} does not match the pattern")
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, other = schema.get("properties", {}), schema.get("additionalProperties", True)
+        if _outside(len(value), schema, "minProperties", "maxProperties"):
+            found.append(f"{path} has a wrong number of properties")
         found += [f"{path}.{k} is missing" for k in schema.get("required", []) if k not in value]
         for k in sorted(value):
-            if k in known:
-                found += problems(value[k], known[k], f"{path}.{k}")
-            elif schema.get("additionalProperties") is False:
+            if k in known or other is not False:
+                found += problems(value[k], known.get(k, other), f"{path}.{k}")
+            else:
                 found.append(f"{path}.{k} is unknown")
-    if isinstance(value, list) and "items" in schema:
-        found += [x for i, v in enumerate(value) for x in problems(v, schema["items"], f"{path}[{i}]")]
+    if isinstance(value, list):
+        if _outside(len(value), schema, "minItems", "maxItems"):
+            found.append(f"{path} has a wrong number of items")
+        if schema.get("uniqueItems") and len({_plain(v) for v in value}) < len(value):
+            found.append(f"{path} repeats items")
+        found += [x for i, v in enumerate(value) for x in problems(v, schema.get("items", True), f"{path}[{i}]")]
+    found += [x for inner in schema.get("allOf", []) for x in problems(value, inner, path)]
+    matches = lambda key: sum(not problems(value, inner, path) for inner in schema[key])
+    if "anyOf" in schema and not matches("anyOf"):
+        found.append(f"{path} matches none of the alternatives")
+    if "oneOf" in schema and (n := matches("oneOf")) != 1 and (known_value or not n):
+        found.append(f"{path} matches {n} of the alternatives, not one")
+    if "not" in schema and known_value and not problems(value, schema["not"], path):
+        found.append(f"{path} matches what is excluded")
     return found
 
 
@@ -111,7 +187,11 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     Rows without conv_id or call_id name nothing to link and are left out. Of repeated calls or
     results, the smallest text counts, and n_calls and n_results tell how many there were. A call
     without a result has null there. Calls that refer to each other in a circle have no level.
+
+    A schema with a keyword that can't be checked raises a ValueError.
     """
+    for schema in schemas.values():
+        check_schema(schema)
     named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
     asked = written(calls.where(named).groupBy(*_ID).agg(
         F.min(F.struct("arguments", "name")).alias("call"), F.count("*").alias("n_calls")).select(*_ID, "call.*", "n_calls"), "calls")

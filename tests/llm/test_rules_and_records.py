@@ -3,11 +3,12 @@
 import json
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from aerocast.llm.host_rules import judge
 from aerocast.llm.text_quality import classify
-from aerocast.llm.tool_calls import link_tool_calls
+from aerocast.llm.tool_calls import check_schema, link_tool_calls, problems
 from aerocast.llm.web_archive import read_archives, write_archives
 from tests.llm.conftest import ODD, prose
 
@@ -73,6 +74,22 @@ def test_large_archives_are_read_by_range(spark, scratch):
         spark.conf.unset(limit)
 
 
+def test_schema_keywords():
+    cases = [
+        ({"type": ["string", "null"]}, [None, "a"], [1]), ({"const": 1}, [1, 1.0], [True, 2]), ({"pattern": "^a"}, ["ab"], ["ba"]),
+        ({"minLength": 2, "maxLength": 3}, ["ab"], ["a", "abcd"]), ({"maxItems": 1}, [[1]], [[1, 2]]), ({"uniqueItems": True}, [[1, True]], [[1, 1.0]]),
+        ({"anyOf": [{"type": "string"}, {"minimum": 3}]}, ["a", 4], [2]), ({"oneOf": [{"minimum": 1}, {"minimum": 3}]}, [2], [0, 4]),
+        ({"not": {"type": "null"}}, [1, {"$ref": "c"}], [None]), ({"exclusiveMinimum": 0, "multipleOf": 0.1}, [0.3], [0, 0.25]),
+        ({"additionalProperties": {"type": "integer"}}, [{"a": 1}], [{"a": "1"}]), ({"type": "integer"}, [1, 1.0], [True, 1.5]),
+    ]
+    for schema, good, bad in cases:
+        check_schema(schema)
+        assert not any(problems(v, schema) for v in good) and all(problems(v, schema) for v in bad), schema
+    for schema in ({"contains": {}}, {"properties": {"a": {"if": {}}}}, {"type": "text"}):
+        with pytest.raises(ValueError, match="unsupported"):
+            link_tool_calls(None, None, {"tool": schema})
+
+
 def test_tool_calls(spark):
     ref = lambda c: json.dumps({"q": {"$ref": c}})
     calls = spark.createDataFrame([
