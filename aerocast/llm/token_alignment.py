@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocast.llm.encoding import MEMO_CHARS, MEMO_UNITS, Encoder, tokenizer_path
+from aerocast.llm.encoding import MEMO_CHARS, Encoder, tokenizer_path
 from aerocast.llm.frames import table, texts, written
 
 #: Pairs of token ids whose counts every task holds: the most frequent ones, never more than this.
@@ -25,6 +25,8 @@ BATCH_CHARS = 1 << 19
 #: Links are counted in steps of about this many.
 STEP_LINKS = 1 << 22
 ID_BITS = 20
+#: Units whose pieces a worker remembers.
+PIECE_UNITS = 1 << 18
 
 _ALIGNED = ("slot bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, "
             "pairs array<struct<a: int, b: int, times: bigint>>")
@@ -63,24 +65,24 @@ class PieceEncoder:
             raise ValueError("pieces hold a blank after another character")
         self.bytes = [bytes([int(p[3:5], 16)]) if self.processor.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         # An empty text gets no blank before it, so the model can't be asked for a blank alone.
-        self.blank = {" ": (np.array([self.processor.piece_to_id("▁")], dtype="<u4").tobytes(), True)}
-        self.memo: dict[str, tuple[bytes, bool]] = dict(self.blank)
+        self.blank = {" ": np.array([self.processor.piece_to_id("▁")], dtype="<u4").tobytes()}
+        self.memo: dict[str, bytes] = dict(self.blank)
 
     def encode_batch(self, texts: list[str]) -> list[bytes | None]:
         """Ids of each text, which starts with the blank that the model adds; None where they don't spell it."""
         split = [re.findall(" *[^ ]+| +", t) for t in texts]
         new = list({u for own in split for u in own if u not in self.memo})
         ids = self.processor.encode([u[1:] for u in new], num_threads=1)
-        learned = {u: (np.array(i, dtype="<u4").tobytes(), b"".join(self.bytes[k] for k in i) == u.encode()) for u, i in zip(new, ids, strict=True)}
+        learned = {u: np.array(i, dtype="<u4").tobytes() for u, i in zip(new, ids, strict=True)}
+        inexact = {u for u, i in zip(new, ids, strict=True) if b"".join(self.bytes[k] for k in i) != u.encode()}
         out = []
         for text, own in zip(texts, split, strict=True):
-            found = [learned[u] if u in learned else self.memo[u] for u in own]
-            data = b"".join(f[0] for f in found)
-            exact = all(f[1] for f in found) or b"".join(self.bytes[k] for k in np.frombuffer(data, "<u4").tolist()) == text.encode()
+            data = b"".join([learned[u] if u in learned else self.memo[u] for u in own])
+            exact = inexact.isdisjoint(own) or b"".join(self.bytes[k] for k in np.frombuffer(data, "<u4").tolist()) == text.encode()
             out.append(data if exact else None)
-        if len(self.memo) + len(learned) > MEMO_UNITS:
+        if len(self.memo) + len(learned) > PIECE_UNITS:
             self.memo = dict(self.blank)
-        self.memo.update((u, x) for u, x in learned.items() if len(u) <= MEMO_CHARS)
+        self.memo.update((u, x) for u, x in learned.items() if len(u) <= MEMO_CHARS and u not in inexact)
         return out
 
 
