@@ -202,18 +202,22 @@ def forecast_staging_load(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def load_quarantine(landing: Landing, wh: Warehouse) -> DataFrame:
-    """Stores the rejects of every successful run, replacing those of an earlier load of the run."""
+    """Stores the rejects of every successful run, replacing those of an earlier load of the run.
+
+    Each run also gets a row without a reason, so that a run loaded again without rejects replaces
+    what its earlier load left.
+    """
     ledger = pipeline.ledger_status(landing)
-    rejects = None
+    rejects = successful_runs(ledger).select("run_id")
     for source, find, tables in (
         (MONITORING, rejected_measurements, ("measurement_responses", "measurement_resends")),
         (FORECAST, rejected_forecasts, ("forecast_responses", "forecast_resends")),
     ):
         for name in tables:
             found = find(only_runs(landing.table(name), successful_runs(ledger, source)), name)
-            rejects = found if rejects is None else rejects.unionByName(found)
+            rejects = rejects.unionByName(found, allowMissingColumns=True)
     wh.stage(rejects, "staging_quarantine")
-    return wh.read("staging_quarantine", rejects.schema).select(REJECT_COLUMNS)
+    return wh.read("staging_quarantine", rejects.schema).filter("reason is not null").select(REJECT_COLUMNS)
 
 
 def staging_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -21,11 +21,12 @@ def measurement_candidates(responses: DataFrame, tz: str = LOCAL_TZ) -> DataFram
     """One row per array item of each HTTP-200 monitoring response, parsed in one pass.
 
     Station and indicator come from the request row, never from the item. `reject` names why a
-    row cannot be staged ('body' for a body that does not parse, 'measured' or 'value'), else
+    row cannot be staged ('body' for a body that is no JSON array, 'measured' or 'value'), else
     it is NULL. Copies of a response give identical candidates, which the within-run
     de-duplication collapses.
     """
-    items = F.from_json("body", schemas.MEASUREMENT_ITEMS)
+    # An object would be read as an array of one item.
+    items = F.when(F.ltrim("body").startswith("["), F.from_json("body", schemas.MEASUREMENT_ITEMS))
     one_null_item = F.array(F.lit(None).cast(schemas.MEASUREMENT_ITEMS.elementType))
     parsed = ok_responses(responses).select(
         "response_id", "run_id", "station_id", "indicator_id", items.alias("items"),
@@ -71,12 +72,17 @@ def requested_codes(hourly: str = "hourly") -> F.Column:
     return F.filter(F.transform(F.split(F.col(hourly), ","), lambda c: F.trim(c)), lambda c: c != F.lit(""))
 
 
+def _has_arrays(names: F.Column) -> F.Column:
+    """Whether the document's hourly part `h` has an array, not null, under each of the names."""
+    return F.forall(names, lambda c: F.try_element_at(F.col("h"), c).isNotNull())
+
+
 def forecast_long_rows(responses: DataFrame) -> DataFrame:
     """Unpivot each HTTP-200 forecast document into (code, time, value) rows, in one pass.
 
     For every requested code, `hourly.time` is paired position by position with `hourly[code]`,
     up to the shorter array; NULL values are kept. Unrequested codes are ignored. A document that
-    lacks a requested code (or does not parse) gives one row whose `reject` says why.
+    has no array for a requested code (or does not parse) gives one row whose `reject` says why.
     """
     parsed = ok_responses(responses).select(
         "response_id", "run_id", "station_id",
@@ -84,8 +90,8 @@ def forecast_long_rows(responses: DataFrame) -> DataFrame:
         F.from_json("body", schemas.FORECAST_BODY)["hourly"].alias("h"),
     ).withColumn(
         "reject",
-        F.when(F.col("h").isNull() | ~F.map_contains_key(F.col("h"), F.lit("time")), F.lit("body"))
-        .when(~F.forall("codes", lambda c: F.map_contains_key(F.col("h"), c)), F.lit("missing_code")),
+        F.when(F.col("h").isNull() | ~_has_arrays(F.array(F.lit("time"))), F.lit("body"))
+        .when(~_has_arrays(F.col("codes")), F.lit("missing_code")),
     )
     ok = F.col("reject").isNull()
     per_code = parsed.select(
@@ -117,13 +123,12 @@ def offered_forecast_rows(responses: DataFrame) -> DataFrame:
     """(run_id, source, n_offered): long forecast rows of each run before de-duplication.
 
     Each document contributes, per requested code, the shorter of its time and value arrays;
-    documents lacking a requested code contribute nothing. Counted per document without
+    documents without an array for a requested code contribute nothing. Counted per document without
     exploding, then copies collapse on (run, response).
     """
     h = F.from_json("body", schemas.FORECAST_BODY)["hourly"]
     per_doc = ok_responses(responses).select("run_id", "response_id", requested_codes().alias("codes"), h.alias("h"))
-    complete = F.col("h").isNotNull() & F.map_contains_key(F.col("h"), F.lit("time")) & F.forall(
-        "codes", lambda c: F.map_contains_key(F.col("h"), c))
+    complete = F.col("h").isNotNull() & _has_arrays(F.array(F.lit("time"))) & _has_arrays(F.col("codes"))
     n = F.aggregate("codes", F.lit(0).cast("bigint"),
                     lambda acc, c: acc + F.least(F.size(F.col("h")["time"]), F.size(F.col("h")[c])))
     per_response = per_doc.select("run_id", "response_id", F.when(complete, n).otherwise(F.lit(0)).alias("n")) \

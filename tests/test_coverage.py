@@ -1,11 +1,13 @@
 """Coverage of series, spells of poor air, load rejects and job parameters. All rows are made up."""
 
 import datetime as dt
+import json
 
 from aerocast.operators import coverage, quality
 from aerocast.plans import jobs
 from aerocast.plans.warehouse import Warehouse
 from aerocast.sources.landing import Landing
+from aerocast.sources.rejects import rejected_measurements
 from tests.landing_rows import SCHEMAS, T0, forecast_response, measurement_response, run, station_seven_day, write_landing
 
 DAY = dt.datetime(2026, 3, 28, 20)
@@ -56,8 +58,20 @@ def test_rejects_are_stored_once(spark, scratch):
     assert [(r.response_id, r.position, r.reason) for r in got] == [
         (10, 1, "time"), (10, 2, "time"), (10, 3, "value"), (10, 5, "value"), (12, None, "body"), (13, None, "body"),
         (15, None, "body"), (21, None, "code"), (22, None, "code"), (23, None, "body"), (24, None, "body")]
-    assert got[2].raw == '{"measured":"2026-05-31 12:00:00","value":"12d"}'
+    assert [r.raw for r in got[:4]] == [json.dumps(items[i]) for i in (1, 2, 3, 5)]
     assert [r.source_table for r in got[-4:]] == ["forecast_responses"] + ["forecast_resends"] * 3
+    mended = write_landing(spark, f"{scratch}/mended", run_events=run(1, "monitoring", "success", 1),
+                           measurement_responses=[measurement_response(10, 1, 7, 6, items[:1])])
+    left = jobs.load_quarantine(Landing(spark, mended), wh).collect()
+    assert {r.run_id for r in left} == {2}
+
+
+def test_rejected_text_is_as_landed(spark):
+    items = ['{ "value":"n/a", "measured" : "2026-05-31 12:00:00" }', "null", '{"value": 3.50, "note": "a ] \\"} ,"}', '{"m": [1, {"x": "{"}], "value":1e2}']
+    body = ' [ {"measured":"2026-05-31 12:00:00","value":3.50} ,' + " ,\n ".join(items) + " ]"
+    rows = spark.createDataFrame([(1, 1, 7, 6, T0, "p", 200, None, body)], SCHEMAS["measurement_responses"])
+    got = rejected_measurements(rows, "measurement_responses").orderBy("position").collect()
+    assert [(r.position, r.reason, r.raw) for r in got] == [(i + 1, "time" if i else "value", x) for i, x in enumerate(items)]
 
 
 def test_check_round_agrees_with_single_checks(spark):
