@@ -103,16 +103,21 @@ def check_round(fact: DataFrame, indicators: DataFrame, as_of: dt.datetime | str
         F.count("*").alias("n"), F.count("value").alias("n_values"),
         F.count_if(F.col("value") < F.lit(0.0)).alias("n_negative"))
     totals = per_key.join(_known_indicators(indicators), "indicator_id", "left").agg(
-        _total(F.col("n")).alias("rows"), _total(F.col("n_values")).alias("n_values"),
+        _total(F.col("n")).alias("n_rows"), _total(F.col("n_values")).alias("n_values"),
         _total(F.col("n_negative")).alias("n_negative"),
-        _total(F.when(F.col("n") > 1, F.col("n"))).alias("repeated"),
-        _total(F.when(F.col("_known").isNull(), F.col("n"))).alias("unknown"),
-        _newest_measured().alias("latest"))
+        _total(F.when(F.col("n") > 1, F.col("n"))).alias("n_repeated"),
+        _total(F.when(F.col("_known").isNull(), F.col("n"))).alias("n_unknown_indicator"),
+        _newest_measured().alias("latest_measured"))
+    return results_of_totals(totals, as_of)
+
+
+def results_of_totals(totals: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """The four check results from one row of counts, with `ordinal` 1 to 4."""
     results = [
         _no_negative_values(F.col("n_values"), F.col("n_negative")),
-        _pk_unique(F.col("rows"), F.col("repeated")),
-        _indicators_have_dim(F.col("rows"), F.col("unknown")),
-        _measurements_recent(F.col("latest"), as_of, FRESHNESS_HOURS),
+        _pk_unique(F.col("n_rows"), F.col("n_repeated")),
+        _indicators_have_dim(F.col("n_rows"), F.col("n_unknown_indicator")),
+        _measurements_recent(F.col("latest_measured"), as_of, FRESHNESS_HOURS),
     ]
     rows = F.array(*[F.struct(*r, F.lit(i).alias("ordinal")) for i, r in enumerate(results, start=1)])
     return totals.select(F.explode(rows).alias("r")).select("r.*")

@@ -45,19 +45,19 @@ PREVIEW_ROWS = 20
 REQUEST_DAYS = 7
 
 
-def _landing(spark: SparkSession, landing_dir: str) -> Landing:
+def open_landing(spark: SparkSession, landing_dir: str) -> Landing:
     configure(spark)
     return Landing(spark, landing_dir)
 
 
-def _warehouse(spark: SparkSession, name: str) -> Warehouse:
+def open_warehouse(spark: SparkSession, name: str) -> Warehouse:
     return Warehouse(spark, job_folder(spark, name))
 
 
 # Fact analytics --------------------------------------------------------------------------
 
 def comparison(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return pipeline.pairs_frame(_landing(spark, landing_dir))
+    return pipeline.pairs_frame(open_landing(spark, landing_dir))
 
 
 def comparison_with_levels(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -95,12 +95,12 @@ def station_scorecard_period(spark: SparkSession, landing_dir: str, start: dt.da
 
 
 def local_date_range(spark: SparkSession, landing_dir: str, start: dt.date = RANGE_START, end: dt.date = RANGE_END) -> DataFrame:
-    fact = pipeline.fact_frame(_landing(spark, landing_dir))
+    fact = pipeline.fact_frame(open_landing(spark, landing_dir))
     return compare.local_date_range(fact, start, end)
 
 
 def pollutant_index(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return index.pollutant_index(pipeline.fact_frame(_landing(spark, landing_dir)))
+    return index.pollutant_index(pipeline.fact_frame(open_landing(spark, landing_dir)))
 
 
 def overall_index(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -112,20 +112,20 @@ def index_match(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def index_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
-    landing = _landing(spark, landing_dir)
+    landing = open_landing(spark, landing_dir)
     overall = index.overall_index(index.pollutant_index(pipeline.fact_frame(landing)))
     return index.index_kpis(pipeline.stations(landing), overall, index.index_match(overall))
 
 
 def index_kpis_period(spark: SparkSession, landing_dir: str, start: dt.date = KPI_START, end: dt.date = KPI_END) -> DataFrame:
     """Index KPIs per station over a local date range."""
-    landing = _landing(spark, landing_dir)
+    landing = open_landing(spark, landing_dir)
     overall = index.overall_index(index.pollutant_index(pipeline.fact_frame(landing)))
     return index.index_kpis_period(pipeline.stations(landing), overall, start, end)
 
 
 def hour_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return coverage.hour_coverage(pipeline.fact_frame(_landing(spark, landing_dir)))
+    return coverage.hour_coverage(pipeline.fact_frame(open_landing(spark, landing_dir)))
 
 
 def poor_air_episodes(spark: SparkSession, landing_dir: str, min_level: int = coverage.POOR_LEVEL) -> DataFrame:
@@ -145,7 +145,7 @@ def observed_boundaries(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _pairs_and_boundaries(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, DataFrame]:
-    fact = pipeline.fact_frame(_landing(spark, landing_dir))
+    fact = pipeline.fact_frame(open_landing(spark, landing_dir))
     pairs = compare.comparison(fact)
     bounds = index.observed_boundaries(index.observed_level_bounds(index.pollutant_index(fact)))
     return pairs, bounds
@@ -175,8 +175,8 @@ def serving_slice(spark: SparkSession, landing_dir: str, station_id: int = SLICE
 
 def run_ledger(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The ledger folded from an append-only copy of the events, registered as a view."""
-    landing = _landing(spark, landing_dir)
-    wh = _warehouse(spark, "run_ledger")
+    landing = open_landing(spark, landing_dir)
+    wh = open_warehouse(spark, "run_ledger")
     refresh.append_new_events(wh, landing.run_events())
     ledger = fold_run_ledger(wh.read("run_events"), pipeline.offered_rows(landing))
     ledger.createOrReplaceTempView("run_ledger")
@@ -184,8 +184,8 @@ def run_ledger(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def measurement_staging_load(spark: SparkSession, landing_dir: str) -> DataFrame:
-    landing = _landing(spark, landing_dir)
-    wh = _warehouse(spark, "measurement_staging_load")
+    landing = open_landing(spark, landing_dir)
+    wh = open_warehouse(spark, "measurement_staging_load")
     staged, bad = pipeline.staged_measurements(landing, materialize=wh.materialize)
     wh.stage(staged, refresh.STAGED_MEASUREMENTS)
     wh.append(bad, refresh.QUARANTINE_MEASUREMENTS)
@@ -193,8 +193,8 @@ def measurement_staging_load(spark: SparkSession, landing_dir: str) -> DataFrame
 
 
 def forecast_staging_load(spark: SparkSession, landing_dir: str) -> DataFrame:
-    landing = _landing(spark, landing_dir)
-    wh = _warehouse(spark, "forecast_staging_load")
+    landing = open_landing(spark, landing_dir)
+    wh = open_warehouse(spark, "forecast_staging_load")
     staged, bad = pipeline.staged_forecasts(landing, materialize=wh.materialize)
     wh.stage(staged, refresh.STAGED_FORECASTS)
     wh.append(bad, refresh.QUARANTINE_FORECASTS)
@@ -222,11 +222,11 @@ def load_quarantine(landing: Landing, wh: Warehouse) -> DataFrame:
 
 def staging_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The items and documents that the staging loads rejected, repeated requests included."""
-    return load_quarantine(_landing(spark, landing_dir), _warehouse(spark, "staging_quarantine"))
+    return load_quarantine(open_landing(spark, landing_dir), open_warehouse(spark, "staging_quarantine"))
 
 
 def latest_successful_batch(spark: SparkSession, landing_dir: str) -> DataFrame:
-    landing = _landing(spark, landing_dir)
+    landing = open_landing(spark, landing_dir)
     ledger = pipeline.ledger_status(landing)
     newest = latest_successful_run(ledger, "monitoring").withColumn("source", F.lit("monitoring")) \
         .withColumn("status", F.lit("success"))
@@ -235,26 +235,26 @@ def latest_successful_batch(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def fact_rebuild(spark: SparkSession, landing_dir: str) -> DataFrame:
-    landing = _landing(spark, landing_dir)
-    return refresh.fact_rebuild(spark, landing, _warehouse(spark, "fact_rebuild"))
+    landing = open_landing(spark, landing_dir)
+    return refresh.fact_rebuild(spark, landing, open_warehouse(spark, "fact_rebuild"))
 
 
 def fact_refresh(spark: SparkSession, landing_dir: str, as_of: str = AS_OF) -> DataFrame:
-    landing = _landing(spark, landing_dir)
-    return refresh.fact_refresh(spark, landing, _warehouse(spark, "fact_refresh"), as_of)
+    landing = open_landing(spark, landing_dir)
+    return refresh.fact_refresh(spark, landing, open_warehouse(spark, "fact_refresh"), as_of)
 
 
 def incremental_refresh(spark: SparkSession, landing_dir: str, as_of: str = AS_OF) -> DataFrame:
-    landing = _landing(spark, landing_dir)
-    wh = _warehouse(spark, "incremental_refresh")
+    landing = open_landing(spark, landing_dir)
+    wh = open_warehouse(spark, "incremental_refresh")
     query = start_incremental_refresh(spark, landing, wh, pipeline.indicators(landing), as_of)
     query.awaitTermination()
     return wh.fact()
 
 
 def staging_stream_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
-    landing = _landing(spark, landing_dir)
-    wh = _warehouse(spark, "staging_stream_ingest")
+    landing = open_landing(spark, landing_dir)
+    wh = open_warehouse(spark, "staging_stream_ingest")
     resp, events = start_staging_ingest(spark, landing, wh)
     resp.awaitTermination()
     events.awaitTermination()
@@ -265,52 +265,52 @@ def staging_stream_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def station_dimension_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
-    landing = _landing(spark, landing_dir)
-    wh = _warehouse(spark, "station_dimension_refresh")
+    landing = open_landing(spark, landing_dir)
+    wh = open_warehouse(spark, "station_dimension_refresh")
     wh.append(station_quarantine(landing.station_docs()), "quarantine_station_features")
     return wh.overwrite(pipeline.stations(landing), "dim_station")
 
 
 def indicator_dimension_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
-    landing = _landing(spark, landing_dir)
-    return _warehouse(spark, "indicator_dimension_refresh").overwrite(pipeline.indicators(landing), "dim_indicator")
+    landing = open_landing(spark, landing_dir)
+    return open_warehouse(spark, "indicator_dimension_refresh").overwrite(pipeline.indicators(landing), "dim_indicator")
 
 
 def monitoring_request_plan(spark: SparkSession, landing_dir: str, as_of: str = AS_OF,
                             days: int = REQUEST_DAYS) -> DataFrame:
-    landing = _landing(spark, landing_dir)
+    landing = open_landing(spark, landing_dir)
     return monitoring_requests(pipeline.stations(landing), as_of, days)
 
 
 def forecast_request_plan(spark: SparkSession, landing_dir: str, as_of: str = AS_OF,
                           days: int = REQUEST_DAYS) -> DataFrame:
-    landing = _landing(spark, landing_dir)
+    landing = open_landing(spark, landing_dir)
     return forecast_requests(pipeline.stations(landing), pipeline.indicators(landing), as_of, days)
 
 
 # Quality ---------------------------------------------------------------------------------
 
 def fact_no_negative_values(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return quality.fact_no_negative_values(_landing(spark, landing_dir).prior_fact())
+    return quality.fact_no_negative_values(open_landing(spark, landing_dir).prior_fact())
 
 
 def fact_pk_unique(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return quality.fact_pk_unique(_landing(spark, landing_dir).prior_fact())
+    return quality.fact_pk_unique(open_landing(spark, landing_dir).prior_fact())
 
 
 def fact_indicators_have_dim(spark: SparkSession, landing_dir: str) -> DataFrame:
-    landing = _landing(spark, landing_dir)
+    landing = open_landing(spark, landing_dir)
     return quality.fact_indicators_have_dim(landing.prior_fact(), pipeline.indicators(landing))
 
 
 def fact_measurements_recent(spark: SparkSession, landing_dir: str, as_of: str = FRESHNESS_AS_OF) -> DataFrame:
-    return quality.fact_measurements_recent(_landing(spark, landing_dir).prior_fact(), as_of)
+    return quality.fact_measurements_recent(open_landing(spark, landing_dir).prior_fact(), as_of)
 
 
 def quality_check_round(spark: SparkSession, landing_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The four checks on the rebuilt fact, appended to the history; returns the four rows."""
-    landing = _landing(spark, landing_dir)
-    wh = _warehouse(spark, "quality_check_round")
+    landing = open_landing(spark, landing_dir)
+    wh = open_warehouse(spark, "quality_check_round")
     fact = refresh.fact_rebuild(spark, landing, wh)
     results = quality.check_round(fact, pipeline.indicators(landing), as_of)
     results = wh.overwrite(results, "_scratch/check_round")
@@ -319,15 +319,15 @@ def quality_check_round(spark: SparkSession, landing_dir: str, as_of: str = AS_O
 
 
 def check_history_append(spark: SparkSession, landing_dir: str, as_of: str = AS_OF) -> DataFrame:
-    landing = _landing(spark, landing_dir)
-    wh = _warehouse(spark, "check_history_append")
+    landing = open_landing(spark, landing_dir)
+    wh = open_warehouse(spark, "check_history_append")
     fact = pipeline.fact_frame(landing)
     results = wh.overwrite(quality.check_round(fact, pipeline.indicators(landing), as_of), "_scratch/check_round")
     return refresh.append_checks(wh, landing.check_history(), results, as_of, "append")
 
 
 def latest_quality_results(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return quality.latest_quality_results(_landing(spark, landing_dir).check_history())
+    return quality.latest_quality_results(open_landing(spark, landing_dir).check_history())
 
 
 def quality_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -335,7 +335,7 @@ def quality_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
-    landing = _landing(spark, landing_dir)
+    landing = open_landing(spark, landing_dir)
     return quality.constraint_violations(landing.prior_fact(), pipeline.indicators(landing),
                                          pipeline.stations(landing))
 
@@ -343,8 +343,8 @@ def constraint_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
 # Catalogue -------------------------------------------------------------------------------
 
 def csv_catalog_round_trip(spark: SparkSession, landing_dir: str) -> DataFrame:
-    landing = _landing(spark, landing_dir)
-    wh = _warehouse(spark, "csv_catalog_round_trip")
+    landing = open_landing(spark, landing_dir)
+    wh = open_warehouse(spark, "csv_catalog_round_trip")
     cat = landing.station_catalog()
     path = wh.path("station_catalog_csv")
     columns = files.csv_export(cat, path)
@@ -353,35 +353,35 @@ def csv_catalog_round_trip(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def station_coordinates(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return catalog.station_coordinates(_landing(spark, landing_dir).station_catalog())
+    return catalog.station_coordinates(open_landing(spark, landing_dir).station_catalog())
 
 
 def indicator_ids_parse(spark: SparkSession, landing_dir: str) -> DataFrame:
-    landing = _landing(spark, landing_dir)
+    landing = open_landing(spark, landing_dir)
     parsed = catalog.indicator_ids_parse(landing.station_catalog())
-    wh = _warehouse(spark, "indicator_ids_parse")
+    wh = open_warehouse(spark, "indicator_ids_parse")
     wh.append(parsed.filter(~F.col("valid")), "quarantine_indicator_lists")
     return parsed.filter("valid").select("station_id", "indicator_ids")
 
 
 def station_indicator_pairs(spark: SparkSession, landing_dir: str) -> DataFrame:
-    parsed = catalog.indicator_ids_parse(_landing(spark, landing_dir).station_catalog())
+    parsed = catalog.indicator_ids_parse(open_landing(spark, landing_dir).station_catalog())
     return catalog.station_indicator_pairs(parsed)
 
 
 def station_type_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return catalog.station_type_counts(_landing(spark, landing_dir).station_catalog())
+    return catalog.station_type_counts(open_landing(spark, landing_dir).station_catalog())
 
 
 def indicator_distinct_count(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return catalog.indicator_distinct_count(indicator_records(_landing(spark, landing_dir).indicator_docs()))
+    return catalog.indicator_distinct_count(indicator_records(open_landing(spark, landing_dir).indicator_docs()))
 
 
 def indicator_catalog_flatten(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The newest catalogue snapshot as flat records; the raw document and a CSV export with
     its column list are written alongside."""
-    landing = _landing(spark, landing_dir)
-    wh = _warehouse(spark, "indicator_catalog_flatten")
+    landing = open_landing(spark, landing_dir)
+    wh = open_warehouse(spark, "indicator_catalog_flatten")
     newest = latest_document(landing.indicator_docs())
     files.raw_json_archive(newest, wh.path("indicator_catalog_raw"))
     flat = indicator_records(newest).select(
@@ -394,16 +394,16 @@ def indicator_catalog_flatten(spark: SparkSession, landing_dir: str) -> DataFram
 
 
 def table_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return catalog.table_profile(_landing(spark, landing_dir).measurement_responses())
+    return catalog.table_profile(open_landing(spark, landing_dir).measurement_responses())
 
 
 def dimension_labels(spark: SparkSession, landing_dir: str) -> DataFrame:
-    landing = _landing(spark, landing_dir)
+    landing = open_landing(spark, landing_dir)
     return catalog.dimension_labels(pipeline.stations(landing), pipeline.indicators(landing))
 
 
 def preview(spark: SparkSession, landing_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
-    return catalog.preview(pipeline.stations(_landing(spark, landing_dir)), n, "station_id")
+    return catalog.preview(pipeline.stations(open_landing(spark, landing_dir)), n, "station_id")
 
 
 def _catalog_stations(landing: Landing) -> DataFrame:
@@ -414,7 +414,7 @@ def _catalog_stations(landing: Landing) -> DataFrame:
 
 
 def responses_with_errors(spark: SparkSession, landing_dir: str) -> DataFrame:
-    landing = _landing(spark, landing_dir)
+    landing = open_landing(spark, landing_dir)
     return swept_readings(landing.measurement_responses(), _catalog_stations(landing))
 
 
@@ -431,7 +431,7 @@ def latest_hour_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def station_latest_snapshot(spark: SparkSession, landing_dir: str, airviro_code: str = SNAPSHOT_STATION) -> DataFrame:
-    landing = _landing(spark, landing_dir)
+    landing = open_landing(spark, landing_dir)
     latest = catalog.latest_hour_rows(clean_series(spark, landing_dir))
     return catalog.station_latest_snapshot(latest, _catalog_stations(landing), pipeline.indicators(landing),
                                            airviro_code)
@@ -443,7 +443,7 @@ def fact_partition_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     Shows what each refresh rewrote. Rows without a run id form a group of their own; the finish
     time is null for runs that the ledger does not hold.
     """
-    landing = _landing(spark, landing_dir)
+    landing = open_landing(spark, landing_dir)
     counts = pipeline.fact_frame(landing).groupBy(
         F.to_date("ts_hour").alias("ts_date"), "observation_type", "source_run_id").agg(F.count("*").alias("n_rows"))
     finished = pipeline.ledger_status(landing).select(

@@ -9,9 +9,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocast.operators import compare, index, quality
+from aerocast.operators import compare, index, quality, totals
 from aerocast.operators.ledger import newest_successful_runs, only_runs
 from aerocast.plans import pipeline
+from aerocast.plans.upkeep import renew_check_counts
 from aerocast.plans.warehouse import Warehouse
 from aerocast.sources.landing import Landing
 
@@ -45,12 +46,12 @@ def fact_rebuild(spark: SparkSession, landing: Landing, wh: Warehouse) -> DataFr
     return wh.upsert_fact(m, f)
 
 
-def register_views(spark: SparkSession, fact: DataFrame, prefix: str = "") -> dict[str, DataFrame]:
-    """The six analytical views over a fact, as temporary views."""
+def analytical_views(fact: DataFrame) -> dict[str, DataFrame]:
+    """The six analytical views over a fact, by name."""
     pairs = compare.comparison(fact)
     indexed = index.pollutant_index(fact)
     overall = index.overall_index(indexed)
-    views = {
+    return {
         "comparison": pairs,
         "pollutant_index": indexed,
         "overall_index": overall,
@@ -58,6 +59,11 @@ def register_views(spark: SparkSession, fact: DataFrame, prefix: str = "") -> di
         "hourly_error": compare.hourly_error(pairs),
         "index_match": index.index_match(overall),
     }
+
+
+def register_views(spark: SparkSession, fact: DataFrame, prefix: str = "") -> dict[str, DataFrame]:
+    """The six analytical views over a fact, as temporary views."""
+    views = analytical_views(fact)
     for name, df in views.items():
         df.createOrReplaceTempView(f"{prefix}{name}")
     return views
@@ -120,6 +126,6 @@ def fact_refresh(spark: SparkSession, landing: Landing, wh: Warehouse, as_of: dt
         wh.write_fact(landing.prior_fact())
     fact = wh.upsert_fact(sm, sf)
     register_views(spark, fact)
-    results = quality.check_round(fact, indicators, as_of)
+    results = totals.check_results(totals.check_totals(renew_check_counts(wh), indicators), as_of)
     append_checks(wh, landing.check_history(), results, as_of, f"refresh-{re.sub('[^0-9]', '', str(as_of))}")
     return fact

@@ -105,8 +105,17 @@ class Warehouse:
         self.overwrite(merged.withColumn(FACT_PARTITION, F.to_date("ts_hour")), "fact", [FACT_PARTITION])
         return self.fact()
 
+    def written_dates(self) -> DataFrame:
+        """ts_date: the dates that the last upsert wrote."""
+        return self.read("written_dates", StructType([StructField(FACT_PARTITION, DateType())]))
+
+    def fact_of_written_dates(self) -> DataFrame:
+        """The fact of these dates; no other date is read. A calendar has few dates, so they are named in the filter."""
+        dates = [r[FACT_PARTITION] for r in self.written_dates().collect()]
+        return self.read("fact", STORED_FACT).filter(F.col(FACT_PARTITION).isin(dates)).select(FACT_COLUMNS)
+
     def upsert_fact(self, staged_measured: DataFrame | None, staged_forecast: DataFrame | None) -> DataFrame:
-        """Apply staged rows to the stored fact, rewriting only the touched dates."""
+        """Apply staged rows to the stored fact, rewriting only the touched dates (see `written_dates`)."""
         parts = []
         if staged_measured is not None:
             parts.append(measured_candidates(staged_measured))
@@ -118,7 +127,7 @@ class Warehouse:
         for p in parts[1:]:
             incoming = incoming.unionByName(p)
         incoming = incoming.withColumn(FACT_PARTITION, F.to_date("ts_hour"))
-        touched = incoming.select(FACT_PARTITION).distinct()
+        touched = self.overwrite(incoming.select(FACT_PARTITION).distinct().coalesce(1), "written_dates")
         # The first and last touched date bound the partitions that are read at all.
         first, last = (touched.agg(end(FACT_PARTITION)).scalar() for end in (F.min, F.max))
         stored = self.read("fact", STORED_FACT).filter(F.col(FACT_PARTITION).between(first, last)) \

@@ -2,7 +2,7 @@
 
 Each micro-batch takes the success finish events it holds, drops runs already applied, stages
 those runs from the landed responses and merges them into the fact (touched dates only), then
-reruns the checks. Corrections of any age are accepted, so there is no watermark: the fact
+renews the check counts and daily accuracy of these dates and records the check results. Corrections of any age are accepted, so there is no watermark: the fact
 table itself is the state, and its precedence rule (highest run wins) makes a late older run
 harmless and a retried batch idempotent. Progress is kept in the stream checkpoint and in the
 `applied_runs` table, which is written last in each batch.
@@ -15,9 +15,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocast.operators import quality
+from aerocast.operators import totals
 from aerocast.operators.staging import forecast_staging, measurement_staging
 from aerocast.plans.refresh import STAGED_FORECASTS, STAGED_MEASUREMENTS, append_checks
+from aerocast.plans.upkeep import renew_accuracy, renew_check_counts
 from aerocast.plans.warehouse import Warehouse
 from aerocast.scale import FORECAST, MONITORING
 from aerocast.sources.landing import Landing
@@ -44,9 +45,10 @@ def _apply_batch(landing: Landing, wh: Warehouse, indicators: DataFrame, as_of,
     ids = runs.filter(F.col("status") == F.lit("success")).select("run_id")
     sm = wh.staged(STAGED_MEASUREMENTS).join(ids, "run_id", "left_semi") if wh.exists(STAGED_MEASUREMENTS) else None
     sf = wh.staged(STAGED_FORECASTS).join(ids, "run_id", "left_semi") if wh.exists(STAGED_FORECASTS) else None
-    fact = wh.upsert_fact(sm, sf)
-    append_checks(wh, landing.check_history(), quality.check_round(fact, indicators, as_of), as_of,
-                  f"stream-{batch_id}")
+    wh.upsert_fact(sm, sf)
+    results = totals.check_results(totals.check_totals(renew_check_counts(wh), indicators), as_of)
+    append_checks(wh, landing.check_history(), results, as_of, f"stream-{batch_id}")
+    renew_accuracy(wh)
     wh.append(runs.select("run_id", "source", F.lit(batch_id).cast("bigint").alias("batch_id")), "applied_runs")
 
 
