@@ -80,10 +80,14 @@ def table_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def clean_readings(coerced: DataFrame) -> DataFrame:
+    """Readings with both a time and a value."""
+    return coerced.filter(F.col("measured_local").isNotNull() & F.col("value").isNotNull())
+
+
 def clean_series(coerced: DataFrame) -> DataFrame:
-    """Readings with both a time and a value, in time order."""
-    return (coerced.filter(F.col("measured_local").isNotNull() & F.col("value").isNotNull())
-            .orderBy("measured_local", "response_id", "position"))
+    """Clean readings in time order."""
+    return clean_readings(coerced).orderBy("measured_local", "response_id", "position")
 
 
 def latest_hour_rows(clean: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ boundaries, threshold crossings and level segments."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerocast.functions.levels import level_color, level_from_boundaries, level_label, level_name, level_on_scale
@@ -137,29 +137,16 @@ def _crossing_points(series: DataFrame) -> DataFrame:
     )
     running = Window.partitionBy(*SERIES).orderBy("ts_hour").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("_start", (F.sum("_n_points").over(running) - F.col("_n_points")).cast("int"))
-    originals = rows.select(
-        *SERIES, F.col("_start").alias("seq"), F.col("_t1").alias("t_us"), "value",
-        F.lit(False).alias("is_crossing"), "boundaries",
-    )
-    crossings = rows.filter(F.size("_cross") > 0).select(
-        *SERIES, "_start", "_t1", "_t2", "value", "_y2", "boundaries",
-        F.posexplode("_cross").alias("_j", "_b"),
-    )
-    t_cross = (F.col("_t1") + F.floor(
-        (F.col("_t2") - F.col("_t1")).cast("double") * (F.col("_b") - F.col("value")) / (F.col("_y2") - F.col("value"))
-    )).cast("bigint")
-    side = F.explode(F.array(
-        F.struct(F.lit(1).alias("k"), (F.col("_b") - F.lit(CROSSING_EPS)).alias("v")),
-        F.struct(F.lit(2).alias("k"), (F.col("_b") + F.lit(CROSSING_EPS)).alias("v")),
-    ))
-    crossings = crossings.select(
-        *SERIES, "_start", "_j", t_cross.alias("t_us"), "boundaries", side.alias("_s"),
-    ).select(
-        *SERIES,
-        (F.col("_start") + F.lit(2) * F.col("_j") + F.col("_s.k")).cast("int").alias("seq"),
-        "t_us", F.col("_s.v").alias("value"), F.lit(True).alias("is_crossing"), "boundaries",
-    )
-    return originals.unionByName(crossings)
+    def point(seq: Column, t_us: Column, value: Column, is_crossing: bool) -> Column:
+        return F.struct(seq.cast("int").alias("seq"), t_us.cast("bigint").alias("t_us"), value.alias("value"), F.lit(is_crossing).alias("is_crossing"))
+
+    def crossing(b: Column, j: Column) -> Column:
+        t = t1 + F.floor((t2 - t1).cast("double") * (b - y1) / (y2 - y1))
+        seq = F.col("_start") + F.lit(2) * j
+        return F.array(point(seq + 1, t, b - F.lit(CROSSING_EPS), True), point(seq + 2, t, b + F.lit(CROSSING_EPS), True))
+
+    points = F.concat(F.array(point(F.col("_start"), t1, y1, False)), F.flatten(F.transform("_cross", crossing)))
+    return rows.select(*SERIES, "boundaries", F.inline(points))
 
 
 def measured_series(pairs: DataFrame, boundaries: DataFrame) -> DataFrame:

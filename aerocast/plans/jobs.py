@@ -113,7 +113,8 @@ def index_match(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def index_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
     landing = open_landing(spark, landing_dir)
-    overall = index.overall_index(index.pollutant_index(pipeline.fact_frame(landing)))
+    overall = open_warehouse(spark, "index_kpis").materialize(
+        index.overall_index(index.pollutant_index(pipeline.fact_frame(landing))))
     return index.index_kpis(pipeline.stations(landing), overall, index.index_match(overall))
 
 
@@ -144,8 +145,13 @@ def observed_boundaries(spark: SparkSession, landing_dir: str) -> DataFrame:
     return index.observed_boundaries(observed_level_bounds(spark, landing_dir))
 
 
+def stored_fact(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The rebuilt fact, written once for jobs that read it more than once."""
+    return open_warehouse(spark, "stored_fact").materialize(pipeline.fact_frame(open_landing(spark, landing_dir)))
+
+
 def _pairs_and_boundaries(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, DataFrame]:
-    fact = pipeline.fact_frame(open_landing(spark, landing_dir))
+    fact = stored_fact(spark, landing_dir)
     pairs = compare.comparison(fact)
     bounds = index.observed_boundaries(index.observed_level_bounds(index.pollutant_index(fact)))
     return pairs, bounds
@@ -427,12 +433,13 @@ def clean_series(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def latest_hour_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return catalog.latest_hour_rows(clean_series(spark, landing_dir))
+    clean = open_warehouse(spark, "latest_hour_rows").materialize(catalog.clean_readings(lenient_coerce(spark, landing_dir)))
+    return catalog.latest_hour_rows(clean)
 
 
 def station_latest_snapshot(spark: SparkSession, landing_dir: str, airviro_code: str = SNAPSHOT_STATION) -> DataFrame:
     landing = open_landing(spark, landing_dir)
-    latest = catalog.latest_hour_rows(clean_series(spark, landing_dir))
+    latest = latest_hour_rows(spark, landing_dir)
     return catalog.station_latest_snapshot(latest, _catalog_stations(landing), pipeline.indicators(landing),
                                            airviro_code)
 

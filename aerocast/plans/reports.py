@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerocast.operators import changes, totals, trends
 from aerocast.operators import lineage as lineage_of
 from aerocast.plans import gate, pipeline, publish, refresh, upkeep
-from aerocast.plans.jobs import AS_OF, SLICE_INDICATOR, SLICE_STATION, open_landing, open_warehouse
+from aerocast.plans.jobs import AS_OF, SLICE_INDICATOR, SLICE_STATION, open_landing, open_warehouse, stored_fact
 from aerocast.scale import FORECAST, MONITORING
 from aerocast.sources import files
 from aerocast.sources.flatten import flatten_documents
@@ -128,8 +128,7 @@ def corrected_forecast(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def outlier_impact(spark: SparkSession, landing_dir: str, k: float = 1.5) -> DataFrame:
     """Extreme measurements per series, and the forecast error with and without them."""
-    wh = open_warehouse(spark, "outlier_impact")
-    return trends.outlier_impact(wh.materialize(pipeline.fact_frame(open_landing(spark, landing_dir))), k)
+    return trends.outlier_impact(stored_fact(spark, landing_dir), k)
 
 
 def measurement_revisions(spark: SparkSession, landing_dir: str) -> DataFrame:
