@@ -157,22 +157,38 @@ def _serialise(schemas: dict[str, dict]):
 def _levels(calls: DataFrame) -> DataFrame:
     """The level of each call: 0 without references to other calls, else one over the highest of those.
 
-    Each round settles the calls whose references are all settled, so there are as many rounds as
-    levels. Calls that wait for each other are never settled and have no row.
+    A call that waits for one call only is at least at its floor, and so many levels over that call. Each
+    round lets all who wait for such a call wait for the next one instead, so a chain shortens by half;
+    calls that wait for several go on when all but one of these are settled. Calls in a circle, and calls
+    that wait for them, have no row.
     """
-    wanted = calls.select(*_ID, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(_REFERENCE)))).alias("wanted"))
-    known = calls.select("conv_id", F.col("call_id").alias("wanted"))
-    waits = written(wanted.join(known, ["conv_id", "wanted"], "left_semi"), "references")
-    settled = written(calls.select(*_ID).join(waits, _ID, "left_anti"), "settled")
-    level, all_levels = 0, settled.withColumn("level", F.lit(0))
-    while not waits.isEmpty() and not settled.isEmpty():
-        ready = settled.select("conv_id", F.col("call_id").alias("wanted"))
-        freed = waits.join(ready, ["conv_id", "wanted"], "left_semi").select(*_ID).distinct()
-        rest = written(waits.join(ready, ["conv_id", "wanted"], "left_anti"), "references")
-        settled = written(freed.join(rest, _ID, "left_anti"), "settled")
-        waits, level = rest, level + 1
-        all_levels = all_levels.union(settled.withColumn("level", F.lit(level)))
-    return all_levels
+    n_calls = calls.count()
+    wanted = F.array_distinct(F.regexp_extract_all("arguments", F.lit(_REFERENCE)))
+    one = F.lit(1).cast("bigint")
+    nodes = written(calls.select(
+        *_ID, (one - 1).alias("floor"), F.transform(wanted, lambda w: F.struct(w.alias("wanted"), one.alias("over"))).alias("waits"),
+        F.lit(False).alias("circular")), "levels")
+    before = None
+    while True:
+        left = nodes.select(F.explode("waits").alias("w")).agg(F.count("*"), F.sum("w.over")).first()
+        if not left[0] or left == before:
+            break
+        before = left
+        goal = nodes.select("conv_id", F.col("call_id").alias("wanted"), F.struct(
+            F.col("floor"), F.size("waits").alias("n"), F.get("waits", F.lit(0)).alias("next"), F.col("circular")).alias("goal"))
+        waiting = nodes.filter(F.size("waits") > 0)
+        found = waiting.select(*_ID, "floor", F.inline("waits")).join(goal, ["conv_id", "wanted"], "left")
+        moved = F.when(F.col("goal.n") == 1, F.struct(F.col("goal.next.wanted").alias("wanted"), (F.col("over") + F.col("goal.next.over")).alias("over"))) \
+            .when(F.col("goal.n") > 1, F.struct("wanted", "over"))
+        circle = F.col("goal.circular") | (F.col("moved.wanted") == F.col("call_id")) | (F.col("moved.over") > n_calls)
+        steps = found.withColumn("moved", moved).groupBy(*_ID).agg(
+            F.greatest(F.max("floor"), F.max(F.col("over") + F.col("goal.floor"))).alias("floor"),
+            F.array_sort(F.collect_list("moved")).alias("waits"), F.coalesce(F.max(circle), F.lit(False)).alias("circular"))
+        # Of several ways to the same call, the longest counts: the last one in order.
+        last = F.filter("waits", lambda w, i: ~F.coalesce(F.get("waits", i + 1)["wanted"] == w["wanted"], F.lit(False)))
+        steps = steps.withColumn("waits", F.when(F.col("circular"), F.array().cast(nodes.schema["waits"].dataType)).otherwise(last))
+        nodes = written(nodes.filter(F.size("waits") == 0).unionByName(steps), "levels")
+    return nodes.filter(~F.col("circular") & (F.size("waits") == 0)).select(*_ID, F.col("floor").cast("int").alias("level"))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
