@@ -22,7 +22,7 @@ ESCAPE = (1 << 20) - 1
 BLOCK_IDS = 1 << 16
 _BITS = np.frexp(np.arange(ESCAPE + 1, dtype=np.float64))[1].astype(np.uint8)  # bits that a value needs
 
-BLOCK_SCHEMA = "part int, block int, doc_ids array<bigint>, lengths array<int>, words binary, escapes binary"
+BLOCK_SCHEMA = "part int, block int, start bigint, n_ids bigint, doc_ids array<bigint>, lengths array<int>, words binary, escapes binary"
 
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes]:
@@ -40,22 +40,24 @@ def pack(ids: np.ndarray) -> tuple[bytes, bytes]:
         np.maximum(wide[:-span], widest[span][span:], out=wide[:-span])
         span *= 2
         widest[span] = wide
-    selector = np.full(n, len(COUNTS) - 1, dtype=np.uint8)
-    for code in range(len(COUNTS) - 1, -1, -1):
-        count = int(COUNTS[code])
+    # Ids that fit a word of many also fit every word of fewer: the selector is the number of words too full.
+    selector = np.zeros(n, dtype=np.uint8)
+    for count, width in zip(COUNTS[:-1].tolist(), WIDTHS[:-1].tolist(), strict=True):
         span = 1 << (count.bit_length() - 1)
-        selector[np.maximum(widest[span][:n], widest[span][count - span : count - span + n]) <= WIDTHS[code]] = code
-    starts, at, steps = [], 0, COUNTS[selector].tolist()
+        selector += np.maximum(widest[span][:n], widest[span][count - span : count - span + n]) > width
+    starts, at, steps = [], 0, COUNTS.astype(np.uint8)[selector].tobytes()
     while at < n:
         starts.append(at)
         at += steps[at]
     starts = np.array(starts, dtype=np.int64)
-    codes = selector[starts].astype(np.int64)
+    codes = selector[starts]
     words = codes.astype(np.uint64) << np.uint64(60)
-    for code in np.unique(codes).tolist():
+    for code in np.flatnonzero(np.bincount(codes, minlength=len(COUNTS))).tolist():
         own = np.flatnonzero(codes == code)
+        first, word = starts[own], words[own]
         for k in range(int(COUNTS[code])):
-            words[own] |= ids[starts[own] + k] << np.uint64(k * int(WIDTHS[code]))
+            word |= ids[first + k] << np.uint64(k * int(WIDTHS[code]))
+        words[own] = word
     return words.astype("<u8").tobytes(), escapes.tobytes()
 
 
@@ -79,7 +81,7 @@ def unpack(words: bytes, escapes: bytes, n: int) -> np.ndarray:
 
 def _encode(path: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, block, size = encoder(path), 0, 0
+        own, block, start, size = encoder(path), 0, 0, 0
         docs: list[int] = []
         held: list[bytes] = []
         end = np.array([end_id], dtype="<u4").tobytes()
@@ -89,9 +91,9 @@ def _encode(path: str, end_id: int):
             words, escapes = pack(ids)
             lengths = [len(x) // 4 for x in held]
             return pa.RecordBatch.from_arrays([
-                pa.array([part], pa.int32()), pa.array([block], pa.int32()), pa.array([docs], pa.list_(pa.int64())),
+                pa.array([part], pa.int32()), pa.array([block], pa.int32()), pa.array([start]), pa.array([size]), pa.array([docs], pa.list_(pa.int64())),
                 pa.array([lengths], pa.list_(pa.int32())), pa.array([words], pa.binary()), pa.array([escapes], pa.binary()),
-            ], names=["part", "block", "doc_ids", "lengths", "words", "escapes"])
+            ], names=["part", "block", "start", "n_ids", "doc_ids", "lengths", "words", "escapes"])
 
         part = 0
         for batch in batches:
@@ -104,7 +106,7 @@ def _encode(path: str, end_id: int):
                     size += len(ids) // 4 + 1
                     if size >= BLOCK_IDS:
                         yield full(part)
-                        docs, held, size, block = [], [], 0, block + 1
+                        docs, held, start, size, block = [], [], start + size, 0, block + 1
         if held:
             yield full(part)
     return encode
@@ -114,7 +116,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
     """Writes the ids of every document to the folder, in ascending doc_id order, end_id after each.
 
     Each Parquet row is one block of whole documents: their ids in Simple-8b words, the escapes,
-    and per document its id and length. part and block number the blocks in corpus order.
+    and per document its id and length. part and block number the blocks in corpus order; start is the
+    number of ids before the block in its part.
     A null text counts as empty and has its end_id alone. Rows that repeat a doc_id are all written.
     """
     ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -136,17 +139,15 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, start (ids of all documents before it), n_tokens and ids (unsigned 32-bit, little-endian).
 
-    Starts are sums over the block index: within a part, after the totals of the parts before it.
+    A block knows the ids before it in its part. What is added for the parts before is one short row for
+    each part, so the blocks are read where they lie.
     """
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(folder)
-    index = blocks.select("part", "block", F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, n: a + n).alias("size"))
-    parts = index.groupBy("part").agg(F.sum("size").alias("size"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one short row for each part
+    parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("size"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("part_start"))
-    inside = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    index = index.withColumn("start", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(parts, "part").select(
-        "part", "block", (F.col("start") + F.col("part_start")).alias("start"))
-    return blocks.join(index, ["part", "block"]).mapInArrow(_decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    placed = blocks.join(F.broadcast(parts), "part").withColumn("start", F.col("start") + F.col("part_start"))
+    return placed.mapInArrow(_decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
