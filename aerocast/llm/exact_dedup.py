@@ -53,7 +53,10 @@ def resolve_copies(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with their own columns."""
+    """The documents that stay, with their own columns.
+
+    Null texts are copies of empty ones. Rows that repeat a staying doc_id stay too, as do rows without one.
+    """
     dropped = resolve_copies(docs).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 

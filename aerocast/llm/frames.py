@@ -28,6 +28,14 @@ def texts(docs: DataFrame, *more: str, id_col: str = "doc_id", text_col: str = "
     )
 
 
+def free_name(name: str, df: DataFrame) -> str:
+    """The name, with underscores behind it until no column has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """The rows as a table in the shared folder: computed once, and safe from lost executors."""
     folder = job_folder(df.sparkSession, name)

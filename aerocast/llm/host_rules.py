@@ -122,7 +122,10 @@ def judge(docs: DataFrame, host_col: str = "source", max_rate: float = MAX_HOST_
 
 
 def drop_rejected(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns."""
+    """The documents that pass, with their own columns.
+
+    Null and empty texts fail. A doc_id goes with all its rows if one of them fails; rows without one stay.
+    """
     rejected = judge(docs).where("not kept").select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 

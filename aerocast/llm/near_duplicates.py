@@ -201,7 +201,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group, with its own columns."""
+    """One document of each group, with its own columns.
+
+    Documents without words are in no group and stay. Rows that repeat a doc_id stay or go together; rows
+    without one stay.
+    """
     dropped = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerocast.llm.frames import table, texts
+from aerocast.llm.frames import free_name, table, texts
 from aerocast.llm.wordhash import Block, mix, sequence_hashes, text_blocks
 
 MIN_WORDS = 35
@@ -138,14 +138,15 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def strip_documents(docs: DataFrame) -> DataFrame:
     """The documents with repeated passages cut out; a document of which nothing is left goes.
 
-    A document that loses no word keeps its text as it was. n_chars, where there is one, follows
-    the new text.
+    A document that loses no word keeps its text as it was, null, empty and blank texts included.
+    n_chars, where there is one, follows the new text. Rows that repeat a doc_id all get the same text.
     """
-    changed = remove_repeats(docs).where("n_removed > 0").select("doc_id", F.col("kept_text").alias("_kept")).dropDuplicates(["doc_id"])
-    out = docs.join(changed, "doc_id", "left").where("_kept is null or _kept <> ''")
-    out = out.withColumn("text", F.coalesce("_kept", "text"))
+    new = free_name("new_text", docs)
+    changed = remove_repeats(docs).where("n_removed > 0").select("doc_id", F.col("kept_text").alias(new)).dropDuplicates(["doc_id"])
+    out = docs.join(changed, "doc_id", "left").where(F.col(new).isNull() | (F.col(new) != ""))
+    out = out.withColumn("text", F.coalesce(new, "text"))
     if "n_chars" in docs.columns:
-        length = F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length("_kept"))
+        length = F.when(F.col(new).isNull(), F.col("n_chars")).otherwise(F.length(new))
         out = out.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
     return out.select(docs.columns)
 
