@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from aerocast.operators import changes, totals, trends
 from aerocast.operators import lineage as lineage_of
-from aerocast.plans import gate, pipeline, publish, refresh, upkeep
-from aerocast.plans.jobs import AS_OF, SLICE_INDICATOR, SLICE_STATION, open_landing, open_warehouse, stored_fact
+from aerocast.plans import backfill, gate, pipeline, publish, refresh, upkeep
+from aerocast.plans.jobs import AS_OF, SLICE_INDICATOR, SLICE_STATION, load_quarantine, open_landing, open_warehouse, stored_fact
 from aerocast.scale import FORECAST, MONITORING
 from aerocast.sources import files
 from aerocast.sources.flatten import flatten_documents
@@ -136,3 +136,11 @@ def measurement_revisions(spark: SparkSession, landing_dir: str) -> DataFrame:
     landing = open_landing(spark, landing_dir)
     staged, _ = pipeline.staged_measurements(landing)
     return changes.measurement_revisions(staged, ok_responses(landing.measurement_responses()))
+
+
+def resend_backfill(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The fact rows that the answers to repeated requests add or change."""
+    landing, wh = open_landing(spark, landing_dir), open_warehouse(spark, "resend_backfill")
+    refresh.fact_rebuild(spark, landing, wh)
+    load_quarantine(landing, wh)
+    return backfill.backfill(landing, wh)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aerocast.operators import compare, quality, totals
 from aerocast.operators.fact import rebuild_fact
-from aerocast.plans import gate, pipeline, publish, refresh, reports, upkeep
+from aerocast.plans import backfill, gate, pipeline, publish, refresh, reports, upkeep
 from aerocast.plans.warehouse import Warehouse
 from aerocast.sources.landing import Landing
 from tests.landing_rows import (
@@ -156,3 +156,30 @@ def test_lineage_and_report(spark, scratch):
     assert same_rows(reports.run_report(spark, landing.folder).collect(), [
         (1, "monitoring", "success", 30, 3, 2, 4, 4, hour(9), hour(11), 3), (2, "forecast", "success", 30, 1, 0, 2, 2, hour(8), hour(9), 2),
         (3, "forecast", "running", None, 0, 0, None, 0, None, None, 0)])
+
+
+def test_backfill(spark, scratch):
+    """Resent answers fill a gap, move an hour to a later reading, and leave alone what their run has."""
+    item = lambda time, v: {"measured": f"2026-05-31 {time}:00", "value": v}
+    times = ["2026-05-31T09:00", "2026-05-31T10:00"]
+    landing = Landing(spark, write_landing(
+        spark, os.path.join(scratch, "landing"),
+        run_events=run(1, "monitoring", "success", 1) + run(2, "monitoring", "success", 3) + run(3, "forecast", "success", 5) + run(4, "forecast", "failed", 7),
+        measurement_responses=[measurement_response(1, 1, 7, 6, [item("12:00", 1), item("13:00", None), item("15:00", 7)]),
+                               measurement_response(2, 2, 7, 6, [item("15:00", 8)])],
+        measurement_resends=[measurement_response(9, 1, 7, 6, [item("12:00", 50), item("12:30", 2), item("13:00", 3), item("14:00", 4), item("15:00", 5),
+                                                               item("15:30", 5), item("16:00", "n/a")])] * 2,
+        forecast_responses=[forecast_response(1, 3, 7, ["ozone"], {"time": times[:1], "ozone": [1]})],
+        forecast_resends=[forecast_response(5, 3, 7, ["ozone"], {"time": times, "ozone": [9, None]}),
+                          forecast_response(6, 4, 7, ["ozone"], {"time": times, "ozone": [9, 9]})]))
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    before = {r[:4]: r for r in refresh.fact_rebuild(spark, landing, wh).collect()}
+    hour = lambda h: HOUR.replace(hour=h)
+    assert same_rows(backfill.backfill(landing, wh).collect(), [
+        (7, 6, hour(9), "measured", "revised", 1.0, 1, 2.0, 1), (7, 6, hour(11), "measured", "added", None, None, 4.0, 1),
+        (7, 6, hour(10), "forecast", "added", None, None, None, 3)])
+    after = wh.fact().collect()
+    assert len(after) == len(before) + 2 and before.keys() <= {r[:4] for r in after}
+    n_staged = wh.staged(refresh.STAGED_MEASUREMENTS).count()
+    assert backfill.backfill(landing, wh).count() == 0
+    assert same_rows(wh.fact().collect(), after) and wh.staged(refresh.STAGED_MEASUREMENTS).count() == n_staged
