@@ -261,9 +261,7 @@ def incremental_refresh(spark: SparkSession, landing_dir: str, as_of: str = AS_O
 def staging_stream_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
     landing = open_landing(spark, landing_dir)
     wh = open_warehouse(spark, "staging_stream_ingest")
-    resp, events = start_staging_ingest(spark, landing, wh)
-    resp.awaitTermination()
-    events.awaitTermination()
+    start_staging_ingest(spark, landing, wh).awaitTermination()
     if not wh.exists(STREAM_STAGED):
         return spark.createDataFrame([], "run_id bigint, station_id bigint, indicator_id bigint, "
                                          "measured_at timestamp, value double, item_id bigint")

@@ -1,79 +1,60 @@
 """Streaming staging ingest: landed monitoring responses are held until their run succeeds.
 
-Two streams cooperate through tables. The response stream parses each batch into candidate
-rows, appends them to `landed_candidates` (partitioned by run) and then re-stages any of its
-runs already known to have succeeded. The event stream appends success finishes to
-`successful_runs` and then re-stages those runs. Each side writes before it looks at the
-other's table, so a run is staged by whichever side sees both halves; re-staging a run
-replaces its staging partition, so doing it twice is harmless and copies of a response collapse
-in the within-run de-duplication.
+One query joins the stream of responses with the stream of success events. Spark's state store keeps
+whichever half came first, over restarts too, and hands a response on once its run has succeeded. Large
+states fit better into the RocksDB state store, which a session chooses with
+`spark.sql.streaming.stateStore.providerClass`.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.plans.warehouse import Warehouse
 from aerocast.scale import LOCAL_TZ, MONITORING
 from aerocast.sources.landing import Landing
-from aerocast.sources.responses import measurement_candidates, within_run_first
+from aerocast.sources.responses import measurement_candidates, ok_responses, within_run_first
 
-CANDIDATES = "landed_candidates"
-SUCCESS = "successful_runs"
 STAGED = "stream_staged_measurements"
 QUARANTINE = "stream_quarantine_measurements"
+#: The responses of a run are dealt out in so many shares, so that a large run is no single task.
+RUN_SHARES = 16
 
 
-def restage_runs(wh: Warehouse, runs: DataFrame) -> None:
-    """Rebuild the staged partitions of `runs` from every landed candidate of those runs."""
-    if not wh.exists(CANDIDATES):
-        return
-    cands = wh.read(CANDIDATES).join(runs.select("run_id").distinct(), "run_id", "left_semi")
-    cands = wh.overwrite(cands, f"_scratch/restage-{uuid.uuid4().hex[:12]}")
-    if cands.isEmpty():
-        return
-    bad = cands.filter(F.col("reject").isNotNull())
-    good = cands.filter(F.col("reject").isNull()).select(
-        "run_id", "station_id", "indicator_id", "measured_at", "value", "item_id", "response_id", "position")
-    staged = within_run_first(good, ["run_id", "station_id", "indicator_id", "measured_at"],
-                              ["response_id", "position"])
-    wh.replace_partitions(staged, STAGED, ["run_id"])
-    wh.replace_partitions(bad.dropDuplicates(["response_id", "position", "run_id"]), QUARANTINE, ["run_id"])
-
-
-def _responses_batch(wh: Warehouse, tz: str, batch: DataFrame, batch_id: int) -> None:
-    cands = measurement_candidates(batch, tz)
-    wh.append(cands, CANDIDATES, ["run_id"])
-    if wh.exists(SUCCESS):
-        runs = batch.select("run_id").distinct().join(wh.read(SUCCESS), "run_id", "left_semi")
-        restage_runs(wh, runs)
+def _with_stored(wh: Warehouse, name: str, rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """New rows together with those stored for the same runs."""
+    if not wh.exists(name):
+        return rows
+    return rows.unionByName(wh.read(name, rows.schema).join(runs, "run_id", "left_semi"))
 
 
-def _events_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    ok = batch.filter((F.col("event") == F.lit("finish")) & (F.col("status") == F.lit("success"))
-                      & (F.col("source") == F.lit(MONITORING))).select("run_id").distinct()
-    wh.append(ok, SUCCESS)
-    restage_runs(wh, wh.read(SUCCESS).join(ok, "run_id", "left_semi"))
+def _stage(wh: Warehouse, tz: str, batch: DataFrame, batch_id: int) -> None:
+    """Adds the batch's readings to their runs. Only these runs are written, and writing them twice is harmless."""
+    candidates = wh.materialize(measurement_candidates(batch, tz))
+    runs = candidates.select("run_id").distinct()
+    good = candidates.filter("reject is null").select(
+        "run_id", "station_id", "indicator_id", "measured_at", "value", "item_id", "response_id", "position")
+    staged = within_run_first(_with_stored(wh, STAGED, good, runs), ["run_id", "station_id", "indicator_id", "measured_at"], ["response_id", "position"])
+    wh.replace_partitions(wh.materialize(staged), STAGED, ["run_id"])
+    bad = _with_stored(wh, QUARANTINE, candidates.filter("reject is not null"), runs).dropDuplicates(["response_id", "position", "run_id"])
+    wh.replace_partitions(wh.materialize(bad), QUARANTINE, ["run_id"])
 
 
 def staging_stream_ingest(spark: SparkSession, landing: Landing, wh: Warehouse, tz: str = LOCAL_TZ,
                           max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start both streams; returns (responses_query, events_query).
+    """Start (or resume) the ingest; returns the streaming query.
 
-    With `available_now`, the response stream is drained before the event stream starts.
+    With `available_now` it takes in what has landed and stops; otherwise it keeps running.
     """
-    def trig(w):
-        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-
-    resp = trig(landing.stream("measurement_responses", max_files_per_trigger).writeStream
-                .foreachBatch(lambda df, bid: _responses_batch(wh, tz, df, bid))
-                .option("checkpointLocation", wh.path("_checkpoints/ingest_responses"))).start()
-    if available_now:
-        resp.awaitTermination()
-    events = trig(landing.stream("run_events", max_files_per_trigger).writeStream
-                  .foreachBatch(lambda df, bid: _events_batch(wh, df, bid))
-                  .option("checkpointLocation", wh.path("_checkpoints/ingest_events"))).start()
-    return resp, events
+    share = F.pmod(F.xxhash64("response_id"), F.lit(RUN_SHARES)).cast("int")
+    responses = ok_responses(landing.stream("measurement_responses", max_files_per_trigger)).select(
+        "response_id", "run_id", "station_id", "indicator_id", "http_status", "body", share.alias("share"))
+    succeeded = landing.stream("run_events", max_files_per_trigger).filter(
+        (F.col("event") == "finish") & (F.col("status") == "success") & (F.col("source") == MONITORING)).select(
+        "run_id", F.explode(F.sequence(F.lit(0), F.lit(RUN_SHARES - 1))).alias("share"))
+    writer = (responses.join(succeeded, ["run_id", "share"]).writeStream
+              .foreachBatch(lambda df, bid: _stage(wh, tz, df, bid))
+              .option("checkpointLocation", wh.path("_checkpoints/ingest")))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
