@@ -11,6 +11,7 @@ from aerocast.plans import backfill, gate, pipeline, publish, refresh, upkeep
 from aerocast.plans.jobs import AS_OF, SLICE_INDICATOR, SLICE_STATION, load_quarantine, open_landing, open_warehouse, stored_fact
 from aerocast.scale import FORECAST, MONITORING
 from aerocast.sources import files
+from aerocast.sources.drift import document_fields
 from aerocast.sources.flatten import flatten_documents
 from aerocast.sources.responses import ok_responses
 
@@ -144,3 +145,15 @@ def resend_backfill(spark: SparkSession, landing_dir: str) -> DataFrame:
     refresh.fact_rebuild(spark, landing, wh)
     load_quarantine(landing, wh)
     return backfill.backfill(landing, wh)
+
+
+def source_schema_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The fields of all landed documents, with their types and when each was first and last seen."""
+    landing, found = open_landing(spark, landing_dir), None
+    for name, seen_at in (("measurement_responses", "requested_at"), ("measurement_resends", "requested_at"), ("forecast_responses", "requested_at"),
+                          ("forecast_resends", "requested_at"), ("station_docs", "fetched_at"), ("indicator_docs", "fetched_at")):
+        docs, key = landing.table(name), "doc_id" if name.endswith("docs") else "response_id"
+        once = docs.select(key, F.col(seen_at).alias("seen_at"), "body").dropDuplicates([key])
+        fields = document_fields(once).select(F.lit(name).alias("source_table"), "*")
+        found = fields if found is None else found.unionByName(fields)
+    return found
