@@ -1,8 +1,13 @@
-"""Quality classifier: perplexity under a Kneser-Ney model of the words of trusted text, judged per language."""
+"""Quality classifier: perplexity under a Kneser-Ney model of trusted text, judged per language.
+
+The model sees words as pieces of up to PIECE characters, so that new words are judged by how they are
+spelled, and scripts without spaces are judged too. It predicts each piece from the one before it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,64 +18,76 @@ from pyspark.sql import functions as F
 from aerocast.llm.frames import table, texts, written
 from aerocast.llm.wordhash import Block, mix, text_blocks
 
-ORDER = 2
+PIECE = 3
 #: Trusted documents between these quantiles of their language set the range that is kept ...
 QUANTILES = (0.005, 0.995)
 #: ... widened on both sides by this share, and more for short texts, whose perplexity varies more.
 MARGIN = 0.15
 SHORT_MARGIN = 4.0
-#: Grams are looked up in this many shares, each of which fits a worker's memory.
-SHARE_BITS = 12
-#: Grams of more than one in so many documents are looked up where the text is read.
-COMMON = 256
-SAMPLE = 16
-FLUSH_GRAMS = 1 << 22
+#: Pairs, pieces and histories that make up more than one in so many of the trusted text are looked up
+#: where a text is read. There can't be more than this many of each, whatever the size of the corpus.
+COMMON = 1 << 20
 
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-#: The empty gram of each of the two models.
-_ROOTS = mix(np.array([11, 12], dtype=np.uint64))
-#: Tells a gram as the history of a word from the same gram with its last word judged.
-_HISTORY = np.uint64(0x2545F4914F6CDD1D)
-
-
-def _grams(block: Block, model: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Row and place of each symbol, and hashes of the grams of 0 to ORDER words that end there.
-
-    A text is ORDER - 1 start signs, its words and an end sign. A gram's hash comes from that of
-    the gram before its last word, and from the model of its row. Texts without words are left out.
+_INNER = np.uint64(0x9E3779B97F4A7C15)
+_ONE = np.uint64(1)
+#: Tells a piece as the history of the next one from the same piece being judged.
+_HISTORY = 0x2545F4914F6CDD1D
+
+
+def _pieces(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the pieces of the block's words, and the range of pieces of each row."""
+    chars = np.flatnonzero((block.data & 0xC0) != 0x80)
+    word = np.searchsorted(block.starts, chars, side="right") - 1
+    inside = word >= 0
+    inside[inside] = chars[inside] < block.ends[word[inside]]
+    chars, word = chars[inside], word[inside]
+    place = np.arange(len(chars)) - np.searchsorted(chars, block.starts)[word]
+    first = place % PIECE == 0
+    starts, word, place = chars[first], word[first], place[first]
+    ends = np.minimum(np.append(starts[1:], len(block.data)), block.ends[word])
+    hashes = Block(0, block.offsets, block.data, starts, ends, block.bounds).hashes()
+    return hashes + (place > 0) * _INNER, np.searchsorted(starts, block.offsets)
+
+
+def _steps(symbols: np.ndarray, bounds: np.ndarray, model: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, history and symbol of each step through the rows' symbols and the end of each row.
+
+    Hashes depend on the model of the row, which is also their lowest bit. Rows without symbols have no steps.
     """
-    n = np.diff(block.bounds)
-    sizes = np.where(n > 0, n + ORDER, 0)
+    n = np.diff(bounds)
+    sizes = np.where(n > 0, n + 1, 0)
     ends = np.cumsum(sizes)
-    row = np.repeat(np.arange(block.rows), sizes)
-    place = np.arange(len(row)) - (ends - sizes)[row]
-    symbols = np.full(len(row), _START)
-    symbols[(place >= ORDER - 1) & (place < sizes[row] - 1)] = block.hashes()
-    symbols[ends[n > 0] - 1] = _END
-    grams = [_ROOTS[model][row]]
-    for _ in range(ORDER):
-        grams.append(mix(np.roll(grams[-1], 1) * _STEP + symbols))
-    return row, place, grams
+    row = np.repeat(np.arange(len(n)), sizes)
+    last = np.zeros(len(row), dtype=bool)
+    last[ends[n > 0] - 1] = True
+    symbol = np.full(len(row), _END)
+    symbol[~last] = symbols
+    model = model.astype(np.uint64)
+    coded = lambda x, m: mix(x + m) & ~_ONE | m
+    symbol = coded(symbol, model[row])
+    history = np.roll(symbol, 1)
+    history[(ends - sizes)[n > 0]] = coded(_START, model[n > 0])
+    return row, history, symbol
+
+
+def _pair(history: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+    return symbol ^ (history >> _ONE)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Longest grams with their count, the grams they end with (g) and those before the last word (h)."""
-    names = [f"g{k}" for k in range(ORDER, 0, -1)] + [f"h{k}" for k in range(ORDER)]
+    """Pairs of pieces with their counts."""
     for batch in batches:
-        first = 0
+        sides = batch.column(1).to_numpy(zero_copy_only=False)
         for block in text_blocks(batch.column(0), 1 << 22):
             # Each text trains the model that judges the texts of the other half.
-            side = batch.column(1).slice(first, block.rows).to_numpy(zero_copy_only=False)
-            first += block.rows
-            _, place, grams = _grams(block, 1 - side)
-            at = np.flatnonzero(place >= ORDER - 1)
-            _, where, n = np.unique(grams[ORDER][at], return_index=True, return_counts=True)
-            at = at[where]
-            columns = [grams[k][at] for k in range(ORDER, 0, -1)] + [grams[0][at]] + [grams[k][at - 1] for k in range(1, ORDER)]
+            _, history, symbol = _steps(*_pieces(block), 1 - sides[block.first : block.first + block.rows])
+            _, at, n = np.unique(_pair(history, symbol), return_index=True, return_counts=True)
             for begin in range(0, len(at), 1 << 16):
                 own = slice(begin, begin + (1 << 16))
-                yield pa.RecordBatch.from_arrays([*(pa.array(c[own].view(np.int64)) for c in columns), pa.array(n[own])], names=[*names, "n"])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(history[at[own]].view(np.int64)), pa.array(symbol[at[own]].view(np.int64)), pa.array(n[own])],
+                    names=["history", "piece", "n"])
 
 
 def _discount(grams: DataFrame) -> Column:
@@ -81,186 +98,126 @@ def _discount(grams: DataFrame) -> Column:
     return F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
 
 
-def fit(trusted: DataFrame) -> DataFrame:
-    """Two interpolated modified Kneser-Ney models, each of one half of the trusted texts: gram, bits.
+@dataclass(frozen=True)
+class Model:
+    """Two interpolated modified Kneser-Ney models, each of one half of the trusted texts.
 
-    trusted has text and side (0 or 1); texts of side 0 train the model for side 1, and the other
-    way round, so no text is judged by a model that has seen it. The surprise of a word is the sum
-    of the bits of the grams of every order that end with it, and of their histories; grams without
-    a row add nothing. A gram's bits are what knowing it changes against shorter grams, and those
-    of a history what it leaves to shorter ones.
-    """
-    longs = [f"g{k}" for k in range(ORDER, 0, -1)] + [f"h{k}" for k in range(ORDER)]
-    counted = trusted.select("text", "side").mapInArrow(_count, ", ".join(f"{c} bigint" for c in [*longs, "n"]))
-    rest_of = lambda k: [F.first(c).alias(c) for c in longs if c != f"g{k}" and int(c[1:]) < k + (c[0] == "g")]
-    counts = [written(counted.groupBy(f"g{ORDER}").agg(*rest_of(ORDER), F.sum("n").alias("n")), "grams")]
-    for k in range(ORDER - 1, 0, -1):  # shorter grams count the words seen before them
-        counts.insert(0, written(counts[0].groupBy(f"g{k}").agg(*rest_of(k), F.count("*").alias("n")), "grams"))
-    # A word that neither model knows has an equal share with all known words.
-    shorter = counts[0].groupBy(F.col("h0").alias("suffix")).agg((1 / (F.count("*") + 1)).alias("rest"))
-    model = shorter.select(F.col("suffix").alias("gram"), (-F.log2("rest")).alias("bits"))
-    for k, grams in enumerate(counts, 1):
-        cut = grams.withColumn("cut", _discount(grams)).withColumn("suffix", F.col(f"g{k - 1}" if k > 1 else "h0"))
-        sums = cut.groupBy(f"h{k - 1}").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("weight"))
-        found = cut.join(sums, f"h{k - 1}").join(shorter, "suffix").select(
-            F.col(f"g{k}").alias("gram"), (F.col("weight") * F.col("rest")).alias("unseen"),
-            ((F.col("n") - F.col("cut")) / F.col("total") + F.col("weight") * F.col("rest")).alias("p"))
-        model = model.union(found.select("gram", F.log2(F.col("unseen") / F.col("p")))).union(
-            sums.select(F.col(f"h{k - 1}").bitwiseXOR(F.lit(int(_HISTORY))), -F.log2("weight")))
-        shorter = found.select(F.col("gram").alias("suffix"), F.col("p").alias("rest"))
-    return model
-
-
-def _asked(block: Block, side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hash of all grams that the surprise of the block's texts depends on.
-
-    Each of a text's longest grams counts once, however often the text repeats it.
+    The surprise of a piece is the bits of an unknown piece, and those that the table adds for the piece,
+    for its history and for the pair; what has no row adds nothing. Common pairs have their whole surprise.
     """
-    row, place, grams = _grams(block, side)
-    at = np.flatnonzero(place >= ORDER - 1)
-    at = at[np.unique(grams[ORDER][at] ^ _row_code(row[at]), return_index=True)[1]]
-    return np.tile(row[at], 2 * ORDER + 1), np.concatenate(
-        [*(g[at] for g in grams), grams[0][at] ^ _HISTORY, *(g[at - 1] ^ _HISTORY for g in grams[1:ORDER])])
-
-
-def _row_code(row: np.ndarray) -> np.ndarray:
-    return mix(row.astype(np.uint64) + _STEP)
-
-
-def _per_text(row: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct grams of each row with their counts."""
-    _, at, n = np.unique(gram ^ _row_code(row), return_index=True, return_counts=True)
-    return row[at], gram[at], n
-
 
-def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Grams and the number of texts that hold them, for those that several texts of a batch hold."""
-    for batch in batches:
-        first, held = 0, []
-        for block in text_blocks(batch.column(0)):
-            side = batch.column(1).slice(first, block.rows).to_numpy(zero_copy_only=False)
-            first += block.rows
-            held.append(_per_text(*_asked(block, side))[1])
-        gram, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
-        often = n > max(1, batch.num_rows // (2 * COMMON))
-        yield pa.RecordBatch.from_arrays([pa.array(gram[often].view(np.int64)), pa.array(n[often])], names=["gram", "n"])
+    grams: DataFrame  # gram, bits, common
+    unknown: tuple[float, float]
 
 
-def _common(docs: DataFrame, model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted grams of more than one in COMMON documents, by a sample, and their bits.
+def fit(trusted: DataFrame) -> Model:
+    """The models of trusted texts; trusted has text and side (0 or 1).
 
-    There are at most COMMON times as many as a document has grams. The sample only decides where
-    a gram is looked up, not what it counts.
+    Texts of side 0 train the model for side 1, and the other way round, so no text is judged by a model
+    that has seen it.
     """
-    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)
-    spread = some.select("text", "side").mapInArrow(_spread, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    often = written(spread.where(F.col("n") > some.count() / COMMON).select("gram").union(
-        docs.sparkSession.createDataFrame([(int(r),) for r in np.concatenate([_ROOTS, _ROOTS ^ _HISTORY]).view(np.int64)], "gram bigint")).distinct(), "common-grams")
-    rows = often.join(model, "gram", "left").groupBy("gram").agg(F.coalesce(F.sum("bits"), F.lit(0.0)).alias("bits")).toPandas()
-    grams, bits = rows["gram"].to_numpy(np.int64).view(np.uint64), rows["bits"].to_numpy(np.float64)
-    order = np.argsort(grams)
-    return grams[order], bits[order]
-
-
-_ASKED = "share int, slot bigint, rows binary, grams binary, times binary, ids binary, langs binary, words binary, runs binary, bits binary"
-
-
-def _pieces(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    values = np.ascontiguousarray(values)
-    offsets = (bounds * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-
-def _ask(common):
-    """Counts of the rarer grams of each text, packed by share; and for each text what is known already."""
+    counted = trusted.select("text", "side").mapInArrow(_count, "history bigint, piece bigint, n bigint")
+    pairs = written(counted.groupBy("history", "piece").agg(F.sum("n").alias("n")), "pairs")
+    # A shorter gram counts the different pieces seen before it.
+    singles = written(pairs.groupBy("piece").agg(F.count("*").alias("n"), F.sum("n").alias("times")), "pieces")
+    single_cut, pair_cut = _discount(singles), _discount(pairs)
+    histories = written(pairs.groupBy("history").agg(F.sum("n").alias("total"), (F.sum(pair_cut) / F.sum("n")).alias("weight")), "histories")
+
+    side = F.col("piece").bitwiseAND(1)
+    sums = {r.side: r for r in singles.groupBy(side.alias("side")).agg(
+        F.sum("n").alias("n"), F.sum("times").alias("times"), F.sum(single_cut).alias("cut"), F.count("*").alias("kinds")).collect()}
+    # A piece that the model does not know has an equal share with all known ones.
+    unknown = [sums[k].cut / sums[k].n / (sums[k].kinds + 1) if k in sums else 1.0 for k in (0, 1)]
+    by_side = lambda values: F.when(side == 0, float(values[0])).otherwise(float(values[1]))
+    rare = sum(r.times for r in sums.values()) / COMMON
+
+    alone = (F.col("n") - single_cut) / by_side([sums[k].n if k in sums else 1 for k in (0, 1)]) + by_side(unknown)
+    shares = singles.select("piece", alone.alias("alone"), "times")
+    both = pairs.join(shares.select("piece", "alone"), "piece").join(histories, "history").withColumn("unseen", F.col("weight") * F.col("alone"))
+    both = both.withColumn("p", (F.col("n") - pair_cut) / F.col("total") + F.col("unseen")).withColumn("common", F.col("n") > rare)
+    grams = both.select(
+        F.col("piece").bitwiseXOR(F.shiftrightunsigned("history", 1)).alias("gram"),
+        F.when(F.col("common"), -F.log2("p")).otherwise(F.log2(F.col("unseen") / F.col("p"))).alias("bits"), "common",
+    ).union(shares.select("piece", F.log2(by_side(unknown) / F.col("alone")), F.col("times") > rare)
+    ).union(histories.select(F.col("history").bitwiseXOR(F.lit(_HISTORY)), -F.log2("weight"), F.col("total") > rare))
+    return Model(written(grams, "language-model"), tuple(-float(np.log2(x)) for x in unknown))
+
+
+_ASKED = "slot bigint, gram bigint, times bigint, doc struct<doc_id: bigint, lang: string, n_words: bigint, n_pieces: bigint, n_runs: bigint, bits: double>"
+
+
+def _ask(common, unknown: tuple[float, float]):
+    """For each text a row with what is known of it already, and rows of the rarer grams it depends on."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, known_bits = common.value
-        names = [c.split()[0] for c in _ASKED.split(", ")]
-        slot, held, size, total = TaskContext.get().partitionId() << 40, [], 0, 0
-
-        def packed() -> pa.RecordBatch:
-            row, gram, n, ids, langs, words, runs, bits = (np.concatenate(x) for x in zip(*held, strict=True))
-            share = (gram >> np.uint64(64 - SHARE_BITS)).astype(np.uint16)
-            order = np.argsort(share, kind="stable")
-            seen, starts = np.unique(share[order], return_index=True)
-            # The last row has the texts themselves, in any share.
-            bounds = np.append(starts, [len(order), len(order)])
-            texts_at = np.append(np.zeros(len(seen) + 1, np.int64), len(ids))
-            shares = np.append(seen.astype(np.int32), (slot * 31 + len(order)) % (1 << SHARE_BITS)).astype(np.int32)
-            return pa.RecordBatch.from_arrays([
-                pa.array(shares), pa.array(np.full(len(shares), slot)), _pieces(row[order].astype(np.uint32), bounds),
-                _pieces(gram[order], bounds), _pieces(n[order].astype(np.uint32), bounds),
-                *(_pieces(x, texts_at) for x in (ids, langs, words, runs, bits))], names=names)
+        known, values = common.value
+        slot = TaskContext.get().partitionId() << 40
+
+        def find(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            if not len(known):
+                return np.zeros(len(grams), dtype=bool), np.zeros(len(grams))
+            at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+            return known[at] == grams, values[at]
 
         for batch in batches:
-            ids, langs, sides = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 2, 3))
-            first = 0
+            ids, langs = batch.column(0), batch.column(2)
+            sides = batch.column(3).to_numpy(zero_copy_only=False)
             for block in text_blocks(batch.column(1)):
-                own = slice(first, first + block.rows)
-                first += block.rows
-                row, gram = _asked(block, sides[own])
-                runs = np.bincount(row, minlength=block.rows) // (2 * ORDER + 1)
-                at = np.minimum(np.searchsorted(known, gram), len(known) - 1)
-                here = known[at] == gram
-                bits = np.bincount(row[here], weights=known_bits[at[here]], minlength=block.rows)
-                row, gram, n = _per_text(row[~here], gram[~here])
+                own, size = sides[block.first : block.first + block.rows], block.rows
+                row, history, word = _steps(block.hashes(), block.bounds, own)
+                runs = np.bincount(row[np.unique(_pair(history, word) ^ _row_code(row), return_index=True)[1]], minlength=size)
+                row, history, piece = _steps(*_pieces(block), own)
+                pieces = np.bincount(row, minlength=size)
+                pair = _pair(history, piece)
+                here, bits = find(pair)
+                total = np.bincount(row[here], weights=bits[here], minlength=size).astype(float)
+                row, pair, history, piece = (x[~here] for x in (row, pair, history, piece))
+                total += np.bincount(row, weights=np.array(unknown)[own[row]], minlength=size)
+                asked = [(row, pair)]
+                for grams in (piece, history ^ np.uint64(_HISTORY)):
+                    here, bits = find(grams)
+                    total += np.bincount(row[here], weights=bits[here], minlength=size)
+                    asked.append((row[~here], grams[~here]))
+                rows, grams = (np.concatenate(x) for x in zip(*asked, strict=True))
+                _, at, times = np.unique(grams ^ _row_code(rows), return_index=True, return_counts=True)
+                order = np.argsort(rows[at], kind="stable")
+                at, times = at[order], times[order]
                 words = np.diff(block.bounds)
-                held.append((row + total, gram, n, ids[own], langs[own], words + (words > 0), runs, bits))
-                size, total = size + len(gram), total + block.rows
-                if size > FLUSH_GRAMS:
-                    yield packed()
-                    slot, held, size, total = slot + total, [], 0, 0
-        if held:
-            yield packed()
+                docs = pa.StructArray.from_arrays([
+                    ids.slice(block.first, size), langs.slice(block.first, size), *map(pa.array, (words + (words > 0), pieces, runs, total))],
+                    names=["doc_id", "lang", "n_words", "n_pieces", "n_runs", "bits"])
+                slots = slot + np.arange(size)
+                slot += size
+                names = ["slot", "gram", "times", "doc"]
+                # A text's own row goes wherever its slot leads.
+                yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(_row_code(slots).view(np.int64)), pa.array(np.zeros(size, np.int64)), docs], names=names)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(slots[rows[at]]), pa.array(grams[at].view(np.int64)), pa.array(times), pa.nulls(len(at), docs.type)], names=names)
     return ask
 
 
-def _answer(model: pa.Table, asked: pa.Table) -> pa.Table:
-    """What a share of the grams adds to the bits of each text."""
-    def joined(name: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
-        parts = asked[name].to_pylist()
-        return np.frombuffer(b"".join(parts), kind), np.array([len(p) // np.dtype(kind).itemsize for p in parts], np.int64)
-
-    first = asked["slot"].to_numpy()
-    row, sizes = joined("rows", np.uint32)
-    slots, gram, n = np.repeat(first, sizes) + row, joined("grams", np.int64)[0], joined("times", np.uint32)[0]
-    known, where = np.unique(model["gram"].to_numpy(), return_inverse=True)
-    values = np.bincount(where, weights=model["bits"].to_numpy(), minlength=len(known))
-    if len(known):
-        at = np.minimum(np.searchsorted(known, gram), len(known) - 1)
-        found = known[at] == gram
-        slots, bits = slots[found], values[at[found]] * n[found]
-    else:
-        slots, bits = slots[:0], np.zeros(0)
-    ids, sizes = joined("ids", np.int64)
-    own = np.repeat(first, sizes) + np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    none = pa.nulls(len(slots), pa.int64())
-    return pa.table({
-        "slot": np.concatenate([slots, own]), "bits": np.concatenate([bits, joined("bits", np.float64)[0]]),
-        **{name: pa.chunked_array([none, pa.array(x)]) for name, x in (
-            ("doc_id", ids), ("code", joined("langs", np.int64)[0]), ("n_words", joined("words", np.int64)[0]),
-            ("n_runs", joined("runs", np.int64)[0]))}})
-
-
-def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
+def _row_code(row: np.ndarray) -> np.ndarray:
+    return mix(row.astype(np.uint64) + _INNER)
+
+
+def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id, lang, n_words, perplexity and fresh of each whole text; the last two are null without words.
 
-    n_words counts the end of a text as a word. A run of ORDER words that a text repeats adds to its
-    perplexity once; fresh is the share of its runs that are no repeats. Model and texts meet by gram, dealt out in shares;
-    each text sends its distinct grams with their counts.
+    perplexity is that of a piece. n_words counts the end of a text as a word. fresh is the share of the
+    text's word pairs that are no repeats. Common grams are looked up where a text is read; the text sends its distinct
+    others, with their counts, to meet the model.
     """
-    read = halves(docs)
-    common = docs.sparkSession.sparkContext.broadcast(_common(read, model))
-    code = F.xxhash64("lang")
-    asked = read.select("doc_id", "text", code.alias("code"), "side").mapInArrow(_ask(common), _ASKED)
-    dealt = model.withColumn("share", F.shiftrightunsigned("gram", 64 - SHARE_BITS).cast("int"))
-    answers = dealt.groupBy("share").cogroup(asked.groupBy("share")).applyInArrow(
-        _answer, "slot bigint, bits double, doc_id bigint, code bigint, n_words bigint, n_runs bigint")
-    sums = answers.groupBy("slot").agg(F.sum("bits").alias("bits"), *[F.max(c).alias(c) for c in ("doc_id", "code", "n_words", "n_runs")])
-    langs = read.select("lang", code.alias("code")).distinct()
-    return sums.join(langs, "code").select(
-        "doc_id", "lang", "n_words", F.when(F.col("n_words") > 0, F.pow(F.lit(2.0), F.col("bits") / F.col("n_runs"))).alias("perplexity"),
-        F.when(F.col("n_words") > 0, F.col("n_runs") / F.col("n_words")).alias("fresh"))
+    often = model.grams.where("common").groupBy("gram").agg(F.sum("bits").alias("bits")).toArrow()
+    grams, bits = often["gram"].to_numpy().view(np.uint64), often["bits"].to_numpy()
+    order = np.argsort(grams)
+    common = docs.sparkSession.sparkContext.broadcast((grams[order], bits[order]))
+    asked = halves(docs).select("doc_id", "text", "lang", "side").mapInArrow(_ask(common, model.unknown), _ASKED)
+    met = asked.join(model.grams.where("not common").select("gram", F.col("bits").alias("more")), "gram", "left")
+    sums = met.groupBy("slot").agg(
+        F.max("doc").alias("doc"), F.sum(F.coalesce(F.col("times") * F.col("more"), F.lit(0.0))).alias("more")).select("doc.*", "more")
+    with_words = lambda value: F.when(F.col("n_words") > 0, value)
+    return sums.select(
+        "doc_id", "lang", "n_words", with_words(F.pow(F.lit(2.0), (F.col("bits") + F.col("more")) / F.col("n_pieces"))).alias("perplexity"),
+        with_words(F.col("n_runs") / F.col("n_words")).alias("fresh"))
 
 
 def halves(docs: DataFrame) -> DataFrame:
@@ -282,7 +239,7 @@ def classify(docs: DataFrame, labels: DataFrame, quantiles: tuple[float, float]
     too) can't be judged and are kept, as are all if none is trusted. Rows that repeat a doc_id are judged one by one.
     """
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    model = written(fit(halves(docs.join(trusted, "doc_id", "left_semi"))), "language-model")
+    model = fit(halves(docs.join(trusted, "doc_id", "left_semi")))
     scored = written(perplexities(docs, model), "perplexities")
     usual = scored.join(trusted, "doc_id", "left_semi")
     ranges = [F.percentile_approx("perplexity", list(quantiles), 10_000), F.percentile_approx("fresh", quantiles[0], 10_000)]
