@@ -26,13 +26,14 @@ MARGIN = 0.15
 SHORT_MARGIN = 4.0
 #: Pairs, pieces and histories that make up more than one in so many of the trusted text are looked up
 #: where a text is read. There can't be more than this many of each, whatever the size of the corpus.
-COMMON = 1 << 20
+COMMON = 1 << 23
 
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 _INNER = np.uint64(0x9E3779B97F4A7C15)
 _ONE = np.uint64(1)
-#: Tells a piece as the history of the next one from the same piece being judged.
-_HISTORY = 0x2545F4914F6CDD1D
+#: A pair of pieces is one number, history above piece. What is known of a piece alone, or of a history
+#: alone, is found under the piece's number less one of these.
+_ALONE, _HISTORY = 1 << 62, 1 << 61
 
 
 def _pieces(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +54,8 @@ def _pieces(block: Block) -> tuple[np.ndarray, np.ndarray]:
 def _steps(symbols: np.ndarray, bounds: np.ndarray, model: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, history and symbol of each step through the rows' symbols and the end of each row.
 
-    Hashes depend on the model of the row, which is also their lowest bit. Rows without symbols have no steps.
+    A symbol is a number of 31 bits, the lowest of which is the model of the row; in a very large corpus, some
+    rare symbols share a number and count as one. Rows without symbols have no steps.
     """
     n = np.diff(bounds)
     sizes = np.where(n > 0, n + 1, 0)
@@ -64,7 +66,7 @@ def _steps(symbols: np.ndarray, bounds: np.ndarray, model: np.ndarray) -> tuple[
     symbol = np.full(len(row), _END)
     symbol[~last] = symbols
     model = model.astype(np.uint64)
-    coded = lambda x, m: mix(x + m) & ~_ONE | m
+    coded = lambda x, m: (mix(x + m) >> np.uint64(33) & ~_ONE | m).astype(np.int64)
     symbol = coded(symbol, model[row])
     history = np.roll(symbol, 1)
     history[(ends - sizes)[n > 0]] = coded(_START, model[n > 0])
@@ -72,7 +74,7 @@ def _steps(symbols: np.ndarray, bounds: np.ndarray, model: np.ndarray) -> tuple[
 
 
 def _pair(history: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-    return symbol ^ (history >> _ONE)
+    return history << 32 | symbol
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,12 +84,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batch.column(0), 1 << 22):
             # Each text trains the model that judges the texts of the other half.
             _, history, symbol = _steps(*_pieces(block), 1 - sides[block.first : block.first + block.rows])
-            _, at, n = np.unique(_pair(history, symbol), return_index=True, return_counts=True)
-            for begin in range(0, len(at), 1 << 16):
+            pairs, n = np.unique(_pair(history, symbol), return_counts=True)
+            for begin in range(0, len(pairs), 1 << 16):
                 own = slice(begin, begin + (1 << 16))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(history[at[own]].view(np.int64)), pa.array(symbol[at[own]].view(np.int64)), pa.array(n[own])],
-                    names=["history", "piece", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[own]), pa.array(n[own])], names=["pair", "n"])
 
 
 def _discount(grams: DataFrame) -> Column:
@@ -116,8 +116,9 @@ def fit(trusted: DataFrame) -> Model:
     Texts of side 0 train the model for side 1, and the other way round, so no text is judged by a model
     that has seen it.
     """
-    counted = trusted.select("text", "side").mapInArrow(_count, "history bigint, piece bigint, n bigint")
-    pairs = written(counted.groupBy("history", "piece").agg(F.sum("n").alias("n")), "pairs")
+    counted = trusted.select("text", "side").mapInArrow(_count, "pair bigint, n bigint")
+    pairs = written(counted.groupBy("pair").agg(F.sum("n").alias("n")), "pairs").withColumns(
+        {"history": F.shiftright("pair", 32), "piece": F.col("pair").bitwiseAND((1 << 32) - 1)})
     # A shorter gram counts the different pieces seen before it.
     singles = written(pairs.groupBy("piece").agg(F.count("*").alias("n"), F.sum("n").alias("times")), "pieces")
     single_cut, pair_cut = _discount(singles), _discount(pairs)
@@ -136,10 +137,10 @@ def fit(trusted: DataFrame) -> Model:
     both = pairs.join(shares.select("piece", "alone"), "piece").join(histories, "history").withColumn("unseen", F.col("weight") * F.col("alone"))
     both = both.withColumn("p", (F.col("n") - pair_cut) / F.col("total") + F.col("unseen")).withColumn("common", F.col("n") > rare)
     grams = both.select(
-        F.col("piece").bitwiseXOR(F.shiftrightunsigned("history", 1)).alias("gram"),
+        F.col("pair").alias("gram"),
         F.when(F.col("common"), -F.log2("p")).otherwise(F.log2(F.col("unseen") / F.col("p"))).alias("bits"), "common",
-    ).union(shares.select("piece", F.log2(by_side(unknown) / F.col("alone")), F.col("times") > rare)
-    ).union(histories.select(F.col("history").bitwiseXOR(F.lit(_HISTORY)), -F.log2("weight"), F.col("total") > rare))
+    ).union(shares.select(F.col("piece") - _ALONE, F.log2(by_side(unknown) / F.col("alone")), F.col("times") > rare)
+    ).union(histories.select(F.col("history") - _HISTORY, -F.log2("weight"), F.col("total") > rare))
     return Model(written(grams, "language-model"), tuple(-float(np.log2(x)) for x in unknown))
 
 
@@ -164,7 +165,7 @@ def _ask(common, unknown: tuple[float, float]):
             for block in text_blocks(batch.column(1)):
                 own, size = sides[block.first : block.first + block.rows], block.rows
                 row, history, word = _steps(block.hashes(), block.bounds, own)
-                runs = np.bincount(row[np.unique(_pair(history, word) ^ _row_code(row), return_index=True)[1]], minlength=size)
+                runs = np.bincount(row[np.unique(_of_row(_pair(history, word), row), return_index=True)[1]], minlength=size)
                 row, history, piece = _steps(*_pieces(block), own)
                 pieces = np.bincount(row, minlength=size)
                 pair = _pair(history, piece)
@@ -173,12 +174,12 @@ def _ask(common, unknown: tuple[float, float]):
                 row, pair, history, piece = (x[~here] for x in (row, pair, history, piece))
                 total += np.bincount(row, weights=np.array(unknown)[own[row]], minlength=size)
                 asked = [(row, pair)]
-                for grams in (piece, history ^ np.uint64(_HISTORY)):
+                for grams in (piece - _ALONE, history - _HISTORY):
                     here, bits = find(grams)
                     total += np.bincount(row[here], weights=bits[here], minlength=size)
                     asked.append((row[~here], grams[~here]))
                 rows, grams = (np.concatenate(x) for x in zip(*asked, strict=True))
-                _, at, times = np.unique(grams ^ _row_code(rows), return_index=True, return_counts=True)
+                _, at, times = np.unique(_of_row(grams, rows), return_index=True, return_counts=True)
                 order = np.argsort(rows[at], kind="stable")
                 at, times = at[order], times[order]
                 words = np.diff(block.bounds)
@@ -189,14 +190,15 @@ def _ask(common, unknown: tuple[float, float]):
                 slot += size
                 names = ["slot", "gram", "times", "doc"]
                 # A text's own row goes wherever its slot leads.
-                yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(_row_code(slots).view(np.int64)), pa.array(np.zeros(size, np.int64)), docs], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(_of_row(slots, slots)), pa.array(np.zeros(size, np.int64)), docs], names=names)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(slots[rows[at]]), pa.array(grams[at].view(np.int64)), pa.array(times), pa.nulls(len(at), docs.type)], names=names)
+                    pa.array(slots[rows[at]]), pa.array(grams[at]), pa.array(times), pa.nulls(len(at), docs.type)], names=names)
     return ask
 
 
-def _row_code(row: np.ndarray) -> np.ndarray:
-    return mix(row.astype(np.uint64) + _INNER)
+def _of_row(gram: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """A number for each gram of each row."""
+    return gram ^ mix(row.astype(np.uint64) + _INNER).view(np.int64)
 
 
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
@@ -207,7 +209,7 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     others, with their counts, to meet the model.
     """
     often = model.grams.where("common").groupBy("gram").agg(F.sum("bits").alias("bits")).toArrow()
-    grams, bits = often["gram"].to_numpy().view(np.uint64), often["bits"].to_numpy()
+    grams, bits = often["gram"].to_numpy(), often["bits"].to_numpy()
     order = np.argsort(grams)
     common = docs.sparkSession.sparkContext.broadcast((grams[order], bits[order]))
     asked = halves(docs).select("doc_id", "text", "lang", "side").mapInArrow(_ask(common, model.unknown), _ASKED)
