@@ -26,7 +26,9 @@ MARGIN = 0.15
 SHORT_MARGIN = 4.0
 #: Pairs, pieces and histories that make up more than one in so many of the trusted text are looked up
 #: where a text is read. There can't be more than this many of each, whatever the size of the corpus.
-COMMON = 1 << 23
+COMMON = 1 << 24
+#: Up to this many ids of trusted documents go to every task (about 40 bytes each); beyond, texts are shuffled to meet them.
+SENT_IDS = 1 << 22
 
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 _INNER = np.uint64(0x9E3779B97F4A7C15)
@@ -241,7 +243,8 @@ def classify(docs: DataFrame, labels: DataFrame, quantiles: tuple[float, float]
     too) can't be judged and are kept, as are all if none is trusted. Rows that repeat a doc_id are judged one by one.
     """
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    model = fit(halves(docs.join(trusted, "doc_id", "left_semi")))
+    few = trusted.count() <= SENT_IDS
+    model = fit(halves(docs.join(F.broadcast(trusted) if few else trusted, "doc_id", "left_semi")))
     scored = written(perplexities(docs, model), "perplexities")
     usual = scored.join(trusted, "doc_id", "left_semi")
     ranges = [F.percentile_approx("perplexity", list(quantiles), 10_000), F.percentile_approx("fresh", quantiles[0], 10_000)]
