@@ -30,6 +30,9 @@ COMMON = 1 << 24
 #: Up to this many ids of trusted documents go to every task (about 40 bytes each); beyond, texts are shuffled to meet them.
 SENT_IDS = 1 << 22
 
+#: Every task holds this many bits, which tell most grams that the model lacks from its rarer ones.
+RARE_BITS = 1 << 27
+
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 _INNER = np.uint64(0x9E3779B97F4A7C15)
 _ONE = np.uint64(1)
@@ -149,10 +152,25 @@ def fit(trusted: DataFrame) -> Model:
 _ASKED = "slot bigint, gram bigint, times bigint, doc struct<doc_id: bigint, lang: string, n_words: bigint, n_pieces: bigint, n_runs: bigint, bits: double>"
 
 
+def _rare_marks(grams: DataFrame) -> np.ndarray:
+    """RARE_BITS bits, in words of 64, with one set for each of the grams; some share a bit."""
+    place = F.col("gram").bitwiseXOR(F.shiftright("gram", 33)).bitwiseAND(RARE_BITS - 1)
+    words = grams.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow()
+    marks = np.zeros(RARE_BITS >> 6, dtype=np.int64)
+    marks[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return marks
+
+
+def _marked(marks: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    place = (grams ^ grams >> 33) & (RARE_BITS - 1)
+    return (marks[place >> 6] >> (place & 63) & 1).astype(bool)
+
+
 def _ask(common, unknown: tuple[float, float]):
     """For each text a row with what is known of it already, and rows of the rarer grams it depends on."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, values = common.value
+        known, values, rare = common.value
         slot = TaskContext.get().partitionId() << 40
 
         def find(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,6 +199,8 @@ def _ask(common, unknown: tuple[float, float]):
                     total += np.bincount(row[here], weights=bits[here], minlength=size)
                     asked.append((row[~here], grams[~here]))
                 rows, grams = (np.concatenate(x) for x in zip(*asked, strict=True))
+                in_model = _marked(rare, grams)
+                rows, grams = rows[in_model], grams[in_model]
                 _, at, times = np.unique(_of_row(grams, rows), return_index=True, return_counts=True)
                 order = np.argsort(rows[at], kind="stable")
                 at, times = at[order], times[order]
@@ -208,12 +228,12 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
 
     perplexity is that of a piece. n_words counts the end of a text as a word. fresh is the share of the
     text's word pairs that are no repeats. Common grams are looked up where a text is read; the text sends its distinct
-    others, with their counts, to meet the model.
+    others, with their counts, to meet the model, but for those that the model is known to lack.
     """
-    often = model.grams.where("common").groupBy("gram").agg(F.sum("bits").alias("bits")).toArrow()
+    often = model.grams.where("common").select("gram", "bits").toArrow()
     grams, bits = often["gram"].to_numpy(), often["bits"].to_numpy()
     order = np.argsort(grams)
-    common = docs.sparkSession.sparkContext.broadcast((grams[order], bits[order]))
+    common = docs.sparkSession.sparkContext.broadcast((grams[order], bits[order], _rare_marks(model.grams.where("not common"))))
     asked = halves(docs).select("doc_id", "text", "lang", "side").mapInArrow(_ask(common, model.unknown), _ASKED)
     met = asked.join(model.grams.where("not common").select("gram", F.col("bits").alias("more")), "gram", "left")
     sums = met.groupBy("slot").agg(
