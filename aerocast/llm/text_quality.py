@@ -30,7 +30,7 @@ COMMON = 1 << 24
 #: Up to this many ids of trusted documents go to every task (about 40 bytes each); beyond, texts are shuffled to meet them.
 SENT_IDS = 1 << 22
 
-#: Every task holds this many bits, which tell most grams that the model lacks from its rarer ones.
+#: Every task holds up to this many bits, which tell most grams that the model lacks from its rarer ones.
 RARE_BITS = 1 << 27
 
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
@@ -153,17 +153,18 @@ _ASKED = "slot bigint, gram bigint, times bigint, doc struct<doc_id: bigint, lan
 
 
 def _rare_marks(grams: DataFrame) -> np.ndarray:
-    """RARE_BITS bits, in words of 64, with one set for each of the grams; some share a bit."""
-    place = F.col("gram").bitwiseXOR(F.shiftright("gram", 33)).bitwiseAND(RARE_BITS - 1)
+    """Bits in words of 64, with one set for each of the grams; some share a bit. There are 16 bits a gram, or RARE_BITS."""
+    size = min(1 << (16 * grams.count() + 63).bit_length(), RARE_BITS)
+    place = F.col("gram").bitwiseXOR(F.shiftright("gram", 33)).bitwiseAND(size - 1)
     words = grams.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow()
-    marks = np.zeros(RARE_BITS >> 6, dtype=np.int64)
+    marks = np.zeros(size >> 6, dtype=np.int64)
     marks[words["word"].to_numpy()] = words["bits"].to_numpy()
     return marks
 
 
 def _marked(marks: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    place = (grams ^ grams >> 33) & (RARE_BITS - 1)
+    place = (grams ^ grams >> 33) & (64 * len(marks) - 1)
     return (marks[place >> 6] >> (place & 63) & 1).astype(bool)
 
 
@@ -269,10 +270,10 @@ def classify(docs: DataFrame, labels: DataFrame, quantiles: tuple[float, float]
     usual = scored.join(trusted, "doc_id", "left_semi")
     ranges = [F.percentile_approx("perplexity", list(quantiles), 10_000), F.percentile_approx("fresh", quantiles[0], 10_000)]
     own = usual.groupBy(F.col("lang").alias("own")).agg(ranges[0].alias("own_q"), ranges[1].alias("own_least"))
-    everywhere = usual.agg(ranges[0].alias("all_q"), ranges[1].alias("all_least"))
+    all_q, all_least = usual.agg(*ranges).first()
     room = 1 + margin + SHORT_MARGIN / F.sqrt(F.greatest("n_words", F.lit(1)))
-    found = scored.join(own, F.col("lang").eqNullSafe(F.col("own")), "left").crossJoin(everywhere).withColumns(
-        {"q": F.coalesce("own_q", "all_q"), "least": F.coalesce("own_least", "all_least")})
+    found = scored.join(own, F.col("lang").eqNullSafe(F.col("own")), "left").withColumns({
+        "q": F.coalesce("own_q", F.lit(all_q).cast("array<double>")), "least": F.coalesce("own_least", F.lit(all_least).cast("double"))})
     judged = found.select(
         "doc_id", "lang", "perplexity", (F.col("q")[0] / room).alias("low"), (F.col("q")[1] * room).alias("high"),
         "fresh", (F.col("least") / room).alias("least_fresh"))
