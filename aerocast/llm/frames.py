@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from aerocast.session import job_folder
 
 
+#: Fewer keys than this can hold more than one in so many rows each.
+HOT_KEYS = 1000
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -36,6 +40,21 @@ def free_name(name: str, df: DataFrame) -> str:
     return name
 
 
+def join_values(rows: DataFrame, values: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """Inner join with values, which has one row for each key, and in `n` how many of the rows have that key.
+
+    Keys that hold more than one in HOT_KEYS of the total rows are sent to every task, and their rows are
+    dealt by a hash of the whole row, so no task gets all rows of a frequent key. The last key is a bigint.
+    """
+    found = F.struct(*[c for c in values.columns if c not in (*keys, "n")])
+    hot = F.col("n") > total / HOT_KEYS
+    dealt = rows.join(F.broadcast(values.where(hot).select(*keys, found.alias("_hot"))), keys, "left")
+    dealt = dealt.withColumn("_key", F.when(F.col("_hot").isNull(), F.col(keys[-1])).otherwise(F.xxhash64(*rows.columns)))
+    rest = values.where(~hot).select(*keys[:-1], F.col(keys[-1]).alias("_key"), found.alias("_rest"))
+    return dealt.join(rest, [*keys[:-1], "_key"], "left").select(
+        *rows.columns, F.coalesce("_hot", "_rest").alias("_found")).where("_found is not null").select(*rows.columns, "_found.*")
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """The rows as a table in the shared folder: computed once, and safe from lost executors."""
     folder = job_folder(df.sparkSession, name)
@@ -71,11 +90,11 @@ def components(links: DataFrame, name: str = "links") -> DataFrame:
     links has bigint columns a and b. component_id is the smallest id of the group. Alternates
     large-star and small-star steps: each hangs the neighbours of an id on the smallest of them,
     until every id hangs on its group's smallest. The smallest neighbour is a partial aggregate
-    joined back, so an id with very many links is never gathered in one task.
+    joined back by join_values, so an id with very many links is never gathered in one task.
     """
-    def smallest(pairs: DataFrame) -> DataFrame:
-        least = pairs.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        return pairs.join(least, "u")
+    def smallest(pairs: DataFrame, total: int) -> DataFrame:
+        least = pairs.groupBy("u").agg(F.least("u", F.min("v")).alias("m"), F.count("*").alias("n"))
+        return join_values(pairs, least, ["u"], total)
 
     edges = written(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), name)
     before = None
@@ -85,8 +104,9 @@ def components(links: DataFrame, name: str = "links") -> DataFrame:
             break
         before = tuple(state)
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
-        hung = smallest(large)
+        total = 2 * state[0]
+        large = smallest(both, total).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
+        hung = smallest(large, total)
         small = hung.select(F.col("v").alias("u"), F.col("m").alias("v")).union(hung.select("u", F.col("m").alias("v")))
         edges = written(small.where("u <> v").distinct(), name)
     groups = edges.groupBy("u").agg(F.min("v").alias("component_id")).withColumnRenamed("u", "doc_id")

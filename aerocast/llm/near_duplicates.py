@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocast.llm.frames import components, runs, table, texts, written
+from aerocast.llm.frames import components, join_values, runs, table, texts, written
 from aerocast.llm.wordhash import Block, mix, sequence_hashes, text_blocks
 
 SHINGLE_WORDS = 5
@@ -174,11 +174,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
         _sketch(shingle_words), "doc_id bigint, n_shingles bigint, mark_a bigint, mark_b bigint, bands array<bigint>"), "sketches")
     filled = sketched.where("n_shingles > 0")
     same = ["n_shingles", "mark_a", "mark_b"]
-    classes = filled.groupBy(*same).agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
-    copies = written(filled.select("doc_id", *same).join(classes.where("copies > 1"), same).select("doc_id", "class_id"), "copies")
+    total = sketched.count()
+    classes = filled.groupBy(*same).agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n")).where("n > 1")
+    copies = written(join_values(filled.select("doc_id", *same), classes, same, total).select("doc_id", "class_id"), "copies")
     firsts = filled.join(copies.where("doc_id <> class_id"), "doc_id", "left_anti").select("doc_id", F.explode("bands").alias("band"))
-    buckets = firsts.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last").drop("last")
-    candidates = firsts.join(buckets, "band").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+    buckets = firsts.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("b < last").drop("last")
+    candidates = join_values(firsts, buckets, ["band"], total * BANDS).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
     clusters = components(candidates, "candidates").withColumnRenamed("component_id", "cluster")
 
     sized = clusters.join(sketched.select("doc_id", "n_shingles").dropDuplicates(["doc_id"]), "doc_id")
