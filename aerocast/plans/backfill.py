@@ -46,8 +46,8 @@ def backfill(landing: Landing, wh: Warehouse) -> DataFrame:
     before = wh.materialize(of_dates(wh.fact(), "ts_hour"))
     if dates:
         for name, rows in added.items():
-            wh.append(rows, name, ["run_id"])
+            wh.add_staged(rows, name)
         # All readings of the runs count again, since an added one may share its hour with them.
-        wh.upsert_fact(*[of_dates(wh.staged(name).join(rows.select("run_id").distinct(), "run_id", "left_semi"), _FEEDS[name][1])
+        wh.upsert_fact(*[of_dates(wh.staged(name, rows.select("run_id").distinct()), _FEEDS[name][1])
                          for name, rows in added.items()])
     return fact_changes(before, of_dates(wh.fact(), "ts_hour"))

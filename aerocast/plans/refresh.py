@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.operators import compare, index, quality, totals
-from aerocast.operators.ledger import newest_successful_runs, only_runs
+from aerocast.operators.ledger import newest_successful_runs
 from aerocast.plans import pipeline
 from aerocast.plans.upkeep import renew_check_counts
 from aerocast.plans.warehouse import Warehouse
@@ -32,8 +32,8 @@ def stage_all(landing: Landing, wh: Warehouse, ledger: DataFrame) -> tuple[DataF
     f, f_bad = pipeline.staged_forecasts(landing, ledger, wh.materialize)
     wh.stage(m, STAGED_MEASUREMENTS)
     wh.stage(f, STAGED_FORECASTS)
-    wh.replace_partitions(m_bad, QUARANTINE_MEASUREMENTS, ["run_id"])
-    wh.replace_partitions(f_bad, QUARANTINE_FORECASTS, ["run_id"])
+    wh.stage(m_bad, QUARANTINE_MEASUREMENTS)
+    wh.stage(f_bad, QUARANTINE_FORECASTS)
     return wh.staged(STAGED_MEASUREMENTS), wh.staged(STAGED_FORECASTS)
 
 
@@ -117,11 +117,11 @@ def fact_refresh(spark: SparkSession, landing: Landing, wh: Warehouse, as_of: dt
     f, f_bad = pipeline.staged_forecasts(landing, newest, wh.materialize)
     wh.stage(m, STAGED_MEASUREMENTS)
     wh.stage(f, STAGED_FORECASTS)
-    wh.replace_partitions(m_bad, QUARANTINE_MEASUREMENTS, ["run_id"])
-    wh.replace_partitions(f_bad, QUARANTINE_FORECASTS, ["run_id"])
+    wh.stage(m_bad, QUARANTINE_MEASUREMENTS)
+    wh.stage(f_bad, QUARANTINE_FORECASTS)
     runs = newest.select("run_id")
-    sm = only_runs(wh.staged(STAGED_MEASUREMENTS), runs)
-    sf = only_runs(wh.staged(STAGED_FORECASTS), runs)
+    sm = wh.staged(STAGED_MEASUREMENTS, runs)
+    sf = wh.staged(STAGED_FORECASTS, runs)
     if not wh.exists("fact"):
         wh.write_fact(landing.prior_fact())
     fact = wh.upsert_fact(sm, sf)

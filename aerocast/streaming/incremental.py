@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from aerocast.operators import totals
 from aerocast.operators.staging import forecast_staging, measurement_staging
-from aerocast.plans.refresh import STAGED_FORECASTS, STAGED_MEASUREMENTS, append_checks
+from aerocast.plans.refresh import (
+    QUARANTINE_FORECASTS,
+    QUARANTINE_MEASUREMENTS,
+    STAGED_FORECASTS,
+    STAGED_MEASUREMENTS,
+    append_checks,
+)
 from aerocast.plans.upkeep import renew_accuracy, renew_check_counts
 from aerocast.plans.warehouse import Warehouse
 from aerocast.scale import FORECAST, MONITORING
@@ -39,12 +45,12 @@ def _apply_batch(landing: Landing, wh: Warehouse, indicators: DataFrame, as_of,
                                 materialize=wh.materialize)
     wh.stage(m, STAGED_MEASUREMENTS)
     wh.stage(f, STAGED_FORECASTS)
-    wh.replace_partitions(m_bad, "quarantine_measurements", ["run_id"])
-    wh.replace_partitions(f_bad, "quarantine_forecasts", ["run_id"])
+    wh.stage(m_bad, QUARANTINE_MEASUREMENTS)
+    wh.stage(f_bad, QUARANTINE_FORECASTS)
     # The filter on status lets Spark prune the staging partitions of other runs.
     ids = runs.filter(F.col("status") == F.lit("success")).select("run_id")
-    sm = wh.staged(STAGED_MEASUREMENTS).join(ids, "run_id", "left_semi") if wh.exists(STAGED_MEASUREMENTS) else None
-    sf = wh.staged(STAGED_FORECASTS).join(ids, "run_id", "left_semi") if wh.exists(STAGED_FORECASTS) else None
+    sm = wh.staged(STAGED_MEASUREMENTS, ids) if wh.exists(STAGED_MEASUREMENTS) else None
+    sf = wh.staged(STAGED_FORECASTS, ids) if wh.exists(STAGED_FORECASTS) else None
     wh.upsert_fact(sm, sf)
     results = totals.check_results(totals.check_totals(renew_check_counts(wh), indicators), as_of)
     append_checks(wh, landing.check_history(), results, as_of, f"stream-{batch_id}")

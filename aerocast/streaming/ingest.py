@@ -26,7 +26,7 @@ def _with_stored(wh: Warehouse, name: str, rows: DataFrame, runs: DataFrame) ->
     """New rows together with those stored for the same runs."""
     if not wh.exists(name):
         return rows
-    return rows.unionByName(wh.read(name, rows.schema).join(runs, "run_id", "left_semi"))
+    return rows.unionByName(wh.staged_rows(name, rows.schema, runs))
 
 
 def _stage(wh: Warehouse, tz: str, batch: DataFrame, batch_id: int) -> None:
@@ -36,9 +36,9 @@ def _stage(wh: Warehouse, tz: str, batch: DataFrame, batch_id: int) -> None:
     good = candidates.filter("reject is null").select(
         "run_id", "station_id", "indicator_id", "measured_at", "value", "item_id", "response_id", "position")
     staged = within_run_first(_with_stored(wh, STAGED, good, runs), ["run_id", "station_id", "indicator_id", "measured_at"], ["response_id", "position"])
-    wh.replace_partitions(wh.materialize(staged), STAGED, ["run_id"])
+    wh.stage(staged, STAGED)
     bad = _with_stored(wh, QUARANTINE, candidates.filter("reject is not null"), runs).dropDuplicates(["response_id", "position", "run_id"])
-    wh.replace_partitions(wh.materialize(bad), QUARANTINE, ["run_id"])
+    wh.stage(bad, QUARANTINE)
 
 
 def staging_stream_ingest(spark: SparkSession, landing: Landing, wh: Warehouse, tz: str = LOCAL_TZ,
