@@ -153,7 +153,6 @@ def source_schema_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
     for name, seen_at in (("measurement_responses", "requested_at"), ("measurement_resends", "requested_at"), ("forecast_responses", "requested_at"),
                           ("forecast_resends", "requested_at"), ("station_docs", "fetched_at"), ("indicator_docs", "fetched_at")):
         docs, key = landing.table(name), "doc_id" if name.endswith("docs") else "response_id"
-        once = docs.select(key, F.col(seen_at).alias("seen_at"), "body").dropDuplicates([key])
-        fields = document_fields(once).select(F.lit(name).alias("source_table"), "*")
+        fields = document_fields(docs.select(key, F.col(seen_at).alias("seen_at"), "body"), key).select(F.lit(name).alias("source_table"), "*")
         found = fields if found is None else found.unionByName(fields)
     return found

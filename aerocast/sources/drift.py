@@ -2,50 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerocast.functions.json_text import VALUE, array_items, object_members
+_FIELDS = "array<struct<path: string, json_type: string>>"
+_SCALARS = {str: "string", float: "number", bool: "boolean", type(None): "null"}
+
+
+def _members(pairs: list[tuple[str, object]]) -> dict[str, object]:
+    """An object's members; one that has a key twice can't be told apart by path and counts as invalid."""
+    members = dict(pairs)
+    if len(members) < len(pairs):
+        raise ValueError("repeated key")
+    return members
+
+
+def _no_number(name: str) -> None:
+    raise ValueError(f"{name} is no JSON")
+
 
-#: Levels below the whole document that are told apart; the landed documents have six at most.
-LEVELS = 8
+#: Numbers are only told from other types, so whole ones are read as floats too, which may have any length.
+_DECODER = json.JSONDecoder(parse_int=float, parse_constant=_no_number, object_pairs_hook=_members)
 
 
-def _type(value: Column) -> Column:
-    first = F.substring(value, 1, 1)
-    names = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-    return F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), first), F.lit("number"))
+def _collect(value: object, path: str, found: set[tuple[str, str]]) -> None:
+    kind = type(value)
+    if kind is dict:
+        found.add((path, "object"))
+        for key, member in value.items():
+            _collect(member, f"{path}.{key}", found)
+    elif kind is list:
+        found.add((path, "array"))
+        path += "[]"
+        kinds = set(map(type, value))
+        found.update((path, _SCALARS[k]) for k in kinds if k in _SCALARS)
+        if dict in kinds or list in kinds:
+            for item in value:
+                if type(item) not in _SCALARS:
+                    _collect(item, path, found)
+    else:
+        found.add((path, _SCALARS[kind]))
 
 
-def _inside(parts: Column) -> Column:
-    """The members and items of all objects and arrays among the parts."""
-    part = lambda path, value: F.struct(path.alias("path"), value.alias("value"))
-    return F.flatten(F.transform(parts, lambda p: F.when(
-        p["value"].startswith("{"), F.transform(object_members(p["value"]), lambda m: part(F.concat(p["path"], F.lit("."), m["key"]), m["value"])),
-    ).otherwise(F.transform(array_items(p["value"]), lambda x: part(F.concat(p["path"], F.lit("[]")), x)))))
+def _fields(body: str) -> list[tuple[str, str]]:
+    """Every path and type in the text of one document."""
+    found: set[tuple[str, str]] = set()
+    try:
+        _collect(_DECODER.decode(body.strip(" \t\n\r\f\v")), "$", found)
+    except (ValueError, RecursionError):
+        return [("$", "invalid")]
+    # Half of a surrogate pair can be written as an escape, but is no character.
+    return sorted((path.encode("utf-8", "replace").decode(), kind) for path, kind in found)
 
 
-def document_fields(docs: DataFrame) -> DataFrame:
+def document_fields(docs: DataFrame, key: str | None = None) -> DataFrame:
     """Every path and JSON type that a document holds: docs has seen_at and body.
 
     Returns path, json_type, n_documents, first_seen, last_seen. '$' is the whole body; '.key' and '[]' lead
     to members and items. A body that is no JSON from start to end has path '$' and type 'invalid'.
+    Rows that are equal in `key` are copies and count once; only their fields are shuffled, not their bodies.
     """
-    body = F.trim(F.regexp_replace("body", r"\A\s+|\s+\z", ""))
-    known = docs.filter("body is not null").select("seen_at", body.alias("body")).withColumn(
-        "valid", F.try_parse_json("body").isNotNull() & F.col("body").rlike(rf"\A(?:{VALUE})\z"))
-    # One expression steps through the levels, so that none is computed again for the levels below it.
-    whole = F.struct(F.lit("$").alias("path"), F.col("body").alias("value"))
-    start = F.struct(F.array(whole).alias("parts"), F.array(F.struct(F.lit("$").alias("path"), _type(F.col("body")).alias("json_type"))).alias("found"))
-
-    def deeper(seen: Column, _: Column) -> Column:
-        nested = F.filter(seen["parts"], lambda p: p["value"].startswith("{") | p["value"].startswith("["))
-        fields = lambda parts: F.array_distinct(F.transform(parts, lambda p: F.struct(p["path"].alias("path"), _type(p["value"]).alias("json_type"))))
-        return F.transform(F.array(_inside(nested)), lambda parts: F.struct(
-            parts.alias("parts"), F.concat(seen["found"], fields(parts)).alias("found")))[0]
-
-    fields = F.aggregate(F.sequence(F.lit(1), F.lit(LEVELS)), start, deeper, lambda seen: F.array_distinct(seen["found"]))
-    invalid = F.array(F.struct(F.lit("$").alias("path"), F.lit("invalid").alias("json_type")))
-    level = known.select("seen_at", F.when(F.col("valid"), fields).otherwise(invalid).alias("found"))
-    return level.select("seen_at", F.inline("found")).groupBy("path", "json_type").agg(
-        F.count("*").alias("n_documents"), F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"))
+    found = docs.filter("body is not null").withColumn("found", F.udf(_fields, _FIELDS, useArrow=True)("body")).drop("body")
+    if key is not None:
+        found = found.dropDuplicates([key])
+    seen = lambda n, first, last: (n.alias("n_documents"), F.min(first).alias("first_seen"), F.max(last).alias("last_seen"))
+    # Most documents have the same fields as many others.
+    alike = found.groupBy("found").agg(*seen(F.count("*"), "seen_at", "seen_at"))
+    return alike.select(F.inline("found"), "n_documents", "first_seen", "last_seen").groupBy("path", "json_type").agg(
+        *seen(F.sum("n_documents"), "first_seen", "last_seen"))

@@ -29,3 +29,12 @@ def test_fields(spark):
             want[field] += 1
     docs = spark.createDataFrame([(T0, b) for b in BODIES], "seen_at timestamp, body string")
     assert same_rows(document_fields(docs).collect(), [(*field, n, T0, T0) for field, n in want.items()])
+
+
+def test_copies_and_deep_documents(spark):
+    """Copies count once, before their bodies are shuffled; a document may be nested to any depth."""
+    deep = "[" * 12 + "1" + "]" * 12
+    docs = spark.createDataFrame([(1, T0, deep), (1, T0, deep), (2, T0, '{"a": 1, "a": "b"}')], "id bigint, seen_at timestamp, body string")
+    found = document_fields(docs, "id")
+    want = [("$" + "[]" * i, "array" if i < 12 else "number", 1, T0, T0) for i in range(13)]
+    assert same_rows(found.collect(), [*want, ("$", "invalid", 1, T0, T0)])
