@@ -58,3 +58,14 @@ def forecast_staging(responses: DataFrame, ledger: DataFrame,
     staged = within_run_first(good, ["run_id", "station_id", "indicator_code", "forecast_at"],
                               ["response_id", "position"])
     return staged.select(STAGED_FORECAST_INTERNAL), quarantined
+
+
+def parsed_readings(measurements: DataFrame, forecasts: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What both stagings would hold, with the readings that a run has more than once.
+
+    For callers that group the readings anyway and choose among them by `operators.fact.first_of_latest`:
+    staging them first would shuffle them all once more.
+    """
+    good = lambda rows, columns: rows.filter(F.col("reject").isNull()).select(columns)
+    return (good(measurement_candidates(only_runs(measurements, successful_runs(ledger, MONITORING)), LOCAL_TZ), STAGED_MEASUREMENT_INTERNAL),
+            good(forecast_long_rows(only_runs(forecasts, successful_runs(ledger, FORECAST))), STAGED_FORECAST_INTERNAL))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerocast.operators.compare import PAIR_KEY, SERIES
-from aerocast.operators.fact import FACT_DISTRIBUTION, forecast_candidates, measured_candidates
+from aerocast.operators.fact import FACT_DISTRIBUTION, first_of_latest, forecast_candidates, measured_candidates, stored_candidates
 from aerocast.operators.quality import results_of_totals
 from aerocast.scale import MEASURED
 from aerocast.schemas import FACT_KEY
@@ -75,21 +75,23 @@ def accuracy_of_days(days: DataFrame) -> DataFrame:
         F.when(varies, total("product", "m", "f") / F.sqrt(total("square_m", "m", "m") * total("square_f", "f", "f"))).alias("correlation"))
 
 
-def accuracy_history(prior: DataFrame, staged_measured: DataFrame, staged_forecast: DataFrame) -> DataFrame:
+def accuracy_history(prior: DataFrame, measured: DataFrame, forecast: DataFrame) -> DataFrame:
     """The accuracy metrics of every series after each run that wrote to it, runs applied in order of their id.
 
     All runs are handled at once. What a run writes changes the pair of an hour; the difference that this
     makes to the sums behind the metrics is added up over the runs. A side is constant when hashes of its
-    values are, which whole numbers can tell exactly.
+    values are, which whole numbers can tell exactly. The readings may be staged or not (`staging.parsed_readings`).
     """
-    written = measured_candidates(staged_measured).unionByName(forecast_candidates(staged_forecast)).withColumnRenamed("source_run_id", "run_id")
+    written = measured_candidates(measured).unionByName(forecast_candidates(forecast)).withColumn("run_id", F.col("source_run_id"))
     # Prior rows come first: as run -1, whatever their own run is.
-    kept = prior.groupBy(*FACT_KEY).agg(F.max_by("value", F.struct("source_run_id", "value")).alias("value")).withColumn("run_id", F.lit(-1).cast("bigint"))
-    versions = written.groupBy(*FACT_KEY, "run_id").agg(F.max_by("value", "_prec").alias("value")).unionByName(kept)
+    kept = stored_candidates(prior).withColumn("run_id", F.lit(-1).cast("bigint"))
+    # Dealt out once, by station and hour, for all steps up to the sums of a run.
+    versions = written.unionByName(kept).select(*FACT_KEY, "run_id", "value", "_prec").repartition(*FACT_DISTRIBUTION) \
+        .groupBy(*FACT_KEY, "run_id").agg(F.max_by("value", first_of_latest()).alias("value"))
     runs = Window.partitionBy(*PAIR_KEY).orderBy("run_id", "observation_type")
     side = lambda kind: F.last(F.when(kind, F.struct("value")), ignorenulls=True).over(runs)["value"]
     is_measured = F.col("observation_type") == MEASURED
-    pairs = versions.repartition(*FACT_DISTRIBUTION).select(
+    pairs = versions.select(
         *PAIR_KEY, "run_id", "observation_type", side(is_measured).alias("m"), side(~is_measured).alias("f"))
     m, f = F.col("m"), F.col("f")
     code = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << 31)).cast("decimal(20,0)")

@@ -72,8 +72,7 @@ def accuracy_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The accuracy metrics of every series as they stood after each run that wrote to it."""
     landing = open_landing(spark, landing_dir)
     ledger = pipeline.ledger_status(landing)
-    m, _ = pipeline.staged_measurements(landing, ledger)
-    f, _ = pipeline.staged_forecasts(landing, ledger)
+    m, f = pipeline.readings(landing, ledger)
     return totals.accuracy_history(landing.prior_fact(), m, f)
 
 

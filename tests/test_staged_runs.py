@@ -1,11 +1,15 @@
-"""Staging tables over many runs. All readings are made up."""
+"""Staging tables over many runs, and readings that are used without being staged. All readings are made up."""
 
 import datetime as dt
 import os
 
-from aerocast.plans import refresh
+from aerocast.operators.totals import accuracy_history
+from aerocast.plans import pipeline, refresh
 from aerocast.plans.warehouse import Warehouse
 from aerocast.schemas import STAGED_MEASUREMENTS
+from aerocast.sources.landing import Landing
+from tests.landing_rows import forecast_response, measurement_response, run, write_landing
+from tests.test_upkeep import same_rows
 
 T = dt.datetime(2026, 5, 31, 9)
 
@@ -26,3 +30,24 @@ def test_runs_share_folders_and_are_replaced_alone(spark, scratch):
     assert values(wh.staged(name)) == sorted([*others, (1001, 5.0), (1001, 6.0), (1002, 8.0), (3000, 7.0)])
     some = spark.createDataFrame([(1002,), (3000,)], "run_id bigint")
     assert values(wh.staged(name, some)) == [(1002, 1.0), (1002, 8.0), (3000, 7.0)] and folders() == 3
+
+
+def test_history_shuffles_readings_once(spark, scratch):
+    """A run that reports a moment twice: the first answer counts, staged or not."""
+    item = lambda time, v: {"measured": f"2026-05-31 {time}:00", "value": v}
+    times = ["2026-05-31T09:00", "2026-05-31T10:00"]
+    landing = Landing(spark, write_landing(
+        spark, os.path.join(scratch, "landing"), run_events=run(1, "monitoring", "success", 1) + run(2, "forecast", "success", 3),
+        prior_fact=[(7, 6, T, "measured", 1.0, 5), (7, 6, T, "measured", 9.0, 4)],
+        measurement_responses=[measurement_response(2, 1, 7, 6, [item("12:00", 50), item("13:00", 60)]),
+                               measurement_response(1, 1, 7, 6, [item("12:00", 2), item("12:00", 3), item("13:00", 4)])],
+        forecast_responses=[forecast_response(4, 2, 7, ["ozone"], {"time": times, "ozone": [9, 9]}),
+                            forecast_response(3, 2, 7, ["ozone"], {"time": times, "ozone": [3, 6]})]))
+    ledger = pipeline.ledger_status(landing)
+    found = accuracy_history(landing.prior_fact(), *pipeline.readings(landing, ledger))
+    staged = [pipeline.staged_measurements(landing, ledger)[0], pipeline.staged_forecasts(landing, ledger)[0]]
+    assert same_rows(found.collect(), accuracy_history(landing.prior_fact(), *staged).collect())
+    assert [(r.n_observations, r.mae) for r in found.orderBy("run_id").collect()] == [(0, None), (2, 1.5)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("(station_id" in line for line in shuffles) == 3 and not any("measured_at" in line or "forecast_at" in line for line in shuffles)
