@@ -22,6 +22,27 @@ STAGED_FORECAST_INTERNAL = [
 Materialize = Callable[[DataFrame], DataFrame]
 
 
+def _stored_candidates(rows: DataFrame, responses: DataFrame, request: list[str], texts: list[str],
+                       materialize: Materialize) -> DataFrame:
+    """Parsed rows as a written table; the texts they were read from are kept for rejected rows only.
+
+    `repeats` becomes true for all rows of requests that a run has several responses to, or that lack part of their key.
+    """
+    several = materialize(responses.groupBy(request).agg(F.count("*").alias("n")).filter("n > 1").select(*request, F.lit(True).alias("several")))
+    kept = rows.withColumns({c: F.when(F.col("reject").isNotNull(), F.col(c)) for c in texts})
+    whole = F.forall(F.array(*request), lambda key: key.isNotNull())
+    return materialize(kept.join(several, request, "left").withColumn(
+        "repeats", F.col("repeats") | F.col("several").isNotNull() | ~whole).drop("several"))
+
+
+def _first_of_run(good: DataFrame, columns: list[str], key: list[str], stored: bool) -> DataFrame:
+    """The first reading of each key. In a written table, only rows that may repeat are compared: few do."""
+    first = lambda rows: within_run_first(rows.select(columns), key, ["response_id", "position"]).select(columns)
+    if not stored:
+        return first(good)
+    return good.filter(~F.col("repeats")).select(columns).unionByName(first(good.filter("repeats")))
+
+
 def measurement_staging(responses: DataFrame, ledger: DataFrame, tz: str = LOCAL_TZ,
                         materialize: Materialize | None = None) -> tuple[DataFrame, DataFrame]:
     """(staged, quarantined) monitoring readings of successful runs.
@@ -32,14 +53,14 @@ def measurement_staging(responses: DataFrame, ledger: DataFrame, tz: str = LOCAL
     outputs passes `materialize` (a written table), so the bodies are parsed only once.
     """
     runs = successful_runs(ledger, MONITORING)
-    candidates = measurement_candidates(only_runs(responses, runs), tz)
+    responses = only_runs(responses, runs)
+    candidates = measurement_candidates(responses, tz)
     if materialize is not None:
-        candidates = materialize(candidates)
-    quarantined = candidates.filter(F.col("reject").isNotNull())
-    good = candidates.filter(F.col("reject").isNull()).select(STAGED_MEASUREMENT_INTERNAL)
-    staged = within_run_first(good, ["run_id", "station_id", "indicator_id", "measured_at"],
-                              ["response_id", "position"])
-    return staged.select(STAGED_MEASUREMENT_INTERNAL), quarantined
+        candidates = _stored_candidates(candidates, responses, ["run_id", "station_id", "indicator_id"],
+                                        ["measured_text", "value_text"], materialize)
+    staged = _first_of_run(candidates.filter(F.col("reject").isNull()), STAGED_MEASUREMENT_INTERNAL,
+                           ["run_id", "station_id", "indicator_id", "measured_at"], materialize is not None)
+    return staged, candidates.filter(F.col("reject").isNotNull()).drop("repeats")
 
 
 def forecast_staging(responses: DataFrame, ledger: DataFrame,
@@ -50,14 +71,13 @@ def forecast_staging(responses: DataFrame, ledger: DataFrame,
     (response_id, position). A document lacking a requested code is quarantined whole.
     """
     runs = successful_runs(ledger, FORECAST)
-    rows = forecast_long_rows(only_runs(responses, runs))
+    responses = only_runs(responses, runs)
+    rows = forecast_long_rows(responses)
     if materialize is not None:
-        rows = materialize(rows)
-    quarantined = rows.filter(F.col("reject").isNotNull())
-    good = rows.filter(F.col("reject").isNull()).select(STAGED_FORECAST_INTERNAL)
-    staged = within_run_first(good, ["run_id", "station_id", "indicator_code", "forecast_at"],
-                              ["response_id", "position"])
-    return staged.select(STAGED_FORECAST_INTERNAL), quarantined
+        rows = _stored_candidates(rows, responses, ["run_id", "station_id"], ["time_text"], materialize)
+    staged = _first_of_run(rows.filter(F.col("reject").isNull()), STAGED_FORECAST_INTERNAL,
+                           ["run_id", "station_id", "indicator_code", "forecast_at"], materialize is not None)
+    return staged, rows.filter(F.col("reject").isNotNull()).drop("repeats")
 
 
 def parsed_readings(measurements: DataFrame, forecasts: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:

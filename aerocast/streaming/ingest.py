@@ -31,7 +31,7 @@ def _with_stored(wh: Warehouse, name: str, rows: DataFrame, runs: DataFrame) ->
 
 def _stage(wh: Warehouse, tz: str, batch: DataFrame, batch_id: int) -> None:
     """Adds the batch's readings to their runs. Only these runs are written, and writing them twice is harmless."""
-    candidates = wh.materialize(measurement_candidates(batch, tz))
+    candidates = wh.materialize(measurement_candidates(batch, tz).drop("repeats"))
     runs = candidates.select("run_id").distinct()
     good = candidates.filter("reject is null").select(
         "run_id", "station_id", "indicator_id", "measured_at", "value", "item_id", "response_id", "position")

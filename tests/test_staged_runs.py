@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from aerocast.operators.fact import rebuild_fact
 from aerocast.operators.totals import accuracy_history
 from aerocast.plans import pipeline, refresh
 from aerocast.plans.warehouse import Warehouse
@@ -51,3 +52,30 @@ def test_history_shuffles_readings_once(spark, scratch):
     plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert sum("(station_id" in line for line in shuffles) == 3 and not any("measured_at" in line or "forecast_at" in line for line in shuffles)
+
+
+def test_few_readings_are_compared_and_shuffled(spark, scratch):
+    """Readings that come once are staged as they are; of repeated ones the first counts, as without a written table.
+
+    03:30 was skipped on that day and means the same moment as 04:30.
+    """
+    item = lambda time, v: {"measured": f"2026-03-29 {time}:00", "value": v}
+    copied = measurement_response(4, 1, 9, 6, [item("05:00", 6)])
+    times = ["2026-03-29T09:00", "2026-03-29T09:00", "2026-03-29T10:00"]
+    landing = Landing(spark, write_landing(
+        spark, os.path.join(scratch, "landing"), run_events=run(1, "monitoring", "success", 1) + run(2, "forecast", "success", 3),
+        measurement_responses=[
+            measurement_response(1, 1, 7, 6, [item("03:30", 1), item("04:30", 2)]), measurement_response(3, 1, 8, 6, [item("05:00", 4), item("06:00", 5)]),
+            measurement_response(2, 1, 8, 6, [item("05:00", 3)]), copied, copied, measurement_response(5, 1, 10, 6, [item("05:00", 7), item("05:30", 8)])],
+        forecast_responses=[forecast_response(6, 2, 7, ["ozone"], {"time": times, "ozone": [1, 2, 3]}),
+                            forecast_response(7, 2, 8, ["ozone", "ozone"], {"time": times[1:], "ozone": [4]}),
+                            forecast_response(8, 2, 9, ["ozone", "pm10"], {"time": times[1:], "ozone": [5, 6], "pm10": [7, 8, 9]})]))
+    wh, ledger = Warehouse(spark, os.path.join(scratch, "wh")), pipeline.ledger_status(landing)
+    staged = {}
+    for stage, values in ((pipeline.staged_measurements, [1, 3, 5, 6, 7, 8]), (pipeline.staged_forecasts, [1, 3, 4, 5, 6, 7, 8])):
+        (stored, _), (plain, _) = stage(landing, ledger, wh.materialize), stage(landing, ledger)
+        assert sorted(r.value for r in stored.collect()) == values and same_rows(stored.collect(), plain.collect())
+        staged[stage] = stored
+    fact = rebuild_fact(landing.prior_fact(), *staged.values())
+    assert {(r.station_id, r.value) for r in fact.filter("observation_type = 'measured'").collect()} == {(7, 1), (8, 3), (8, 5), (9, 6), (10, 8)}
+    assert fact._jdf.queryExecution().executedPlan().toString().count("partial_max_by(value") >= 2
