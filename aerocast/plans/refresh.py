@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aerocast.operators import compare, index, quality, totals
 from aerocast.operators.ledger import newest_successful_runs
+from aerocast.operators.staging import Feed, forecast_feed, measurement_feed, staged_as_parsed
 from aerocast.plans import pipeline
 from aerocast.plans.upkeep import renew_check_counts
 from aerocast.plans.warehouse import Warehouse
@@ -26,14 +27,25 @@ VIEW_NAMES = ("comparison", "pollutant_index", "overall_index", "accuracy_metric
               "index_match")
 
 
+def stage_feed(wh: Warehouse, feed: Feed, responses: DataFrame, ledger: DataFrame, table: str, quarantine: str) -> None:
+    """Stage the successful runs of one feed, quarantining what cannot be parsed.
+
+    A new table takes most rows as they are parsed; those that may repeat follow. In a table that has rows, runs are replaced.
+    """
+    if wh.exists(table):
+        staged, rejected = feed.staging(responses, ledger, wh.materialize)
+        wh.stage(staged, table)
+    else:
+        rest = wh.begin_staged(feed.parsed(wh.by_runs(responses), ledger, wh.materialize), table, staged_as_parsed())
+        wh.add_staged(feed.first_of_run(rest.filter("reject is null")), table)
+        rejected = rest.filter("reject is not null").drop("repeats")
+    wh.stage(rejected, quarantine)
+
+
 def stage_all(landing: Landing, wh: Warehouse, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Stage every successful run of both feeds, quarantining what cannot be parsed."""
-    m, m_bad = pipeline.staged_measurements(landing, ledger, wh.materialize)
-    f, f_bad = pipeline.staged_forecasts(landing, ledger, wh.materialize)
-    wh.stage(m, STAGED_MEASUREMENTS)
-    wh.stage(f, STAGED_FORECASTS)
-    wh.stage(m_bad, QUARANTINE_MEASUREMENTS)
-    wh.stage(f_bad, QUARANTINE_FORECASTS)
+    """Stage every successful run of both feeds."""
+    stage_feed(wh, measurement_feed(), landing.measurement_responses(), ledger, STAGED_MEASUREMENTS, QUARANTINE_MEASUREMENTS)
+    stage_feed(wh, forecast_feed(), landing.forecast_responses(), ledger, STAGED_FORECASTS, QUARANTINE_FORECASTS)
     return wh.staged(STAGED_MEASUREMENTS), wh.staged(STAGED_FORECASTS)
 
 
@@ -113,12 +125,7 @@ def fact_refresh(spark: SparkSession, landing: Landing, wh: Warehouse, as_of: dt
     append_new_events(wh, landing.run_events())
     ledger = pipeline.ledger_status(landing)
     newest = newest_successful_runs(ledger).withColumn("status", F.lit("success"))
-    m, m_bad = pipeline.staged_measurements(landing, newest, wh.materialize)
-    f, f_bad = pipeline.staged_forecasts(landing, newest, wh.materialize)
-    wh.stage(m, STAGED_MEASUREMENTS)
-    wh.stage(f, STAGED_FORECASTS)
-    wh.stage(m_bad, QUARANTINE_MEASUREMENTS)
-    wh.stage(f_bad, QUARANTINE_FORECASTS)
+    stage_all(landing, wh, newest)
     runs = newest.select("run_id")
     sm = wh.staged(STAGED_MEASUREMENTS, runs)
     sf = wh.staged(STAGED_FORECASTS, runs)

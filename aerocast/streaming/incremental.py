@@ -16,17 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.operators import totals
-from aerocast.operators.staging import forecast_staging, measurement_staging
-from aerocast.plans.refresh import (
-    QUARANTINE_FORECASTS,
-    QUARANTINE_MEASUREMENTS,
-    STAGED_FORECASTS,
-    STAGED_MEASUREMENTS,
-    append_checks,
-)
+from aerocast.plans.refresh import STAGED_FORECASTS, STAGED_MEASUREMENTS, append_checks, stage_all
 from aerocast.plans.upkeep import renew_accuracy, renew_check_counts
 from aerocast.plans.warehouse import Warehouse
-from aerocast.scale import FORECAST, MONITORING
 from aerocast.sources.landing import Landing
 
 
@@ -39,14 +31,7 @@ def _apply_batch(landing: Landing, wh: Warehouse, indicators: DataFrame, as_of,
     runs = wh.overwrite(finished.withColumn("status", F.lit("success")), f"_scratch/batch-runs-{batch_id}")
     if runs.isEmpty():
         return
-    m, m_bad = measurement_staging(landing.measurement_responses(), runs.filter(F.col("source") == MONITORING),
-                                   materialize=wh.materialize)
-    f, f_bad = forecast_staging(landing.forecast_responses(), runs.filter(F.col("source") == FORECAST),
-                                materialize=wh.materialize)
-    wh.stage(m, STAGED_MEASUREMENTS)
-    wh.stage(f, STAGED_FORECASTS)
-    wh.stage(m_bad, QUARANTINE_MEASUREMENTS)
-    wh.stage(f_bad, QUARANTINE_FORECASTS)
+    stage_all(landing, wh, runs)
     # The filter on status lets Spark prune the staging partitions of other runs.
     ids = runs.filter(F.col("status") == F.lit("success")).select("run_id")
     sm = wh.staged(STAGED_MEASUREMENTS, ids) if wh.exists(STAGED_MEASUREMENTS) else None

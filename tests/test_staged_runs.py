@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from aerocast.operators.fact import rebuild_fact
 from aerocast.operators.totals import accuracy_history
 from aerocast.plans import pipeline, refresh
@@ -79,3 +81,32 @@ def test_few_readings_are_compared_and_shuffled(spark, scratch):
     fact = rebuild_fact(landing.prior_fact(), *staged.values())
     assert {(r.station_id, r.value) for r in fact.filter("observation_type = 'measured'").collect()} == {(7, 1), (8, 3), (8, 5), (9, 6), (10, 8)}
     assert fact._jdf.queryExecution().executedPlan().toString().count("partial_max_by(value") >= 2
+
+
+def test_readings_are_written_once(spark, scratch):
+    """A new staging table takes readings as they are parsed: no second copy of them is written on the way."""
+    item = lambda time, v: {"measured": f"2026-05-31 {time}:00", "value": v}
+    landing = Landing(spark, write_landing(
+        spark, os.path.join(scratch, "landing"), run_events=run(1, "monitoring", "success", 1) + run(2, "forecast", "success", 3),
+        measurement_responses=[measurement_response(1, 1, 7, 6, [item("12:00", 1), item("13:00", 2), item("14:00", "n/a")]),
+                               measurement_response(2, 1, 8, 6, [item("12:00", 3), item("12:00", 4)])],
+        forecast_responses=[forecast_response(3, 2, 7, ["ozone"], {"time": ["2026-05-31T09:00"], "ozone": [5]}),
+                            forecast_response(4, 2, 8, ["ozone"], {"time": ["2026-05-31T09:00"]})]))
+    wh, ledger = Warehouse(spark, os.path.join(scratch, "wh")), pipeline.ledger_status(landing)
+    for _ in range(2):
+        first = not wh.exists(refresh.STAGED_MEASUREMENTS)
+        m, f = refresh.stage_all(landing, wh, ledger)
+        assert sorted(r.value for r in m.collect()) == [1, 2, 3] and [r.value for r in f.collect()] == [5]
+        assert [r.value_text for r in wh.read(refresh.QUARANTINE_MEASUREMENTS).collect()] == ["n/a"]
+        assert [r.reject for r in wh.read(refresh.QUARANTINE_FORECASTS).collect()] == ["missing_code"]
+        scratch_tables = [spark.read.parquet(wh.path(f"_scratch/{name}")) for name in os.listdir(wh.path("_scratch"))]
+        assert not first or not any("value" in table.columns for table in scratch_tables)
+
+
+def test_scattered_responses_are_gathered_by_run(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    runs = spark.range(0, 20_000, 1, 8).select((F.col("id") * 1).alias("run_id"))
+    assert wh.by_runs(runs) is runs
+    scattered = spark.range(0, 20_000, 1, 8).select((F.col("id") * 7919 % 20_000).alias("run_id"))
+    spread = wh.by_runs(scattered).select(F.spark_partition_id(), F.floor(F.col("run_id") / 500)).distinct().count()
+    assert spread == 40 and wh.by_runs(scattered).count() == 20_000
