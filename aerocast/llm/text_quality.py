@@ -25,7 +25,8 @@ QUANTILES = (0.005, 0.995)
 MARGIN = 0.15
 SHORT_MARGIN = 4.0
 #: Pairs, pieces and histories that make up more than one in so many of the trusted text are looked up
-#: where a text is read. There can't be more than this many of each, whatever the size of the corpus.
+#: where a text is read, unless they were seen once only. There can't be more than this many of each, whatever
+#: the size of the corpus. Most of a model was seen once, and texts ask for that in corpora of every size.
 COMMON = 1 << 24
 #: Up to this many ids of trusted documents go to every task (about 40 bytes each); beyond, texts are shuffled to meet them.
 SENT_IDS = 1 << 22
@@ -135,7 +136,7 @@ def fit(trusted: DataFrame) -> Model:
     # A piece that the model does not know has an equal share with all known ones.
     unknown = [sums[k].cut / sums[k].n / (sums[k].kinds + 1) if k in sums else 1.0 for k in (0, 1)]
     by_side = lambda values: F.when(side == 0, float(values[0])).otherwise(float(values[1]))
-    rare = sum(r.times for r in sums.values()) / COMMON
+    rare = max(1.0, sum(r.times for r in sums.values()) / COMMON)
 
     alone = (F.col("n") - single_cut) / by_side([sums[k].n if k in sums else 1 for k in (0, 1)]) + by_side(unknown)
     shares = singles.select("piece", alone.alias("alone"), "times")

@@ -54,7 +54,7 @@ def plain_perplexities(texts, side):
 
 @pytest.mark.parametrize("common", [1 << 20, 50, 1])
 def test_perplexity_equals_plain_computation(documents, monkeypatch, common):
-    """Whether all, some or no grams are looked up where the texts are read."""
+    """Whether many, some or no grams are looked up where the texts are read."""
     monkeypatch.setattr(text_quality, "COMMON", common)
     rng = random.Random(5)
     words = ["the", "river", "stones", "übermäßig", "и", "река", "日本語の文章", "runs-under", "a"]
@@ -68,6 +68,13 @@ def test_perplexity_equals_plain_computation(documents, monkeypatch, common):
     assert got[5].n_words == 2 and got[5].fresh == 1 and got[2].fresh is None
 
 
+def test_grams_seen_once_are_joined_in_small_corpora_too(documents):
+    common = lambda rows: text_quality.fit(text_quality.halves(documents(rows))).grams.groupBy("common").count().collect()
+    text = "two plain lines"
+    (once,), (twice,) = common([(1, text)]), common([(1, text), (2, text)])
+    assert not once.common and twice.common and once["count"] == twice["count"]
+
+
 def test_repeated_ids_and_missing_trust(spark, documents):
     docs = documents([(1, "one text"), (1, "one text"), (1, None), (2, "x" * 200_000), *ODD])
     nobody = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
