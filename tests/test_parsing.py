@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from aerocast.functions.timefn import local_to_utc
+from aerocast.functions.timefn import WALL_CLOCK_FORMAT, local_to_utc
 from aerocast.sources.landing import Landing
 from aerocast.sources.responses import forecast_long_rows, lenient_coerce, measurement_candidates, swept_readings
 from tests.landing_rows import forecast_response, measurement_response, write_landing
@@ -25,6 +25,16 @@ def test_local_to_utc_clock_changes(spark):
     assert got == [u for _, u in cases]
 
 
+def test_usual_times_are_cast_and_read_like_the_format(spark):
+    texts = ["2026-01-31 23:59:59", "2026-02-30 10:00:00", "2026-01-01 24:00:00", "2026-01-01 10:00:60", "0000-01-01 00:00:00", "2026-01-01 10:00:00\n",
+             " 2026-01-01 10:00:00", "2026-01-01T10:00:00", "2026-1-1 10:00:00", "2026-01-01", "+12026-01-01 10:00:00", "31.01.2026 10:00", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    read = local_to_utc(F.col("t"), "UTC")
+    by_format = F.try_to_timestamp("t", F.lit(WALL_CLOCK_FORMAT))
+    assert df.filter(~read.eqNullSafe(by_format)).count() == 0 and df.filter(read.isNotNull()).count() >= 2
+    assert "try_cast" in df.select(read)._jdf.queryExecution().analyzed().toString()
+
+
 def test_measurement_values_quoted_bare_null_absent(spark, scratch):
     items = [
         {"id": 1, "measured": "2026-05-31 12:00:00", "value": 4},

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from aerocast.operators.fact import rebuild_fact
@@ -110,3 +111,15 @@ def test_scattered_responses_are_gathered_by_run(spark, scratch):
     scattered = spark.range(0, 20_000, 1, 8).select((F.col("id") * 7919 % 20_000).alias("run_id"))
     spread = wh.by_runs(scattered).select(F.spark_partition_id(), F.floor(F.col("run_id") / 500)).distinct().count()
     assert spread == 40 and wh.by_runs(scattered).count() == 20_000
+
+
+def test_new_staging_tables_are_written_unsorted(spark, scratch, monkeypatch):
+    setting, write, met = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args: (met.append(spark.conf.get(setting)), write(self, *args)))
+    wh, before = Warehouse(spark, scratch), spark.conf.get(setting)
+    # More ranges of runs than files that a task keeps open.
+    rows = spark.range(0, 10_000, 100, 1).select(F.col("id").alias("run_id"), (F.col("id") % 300 > 0).alias("good"))
+    rest = wh.begin_staged(rows, "staged", F.col("good"))
+    assert int(met[0]) > 0 and spark.conf.get(setting) == before
+    assert same_rows(rest.collect(), rows.filter("not good").collect())
+    assert same_rows(wh.staged_rows("staged", rows.schema).collect(), rows.filter("good").collect())
